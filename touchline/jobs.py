@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.plans import players
+from touchline.plans import market, players, quality, teams
 from touchline.sources.league import read_league
 
 
@@ -71,3 +71,123 @@ def season_totals(spark: SparkSession, root: str) -> DataFrame:
 
 def contract_history(spark: SparkSession, root: str) -> DataFrame:
     return players.contract_history(read_league(spark, root))
+
+
+def team_record(spark: SparkSession, root: str) -> DataFrame:
+    return teams.team_record(read_league(spark, root))
+
+
+def team_record_corrected(spark: SparkSession, root: str) -> DataFrame:
+    return teams.team_record(read_league(spark, root), corrected=True)
+
+
+def team_season_record(spark: SparkSession, root: str) -> DataFrame:
+    return teams.team_season_record(read_league(spark, root))
+
+
+def team_season_record_corrected(spark: SparkSession, root: str) -> DataFrame:
+    return teams.team_season_record(read_league(spark, root), corrected=True)
+
+
+def team_ratings(spark: SparkSession, root: str) -> DataFrame:
+    return teams.team_ratings(read_league(spark, root))
+
+
+def team_ratings_corrected(spark: SparkSession, root: str) -> DataFrame:
+    return teams.team_ratings(read_league(spark, root), corrected=True)
+
+
+def home_record(spark: SparkSession, root: str) -> DataFrame:
+    return teams.home_record(read_league(spark, root))
+
+
+def team_analysis(spark: SparkSession, root: str) -> DataFrame:
+    return teams.team_analysis(read_league(spark, root))
+
+
+def win_pct_labels(spark: SparkSession, root: str) -> DataFrame:
+    return teams.win_pct_labels(read_league(spark, root))
+
+
+def offer_team_win_rate(spark: SparkSession, root: str) -> DataFrame:
+    return teams.offer_team_win_rate(read_league(spark, root))
+
+
+def offer_team_win_rate_corrected(spark: SparkSession, root: str) -> DataFrame:
+    return teams.offer_team_win_rate(read_league(spark, root), corrected=True)
+
+
+def season_ranking(spark: SparkSession, root: str) -> DataFrame:
+    return teams.season_ranking(read_league(spark, root))
+
+
+def head_to_head(spark: SparkSession, root: str) -> DataFrame:
+    return teams.head_to_head(read_league(spark, root))
+
+
+def recent_form(spark: SparkSession, root: str) -> DataFrame:
+    return teams.recent_form(read_league(spark, root))
+
+
+def team_wage_bill(spark: SparkSession, root: str) -> DataFrame:
+    return teams.team_wage_bill(read_league(spark, root))
+
+
+def team_transfer_balance(spark: SparkSession, root: str) -> DataFrame:
+    return teams.team_transfer_balance(read_league(spark, root))
+
+
+def squad_age_profile(spark: SparkSession, root: str) -> DataFrame:
+    return teams.squad_age_profile(read_league(spark, root))
+
+
+def upcoming_matches(spark: SparkSession, root: str) -> DataFrame:
+    return teams.upcoming_matches(read_league(spark, root))
+
+
+def match_rosters(spark: SparkSession, root: str) -> DataFrame:
+    return teams.match_rosters(read_league(spark, root))
+
+
+def pending_offers(spark: SparkSession, root: str) -> DataFrame:
+    return market.pending_offers(read_league(spark, root))
+
+
+def player_offers(spark: SparkSession, root: str) -> DataFrame:
+    return market.player_offers(read_league(spark, root))
+
+
+def unmatched_offers(spark: SparkSession, root: str) -> DataFrame:
+    return market.unmatched_offers(read_league(spark, root))
+
+
+def offer_team_squad(spark: SparkSession, root: str) -> DataFrame:
+    return market.offer_team_squad(read_league(spark, root))
+
+
+def offer_review(spark: SparkSession, root: str) -> DataFrame:
+    return market.offer_review(read_league(spark, root))
+
+
+def transfer_history(spark: SparkSession, root: str) -> DataFrame:
+    return market.transfer_history(read_league(spark, root))
+
+
+def player_market_profile(spark: SparkSession, root: str) -> DataFrame:
+    return market.player_market_profile(read_league(spark, root))
+
+
+def resolve_accounts(spark: SparkSession, root: str) -> DataFrame:
+    return market.resolve_accounts(read_league(spark, root))
+
+
+def integrity_report(spark: SparkSession, root: str) -> DataFrame:
+    return quality.integrity_report(read_league(spark, root))
+
+
+def result_mismatches(spark: SparkSession, root: str) -> DataFrame:
+    return quality.result_mismatches(read_league(spark, root))
+
+
+def overlapping_contracts(spark: SparkSession, root: str) -> DataFrame:
+    return quality.overlapping_contracts(read_league(spark, root))
