@@ -57,6 +57,19 @@ def duck(sf001):
     con.close()
 
 
+@pytest.fixture(scope="session")
+def odd(data_root) -> str:
+    return os.path.join(data_root, "odd")
+
+
+@pytest.fixture(scope="session")
+def duck_odd(odd):
+    con = duckdb.connect()
+    register_views(con, odd)
+    yield con
+    con.close()
+
+
 @pytest.fixture()
 def scratch():
     return tempfile.mkdtemp(prefix="touchline-test-")

@@ -29,3 +29,9 @@ CASES = [
 def test_matches_reference_sql(spark, duck, sf001, name, sql):
     df = getattr(jobs, name)(spark, sf001)
     assert assert_same_rows(df, duck, sql) > 0
+
+
+@pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
+def test_matches_reference_sql_on_odd_rows(spark, duck_odd, odd, name, sql):
+    df = getattr(jobs, name)(spark, odd)
+    assert_same_rows(df, duck_odd, sql)

@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.plans import market, players, quality, teams
-from touchline.sources.league import read_league
+from touchline.plans import market, players, quality, teams, validation
+from touchline.sources.league import read_forms, read_league, read_stat_lines
 
 
 def squad_overview(spark: SparkSession, root: str) -> DataFrame:
@@ -191,3 +191,27 @@ def result_mismatches(spark: SparkSession, root: str) -> DataFrame:
 
 def overlapping_contracts(spark: SparkSession, root: str) -> DataFrame:
     return quality.overlapping_contracts(read_league(spark, root))
+
+
+def validate_players(spark: SparkSession, root: str) -> DataFrame:
+    return validation.validate_players(read_forms(spark, root))
+
+
+def validate_teams(spark: SparkSession, root: str) -> DataFrame:
+    return validation.validate_teams(read_league(spark, root), read_forms(spark, root))
+
+
+def validate_matches(spark: SparkSession, root: str) -> DataFrame:
+    return validation.validate_matches(read_forms(spark, root))
+
+
+def validate_stat_lines(spark: SparkSession, root: str) -> DataFrame:
+    return validation.validate_stat_lines(read_stat_lines(spark, root))
+
+
+def validate_offers(spark: SparkSession, root: str) -> DataFrame:
+    return validation.validate_offers(read_league(spark, root), read_forms(spark, root))
+
+
+def check_request_ids(spark: SparkSession, root: str) -> DataFrame:
+    return validation.check_request_ids(read_league(spark, root), read_forms(spark, root))

@@ -24,8 +24,14 @@ def table_path(root: str, table: str) -> str:
 
 
 def table_scan(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """Read one table of ``root`` with its declared schema."""
-    return spark.read.schema(schemas.ALL_TABLES[table]).parquet(table_path(root, table))
+    """Read one table of ``root`` with its declared schema, columns in declared order.
+
+    ``root`` may hold plain files or folders partitioned by a column (as the
+    curated copy stores ``season``); either way the columns come back in the
+    declared order.
+    """
+    schema = schemas.ALL_TABLES[table]
+    return spark.read.schema(schema).parquet(table_path(root, table)).select(*schema.fieldNames())
 
 
 def check_schema(spark: SparkSession, root: str, table: str) -> None:
