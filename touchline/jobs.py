@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.plans import market, players, quality, teams, validation
+from touchline.plans import market, players, quality, teams, validation, workflows
 from touchline.sources.league import read_forms, read_league, read_stat_lines
+from touchline.sources.sinks import new_run_folder
 
 
 def squad_overview(spark: SparkSession, root: str) -> DataFrame:
@@ -215,3 +216,51 @@ def validate_offers(spark: SparkSession, root: str) -> DataFrame:
 
 def check_request_ids(spark: SparkSession, root: str) -> DataFrame:
     return validation.check_request_ids(read_league(spark, root), read_forms(spark, root))
+
+
+def register_players(spark: SparkSession, root: str) -> DataFrame:
+    """Apply the batch; the new tables land in a fresh folder under the checkpoint folder."""
+    result = workflows.register_players(read_league(spark, root), read_forms(spark, root), new_run_folder(spark, "register_players"))
+    return result.outcome
+
+
+def register_teams(spark: SparkSession, root: str) -> DataFrame:
+    """Apply the batch; the new tables land in a fresh folder under the checkpoint folder."""
+    result = workflows.register_teams(read_league(spark, root), read_forms(spark, root), new_run_folder(spark, "register_teams"))
+    return result.outcome
+
+
+def record_matches(spark: SparkSession, root: str) -> DataFrame:
+    """Apply the batch; the new tables land in a fresh folder under the checkpoint folder."""
+    result = workflows.record_matches(read_league(spark, root), read_forms(spark, root), new_run_folder(spark, "record_matches"))
+    return result.outcome
+
+
+def place_offers(spark: SparkSession, root: str) -> DataFrame:
+    """Apply the batch; the new tables land in a fresh folder under the checkpoint folder."""
+    result = workflows.place_offers(read_league(spark, root), read_forms(spark, root), new_run_folder(spark, "place_offers"))
+    return result.outcome
+
+
+def accept_offers(spark: SparkSession, root: str) -> DataFrame:
+    """Apply the batch; the new tables land in a fresh folder under the checkpoint folder."""
+    result = workflows.accept_offers(read_league(spark, root), read_forms(spark, root), new_run_folder(spark, "accept_offers"))
+    return result.outcome
+
+
+def remove_players(spark: SparkSession, root: str) -> DataFrame:
+    """Apply the batch; the new tables land in a fresh folder under the checkpoint folder."""
+    result = workflows.remove_players(read_league(spark, root), read_forms(spark, root), new_run_folder(spark, "remove_players"))
+    return result.outcome
+
+
+def remove_teams(spark: SparkSession, root: str) -> DataFrame:
+    """Apply the batch; the new tables land in a fresh folder under the checkpoint folder."""
+    result = workflows.remove_teams(read_league(spark, root), read_forms(spark, root), new_run_folder(spark, "remove_teams"))
+    return result.outcome
+
+
+def apply_stat_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Apply the batch; the new tables land in a fresh folder under the checkpoint folder."""
+    result = workflows.apply_stat_lines(read_league(spark, root), read_stat_lines(spark, root), new_run_folder(spark, "apply_stat_lines"))
+    return result.outcome
