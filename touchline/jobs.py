@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.plans import market, players, quality, teams, validation, workflows
+from touchline.plans import chains, dashboard, market, players, quality, sketches, teams, validation, workflows
+from touchline.sources import curate, statements
 from touchline.sources.league import read_forms, read_league, read_stat_lines
 from touchline.sources.sinks import new_run_folder
 
@@ -264,3 +265,28 @@ def apply_stat_lines(spark: SparkSession, root: str) -> DataFrame:
     """Apply the batch; the new tables land in a fresh folder under the checkpoint folder."""
     result = workflows.apply_stat_lines(read_league(spark, root), read_stat_lines(spark, root), new_run_folder(spark, "apply_stat_lines"))
     return result.outcome
+
+
+def salary_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.salary_quantiles(read_league(spark, root))
+
+
+def distinct_players_approx(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.distinct_players_approx(read_league(spark, root))
+
+
+def career_chains(spark: SparkSession, root: str) -> DataFrame:
+    return chains.career_chains(read_league(spark, root))
+
+
+def load_league(spark: SparkSession, root: str) -> DataFrame:
+    """Check and copy the tables of ``root`` into a fresh curated folder; returns the table profile."""
+    return curate.load_league(spark, root, new_run_folder(spark, "load_league") + "/curated")
+
+
+def parameterized_query(spark: SparkSession, root: str) -> DataFrame:
+    return statements.active_squads(spark, read_league(spark, root))
+
+
+def dashboard_refresh(spark: SparkSession, root: str) -> DataFrame:
+    return dashboard.dashboard_refresh(spark, read_league(spark, root), new_run_folder(spark, "dashboard_refresh"))
