@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchline.plans import chains, dashboard, market, players, quality, sketches, teams, validation, workflows
 from touchline.sources import curate, statements
+from touchline.streaming import jobs as streams
 from touchline.sources.league import read_forms, read_league, read_stat_lines
 from touchline.sources.sinks import new_run_folder
 
@@ -290,3 +291,30 @@ def parameterized_query(spark: SparkSession, root: str) -> DataFrame:
 
 def dashboard_refresh(spark: SparkSession, root: str) -> DataFrame:
     return dashboard.dashboard_refresh(spark, read_league(spark, root), new_run_folder(spark, "dashboard_refresh"))
+
+
+def stat_line_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the stat-line log into the season statistics; returns the published performance table."""
+    lg = read_league(spark, root)
+    folders = streams.StreamFolders(new_run_folder(spark, "stat_line_stream"))
+    return streams.stat_line_stream(spark, streams.StreamSource(root, "stat_line.parquet"), lg.performance, folders)
+
+
+def live_team_records(spark: SparkSession, root: str) -> DataFrame:
+    """Stream score rows into every club's record."""
+    lg = read_league(spark, root)
+    folders = streams.StreamFolders(new_run_folder(spark, "live_team_records"))
+    return streams.live_team_records(spark, streams.StreamSource(root, "match_team.parquet"), lg.team, folders)
+
+
+def form_intake_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Validate and route the form log as a stream; returns every form's outcome."""
+    lg = read_league(spark, root)
+    folders = streams.StreamFolders(new_run_folder(spark, "form_intake_stream"))
+    return streams.form_intake_stream(spark, streams.StreamSource(root, "form_request.parquet"), lg, folders)
+
+
+def stat_submission_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly stat-line submission counts from the stat-line stream."""
+    folders = streams.StreamFolders(new_run_folder(spark, "stat_submission_rate"))
+    return streams.stat_submission_rate(spark, streams.StreamSource(root, "stat_line.parquet"), folders)

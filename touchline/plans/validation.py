@@ -159,8 +159,8 @@ FROM r
 """
 
 
-def validate_stat_lines(stat_line: DataFrame) -> DataFrame:
-    """Stat lines: player given and an integer, each counter blank (0) or an INT."""
+def stat_line_checks() -> tuple[Column, list[Column], Column]:
+    """Parsed player id, parsed counters (blank as 0) and the rejection reason of a raw stat line."""
     pid_text = strip_ws(F.col("player_id"))
     pid = parse_int(pid_text, LONG)
     cols, bad = [], F.lit(False)
@@ -169,10 +169,14 @@ def validate_stat_lines(stat_line: DataFrame) -> DataFrame:
         value = F.when(blank(text), F.lit(0)).otherwise(parse_int(text, INT))
         cols.append(value.alias(c))
         bad = bad | value.isNull()
-    return stat_line.select(
-        "request_id", pid.alias("player_id"), *cols,
-        first_failure((blank(pid_text), "missing_player"), (pid.isNull(), "bad_player"), (bad, "bad_counter")).alias("reject_reason"),
-    )
+    reason = first_failure((blank(pid_text), "missing_player"), (pid.isNull(), "bad_player"), (bad, "bad_counter"))
+    return pid, cols, reason
+
+
+def validate_stat_lines(stat_line: DataFrame) -> DataFrame:
+    """Stat lines: player given and an integer, each counter blank (0) or an INT."""
+    pid, cols, reason = stat_line_checks()
+    return stat_line.select("request_id", pid.alias("player_id"), *cols, reason.alias("reject_reason"))
 
 
 def _counter_sql(c: str) -> str:

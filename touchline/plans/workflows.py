@@ -411,3 +411,26 @@ def apply_stat_lines(lg: League, lines: DataFrame, folder: str) -> WorkflowResul
     write_league(lg.replace(performance=performance), f"{folder}/league", ("performance",))
     new = table_scan(spark, f"{folder}/league", "performance")
     return WorkflowResult(new, lg.replace(performance=new), folder)
+
+
+def _apply_stat_lines_sql() -> str:
+    counters = schemas.LINE_COUNTERS
+    sums = ", ".join(f"SUM({c}) AS d_{c}" for c in counters)
+    bumped = ", ".join(
+        f"CAST(CASE WHEN d.player_id IS NOT NULL AND f.season = l.s THEN f.{c} + d.d_{c} ELSE f.{c} END AS INT) AS {c}"
+        for c in counters
+    )
+    return f"""
+WITH v AS ({validation.VALIDATE_STAT_LINES_SQL}),
+ok AS (SELECT * FROM v WHERE reject_reason IS NULL AND player_id IN (SELECT player_id FROM performance)),
+d AS (SELECT player_id, COUNT(*) AS n, {sums} FROM ok GROUP BY player_id),
+l AS (SELECT player_id, MAX(season) AS s FROM performance GROUP BY player_id)
+SELECT f.player_id, f.season,
+       CAST(CASE WHEN d.player_id IS NOT NULL AND f.season = l.s THEN f.matches_played + d.n ELSE f.matches_played END AS INT)
+         AS matches_played,
+       {bumped}
+FROM performance f JOIN l ON l.player_id = f.player_id LEFT JOIN d ON d.player_id = f.player_id
+"""
+
+
+APPLY_STAT_LINES_SQL = _apply_stat_lines_sql()
