@@ -14,7 +14,6 @@ from pyspark.sql import types as T
 
 from touchline.functions.dates import AsOf, age_elapsed
 from touchline.functions.text import loose_name, strip_ws
-from touchline.operators.joins import small_side
 from touchline.operators.ranking import best_per_key
 from touchline.plans import players as player_plans
 from touchline.plans import teams as team_plans
@@ -33,7 +32,7 @@ PENDING_OFFERS_SQL = "SELECT offer_id, player_id, team_name, amount_offered FROM
 
 def player_offers(lg: League) -> DataFrame:
     """Every offer with the bidding club's id, founding year and stadium when its name matches exactly."""
-    teams = small_side(lg.team.select(F.col("name").alias("team_name"), "team_id", "founding_year", "stadium"))
+    teams = lg.clubs_side(lg.team.select(F.col("name").alias("team_name"), "team_id", "founding_year", "stadium"))
     return lg.offer.join(teams, "team_name", "left").select(
         "offer_id", "player_id", "team_name", "amount_offered", "team_id", "founding_year", "stadium"
     )
@@ -47,13 +46,13 @@ FROM offer o LEFT JOIN team t ON t.name = o.team_name
 
 def unmatched_offers(lg: League) -> DataFrame:
     """Offers whose club name matches no club exactly, with the loose (case, trailing space) candidates."""
-    teams = small_side(lg.team.select("team_id", "name"))
+    teams = lg.clubs_side(lg.team.select("team_id", "name"))
     loose = teams.groupBy(loose_name(F.col("name")).alias("key")).agg(
         F.count("*").alias("candidates"), F.min("team_id").alias("only_id")
     )
     exact = teams.select(F.col("name").alias("team_name"))
     unmatched = lg.offer.where(F.col("team_name").isNotNull()).join(exact, "team_name", "left_anti")
-    return unmatched.withColumn("key", loose_name(F.col("team_name"))).join(F.broadcast(loose), "key", "left").select(
+    return unmatched.withColumn("key", loose_name(F.col("team_name"))).join(lg.clubs_side(loose), "key", "left").select(
         "offer_id",
         "team_name",
         F.coalesce("candidates", F.lit(0).cast(LONG)).alias("candidates"),
@@ -77,7 +76,7 @@ def offer_team_squad(lg: League, as_of=None, salt: int = 8) -> DataFrame:
     one club's share of the output is then built by ``salt`` tasks.
     """
     as_of = AsOf.of(as_of)
-    teams = small_side(lg.team.select("team_id", F.col("name").alias("team_name")))
+    teams = lg.clubs_side(lg.team.select("team_id", F.col("name").alias("team_name")))
     bids = lg.offer.select("offer_id", "team_name").join(teams, "team_name").withColumn(
         "bucket", F.explode(F.sequence(F.lit(0), F.lit(salt - 1)))
     )
@@ -104,7 +103,7 @@ WHERE c.start_date <= DATE '2024-12-01' AND c.end_date >= DATE '2024-12-02'
 def offer_review(lg: League, as_of=None) -> DataFrame:
     """One line per offer: bidding club's record and current squad size, and the player's estimated bid."""
     as_of = AsOf.of(as_of)
-    teams = small_side(lg.team.select("team_id", F.col("name").alias("team_name")))
+    teams = lg.clubs_side(lg.team.select("team_id", F.col("name").alias("team_name")))
     rate = team_plans.team_sides(lg.match_team).groupBy("team_id").agg(
         F.count("*").alias("total_matches"), F.count_if(F.col("result") == F.col("home_team_id")).alias("wins")
     )
@@ -112,7 +111,7 @@ def offer_review(lg: League, as_of=None) -> DataFrame:
         lg.player.select("player_id"), "player_id", "left_semi"
     )
     squad = active.groupBy("team_id").agg(F.count("*").alias("squad_size"))
-    club = F.broadcast(teams.join(rate, "team_id", "left").join(squad, "team_id", "left"))
+    club = lg.clubs_side(teams.join(rate, "team_id", "left").join(squad, "team_id", "left"))
     bids = player_plans.estimate_bid(lg, as_of).select("player_id", F.col("bid").alias("estimated_bid"))
     zero = F.lit(0).cast(LONG)
     wins = F.coalesce("wins", zero)
@@ -150,7 +149,7 @@ def transfer_history(lg: League) -> DataFrame:
     transfers never forms one oversized join key.
     """
     c = lg.contract.select("contract_id", "player_id", "team_id")
-    teams = small_side(lg.team.select("team_id", "name"))
+    teams = lg.clubs_side(lg.team.select("team_id", "name"))
     moves = (
         lg.transfer.join(c.select(F.col("contract_id").alias("new_contract_id"), "player_id", F.col("team_id").alias("new_team_id")),
                          "new_contract_id", "left")
@@ -222,7 +221,7 @@ def resolve_accounts(lg: League) -> DataFrame:
     rest = F.substring(clean, 2, 1 << 30)
     entity = F.when(role.isNotNull() & rest.rlike(r"^[0-9]+$"), rest.try_cast(LONG))
     owners = lg.player.select(F.lit("player").alias("role"), F.col("player_id").alias("entity_id")).unionByName(
-        small_side(lg.team.select(F.lit("team").alias("role"), F.col("team_id").alias("entity_id")))
+        lg.clubs_side(lg.team.select(F.lit("team").alias("role"), F.col("team_id").alias("entity_id")))
     ).withColumn("found", F.lit(True))
     return logins.select("username", role.alias("role"), entity.alias("entity_id"), "login_id").join(
         owners, ["role", "entity_id"], "left"

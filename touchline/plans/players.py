@@ -14,7 +14,6 @@ from pyspark.sql import types as T
 
 from touchline.functions.dates import AsOf, age_calendar, age_elapsed
 from touchline.functions.numbers import ratio
-from touchline.operators.joins import small_side
 from touchline.operators.ranking import best_per_key, desc_nulls_last
 from touchline.sources.league import League
 from touchline.sources.schemas import COUNTERS
@@ -47,7 +46,7 @@ def squad_overview(lg: League, as_of=None) -> DataFrame:
         F.sum(F.coalesce("assists", F.lit(0))).alias("assists"),
     )
     latest = latest_starting_contract(lg.contract.select("player_id", "contract_id", "team_id", "start_date", "end_date"))
-    teams = small_side(lg.team.select("team_id", F.col("name").alias("team_name")))
+    teams = lg.clubs_side(lg.team.select("team_id", F.col("name").alias("team_name")))
     return (
         lg.player.join(career, "player_id", "left")
         .join(latest.select("player_id", "team_id"), "player_id", "left")
@@ -102,7 +101,7 @@ def expiring_soon(lg: League, as_of=None, months: int = 3) -> DataFrame:
     as_of = AsOf.of(as_of)
     latest = latest_ending_contract(lg.contract.select("player_id", "contract_id", "team_id", "end_date", "salary"))
     window = (F.col("end_date") >= F.lit(as_of.first_day_after)) & (F.col("end_date") <= F.lit(as_of.horizon(months).date))
-    teams = small_side(lg.team.select("team_id", F.col("name").alias("team")))
+    teams = lg.clubs_side(lg.team.select("team_id", F.col("name").alias("team")))
     return (
         latest.where(window)
         .join(lg.player.select("player_id", "name", "position"), "player_id")
@@ -241,7 +240,7 @@ SELECT player_id, season, {", ".join(f"COALESCE({c}, 0) AS {c}" for c in COUNTER
 
 def player_current_team(lg: League) -> DataFrame:
     """Club of each player's latest-ending contract among contracts whose player and club exist."""
-    teams = small_side(lg.team.select("team_id", F.col("name").alias("team_name")))
+    teams = lg.clubs_side(lg.team.select("team_id", F.col("name").alias("team_name")))
     known = (
         lg.contract.select("contract_id", "player_id", "team_id", "end_date")
         .join(teams, "team_id")
@@ -307,6 +306,7 @@ def top_scorers(lg: League, k: int = 10) -> DataFrame:
         .where(F.col("rank") <= k)
         .select("season", "goals", "rank")
     )
+    # At most k goal totals per season survive the cut, so the cut is tiny.
     return (
         per_player.join(F.broadcast(cut), ["season", "goals"])
         .join(lg.player.select("player_id", F.col("name").alias("player_name")), "player_id", "left")
@@ -341,7 +341,7 @@ def contract_history(lg: League) -> DataFrame:
     small groups.
     """
     seq = F.row_number().over(Window.partitionBy("player_id").orderBy("start_date", "contract_id"))
-    teams = small_side(lg.team.select("team_id", F.col("name").alias("team_name")))
+    teams = lg.clubs_side(lg.team.select("team_id", F.col("name").alias("team_name")))
     return lg.contract.join(teams, "team_id", "left").select(
         "player_id", "contract_id", seq.cast(T.IntegerType()).alias("seq"), "team_id", "team_name", "start_date", "end_date", "salary"
     )

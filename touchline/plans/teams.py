@@ -16,7 +16,6 @@ from pyspark.sql import types as T
 from touchline.functions.dates import AsOf, age_elapsed
 from touchline.functions.numbers import percentage, ratio
 from touchline.functions.text import two_decimals
-from touchline.operators.joins import small_side
 from touchline.operators.sides import team_sides
 from touchline.sources.league import League
 
@@ -58,7 +57,7 @@ def _record_columns() -> list[Column]:
 
 def team_record(lg: League, corrected: bool = False) -> DataFrame:
     """All-time wins, draws, losses and win percentage for every club."""
-    teams = small_side(lg.team.select("team_id", F.col("name").alias("team_name")))
+    teams = lg.clubs_side(lg.team.select("team_id", F.col("name").alias("team_name")))
     rec = side_record(team_sides(lg.match_team), corrected)
     return teams.join(rec, "team_id", "left").select("team_id", "team_name", *_record_columns())
 
@@ -91,7 +90,7 @@ def team_season_record(lg: League, season: int = 2024, corrected: bool = False)
         F.sum("goals_for").cast(LONG).alias("goals_for"),
         F.sum("goals_against").cast(LONG).alias("goals_against"),
     )
-    teams = small_side(lg.team.select("team_id"))
+    teams = lg.clubs_side(lg.team.select("team_id"))
     return rec.join(teams, "team_id").select(
         "team_id",
         "wins",
@@ -151,7 +150,7 @@ def team_ratings(lg: League, corrected: bool = False) -> DataFrame:
         "team_id", (F.lit(2.0) * F.coalesce(F.col("goals_for").cast(T.DoubleType()), F.lit(0.0))).alias("attack")
     )
     roles = lg.player.where(F.col("position").isin("Midfielder", "Defender")).select("player_id", "position")
-    teams = small_side(lg.team.select("team_id"))
+    teams = lg.clubs_side(lg.team.select("team_id"))
     links = lg.contract.select("player_id", "team_id").join(teams, "team_id").join(roles, "player_id")
     links = links.groupBy("team_id", "player_id", "position").agg(F.count("*").alias("weight"))
     if corrected:
@@ -164,7 +163,7 @@ def team_ratings(lg: League, corrected: bool = False) -> DataFrame:
         F.try_divide(F.sum(F.when(~is_mid, w * F.col("def_sum"))), F.sum(F.when(~is_mid, w * F.col("def_n")))).alias("def"),
     )
     return (
-        record.join(F.broadcast(attack.join(teams, "team_id")), "team_id", "left")
+        record.join(lg.clubs_side(attack.join(teams, "team_id")), "team_id", "left")
         .join(mean, "team_id", "left")
         .select(
             "team_id",
@@ -210,7 +209,7 @@ TEAM_RATINGS_CORRECTED_SQL = _ratings_sql(
 
 def home_record(lg: League) -> DataFrame:
     """Home wins, losses, draws and goals per club name, seen from the home side."""
-    teams = small_side(lg.team.select(F.col("team_id").alias("home_team_id"), F.col("name").alias("team_name")))
+    teams = lg.clubs_side(lg.team.select(F.col("team_id").alias("home_team_id"), F.col("name").alias("team_name")))
     res, home = F.col("result"), F.col("home_team_id")
     return lg.match_team.join(teams, "home_team_id").groupBy("team_name").agg(
         F.count_if(res == home).alias("wins"),
@@ -233,7 +232,7 @@ FROM match_team m JOIN team t ON t.team_id = m.home_team_id GROUP BY t.name
 
 def team_analysis(lg: League) -> DataFrame:
     """The all-time record as the original counts it, plus own-side goals per game."""
-    teams = small_side(lg.team.select("team_id", F.col("name").alias("team_name")))
+    teams = lg.clubs_side(lg.team.select("team_id", F.col("name").alias("team_name")))
     rec = side_record(team_sides(lg.match_team), corrected=False)
     return teams.join(rec, "team_id", "left").select(
         "team_id", "team_name", *_record_columns(),
@@ -272,8 +271,8 @@ def offer_team_win_rate(lg: League, corrected: bool = False) -> DataFrame:
     sides = team_sides(lg.match_team)
     win = (F.col("result") == F.col("team_id")) if corrected else (F.col("result") == F.col("home_team_id"))
     per_team = sides.groupBy("team_id").agg(F.count("*").alias("total_matches"), F.count_if(win).alias("wins"))
-    teams = small_side(lg.team.select("team_id", F.col("name").alias("team_name")))
-    stats = F.broadcast(teams.join(per_team, "team_id", "left"))
+    teams = lg.clubs_side(lg.team.select("team_id", F.col("name").alias("team_name")))
+    stats = lg.clubs_side(teams.join(per_team, "team_id", "left"))
     return lg.offer.select("offer_id", "team_name").join(stats, "team_name", "left").select(
         "offer_id",
         _zero("total_matches").alias("total_matches"),
@@ -401,7 +400,7 @@ def team_wage_bill(lg: League, as_of=None) -> DataFrame:
     bill = active.groupBy("team_id").agg(
         F.count("*").alias("contracts"), F.countDistinct("player_id").alias("players"), F.sum("salary").alias("wage_bill")
     )
-    teams = small_side(lg.team.select("team_id"))
+    teams = lg.clubs_side(lg.team.select("team_id"))
     return teams.join(bill, "team_id", "left").select(
         "team_id", _zero("contracts").alias("contracts"), _zero("players").alias("players"),
         F.coalesce("wage_bill", F.lit(0).cast(T.DecimalType(28, 2))).cast(T.DecimalType(28, 2)).alias("wage_bill"),
@@ -439,7 +438,7 @@ def team_transfer_balance(lg: League) -> DataFrame:
     )
     money = T.DecimalType(28, 2)
     zero = F.lit(0).cast(money)
-    teams = small_side(lg.team.select("team_id"))
+    teams = lg.clubs_side(lg.team.select("team_id"))
     return teams.join(per_team, "team_id", "left").select(
         "team_id", _zero("transfers_in").alias("transfers_in"), _zero("transfers_out").alias("transfers_out"),
         F.coalesce(F.col("fees_paid").cast(money), zero).alias("fees_paid"),
@@ -470,7 +469,7 @@ def squad_age_profile(lg: League, as_of=None) -> DataFrame:
     per_team = squad.groupBy("team_id").agg(
         F.count("*").alias("players"), F.avg("age").alias("mean_age"), F.count_if(F.col("age") < 23).alias("under_23")
     )
-    teams = small_side(lg.team.select("team_id"))
+    teams = lg.clubs_side(lg.team.select("team_id"))
     return teams.join(per_team, "team_id", "left").select(
         "team_id", _zero("players").alias("players"), "mean_age", _zero("under_23").alias("under_23")
     )
@@ -491,7 +490,7 @@ def upcoming_matches(lg: League, as_of=None) -> DataFrame:
     future = lg.match_header.where(F.col("match_date") >= F.lit(as_of.first_day_after)).join(
         lg.match_team.select("match_id", "season", "home_team_id", "away_team_id"), "match_id"
     )
-    teams = small_side(lg.team.select("team_id", "name", "stadium"))
+    teams = lg.clubs_side(lg.team.select("team_id", "name", "stadium"))
     home = teams.select(F.col("team_id").alias("home_team_id"), F.col("name").alias("home_team"), F.col("stadium").alias("venue"))
     away = teams.select(F.col("team_id").alias("away_team_id"), F.col("name").alias("away_team"))
     return future.join(home, "home_team_id", "left").join(away, "away_team_id", "left").select(

@@ -16,7 +16,6 @@ from pyspark.sql import types as T
 
 from touchline.functions.numbers import parse_amount, parse_int
 from touchline.functions.text import blank, strip_ws
-from touchline.operators.joins import small_side
 from touchline.sources.league import League
 from touchline.sources.schemas import LINE_COUNTERS
 
@@ -91,7 +90,7 @@ def validate_teams(lg: League, forms: DataFrame, max_year: int = 2024) -> DataFr
     year = parse_int(F.col("year_text"), INT)
     missing = blank(F.col("name")) | blank(F.col("year_text")) | blank(F.col("stadium"))
     bad_year = year.isNull() | ~year.between(1800, max_year)
-    existing = small_side(lg.team.select(F.col("name")).distinct().withColumn("existing", F.lit(True)))
+    existing = lg.clubs_side(lg.team.select(F.col("name")).distinct().withColumn("existing", F.lit(True)))
     typed = req.select(
         "request_id", "name", year.alias("founding_year"), "stadium",
         first_failure((missing, "missing_field"), (bad_year, "bad_year")).alias("early_reason"),
@@ -197,7 +196,7 @@ FROM r
 def offer_fields(lg: League, forms: DataFrame) -> DataFrame:
     """Offer forms with parsed amount, estimate and the named club (if any)."""
     req = form_fields(forms, "offer", "offer", ("player_id", "team_id", "amount", "estimated_bid"))
-    teams = small_side(lg.team.select(F.col("team_id").alias("team_key"), F.col("name").alias("team_name")))
+    teams = lg.clubs_side(lg.team.select(F.col("team_id").alias("team_key"), F.col("name").alias("team_name")))
     typed = req.select(
         "request_id", "player_id",
         parse_int(F.col("team_id"), LONG).alias("team_key"),
@@ -256,7 +255,7 @@ def check_request_ids(lg: League, forms: DataFrame) -> DataFrame:
     known = (
         lg.offer.select(F.lit("acceptance").alias("form"), F.col("offer_id").alias("target_id"))
         .unionByName(lg.player.select(F.lit("player_removal").alias("form"), F.col("player_id").alias("target_id")))
-        .unionByName(small_side(lg.team.select(F.lit("team_removal").alias("form"), F.col("team_id").alias("target_id"))))
+        .unionByName(lg.clubs_side(lg.team.select(F.lit("team_removal").alias("form"), F.col("team_id").alias("target_id"))))
         .withColumn("known", F.lit(True))
     )
     return req.join(known, ["form", "target_id"], "left").select(

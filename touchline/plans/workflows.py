@@ -27,7 +27,6 @@ from touchline.functions.dates import AsOf, add_years_clamped
 from touchline.functions.numbers import match_result, parse_int
 from touchline.functions.text import blank, strip_ws
 from touchline.operators.ids import number_rows
-from touchline.operators.joins import small_side
 from touchline.operators.ranking import best_per_key, desc_nulls_last
 from touchline.plans import validation
 from touchline.sources import schemas
@@ -89,7 +88,7 @@ def register_players(lg: League, forms: DataFrame, folder: str, as_of=None) -> W
     spark = forms.sparkSession
     as_of = AsOf.of(as_of)
     checked = validation.validate_players(forms)
-    teams = small_side(lg.team.select(F.col("team_id").alias("team_key"), F.lit(True).alias("team_found")))
+    teams = lg.clubs_side(lg.team.select(F.col("team_id").alias("team_key"), F.lit(True).alias("team_found")))
     checked = checked.withColumn("team_key", parse_int(F.col("team_id"), LONG)).join(teams, "team_key", "left")
     reason = F.coalesce(F.col(REASON), F.when(F.col("team_found").isNull(), F.lit("unknown_team")))
     max_player = greatest_id((lg.player, "player_id"))
@@ -149,7 +148,7 @@ def record_matches(lg: League, forms: DataFrame, folder: str, as_of=None) -> Wor
     spark = forms.sparkSession
     as_of = AsOf.of(as_of)
     checked = validation.validate_matches(forms)
-    ids = small_side(lg.team.select("team_id"))
+    ids = lg.clubs_side(lg.team.select("team_id"))
     home = ids.select(F.col("team_id").alias("home_team_id"), F.lit(True).alias("home_found"))
     away = ids.select(F.col("team_id").alias("away_team_id"), F.lit(True).alias("away_found"))
     checked = checked.join(home, "home_team_id", "left").join(away, "away_team_id", "left")
@@ -222,7 +221,7 @@ def accept_offers(lg: League, forms: DataFrame, folder: str, as_of=None) -> Work
         strip_ws(F.col("acceptance.acting_player_id")).alias("acting"),
     )
     offers = lg.offer.select("offer_id", "player_id", "team_name", "amount_offered", F.lit(True).alias("offer_found"))
-    teams = small_side(lg.team.select(F.col("name").alias("team_name"), "team_id"))
+    teams = lg.clubs_side(lg.team.select(F.col("name").alias("team_name"), "team_id"))
     last_end = lg.contract.where(F.col("end_date").isNotNull()).groupBy("player_id").agg(F.max("end_date").alias("last_end"))
     previous = best_per_key(lg.contract.select("player_id", "contract_id", "end_date"), ["player_id"],
                             [*desc_nulls_last("end_date"), F.col("contract_id")], ["contract_id"]).withColumnRenamed(
@@ -347,11 +346,11 @@ def remove_teams(lg: League, forms: DataFrame, folder: str) -> WorkflowResult:
     request.  Matches and offers naming the club stay.
     """
     spark = forms.sparkSession
-    known = small_side(lg.team.select(F.col("team_id").alias("target_id"), F.lit(True).alias("found")))
+    known = lg.clubs_side(lg.team.select(F.col("team_id").alias("target_id"), F.lit(True).alias("found")))
     resolved = _resolve(spark, folder, _first_per_target(_removal_requests(forms, "team_removal"), known, "unknown_team"))
     relegated = resolved.where(F.col(REASON).isNull()).select(F.col("target_id").alias("team_id"), "request_id")
     removed = (
-        lg.contract.select("player_id", "team_id").join(F.broadcast(relegated), "team_id")
+        lg.contract.select("player_id", "team_id").join(lg.clubs_side(relegated), "team_id")
         .join(lg.player.select("player_id"), "player_id", "left_semi")
         .groupBy("player_id").agg(F.min("request_id").alias("request_id"))
     )

@@ -7,10 +7,10 @@ scans prune columns and push filters from the start.
 
 from __future__ import annotations
 
-import dataclasses
-from dataclasses import dataclass
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from touchline.sources import schemas
 
@@ -55,31 +55,50 @@ def check_schema(spark: SparkSession, root: str, table: str) -> None:
         raise SchemaMismatch(f"{table}: " + "; ".join(problems))
 
 
-@dataclass(frozen=True)
 class League:
-    """The ten stored league tables.  Workflows return new bundles."""
-
-    team: DataFrame
-    team_login: DataFrame
-    player: DataFrame
-    player_login: DataFrame
-    contract: DataFrame
-    transfer: DataFrame
-    performance: DataFrame
-    offer: DataFrame
-    match_header: DataFrame
-    match_team: DataFrame
+    """The ten stored league tables, read lazily on first use.  Workflows return new bundles.
+
+    ``clubs_side`` marks club-sized tables for broadcast once a bounded count
+    has shown the club table to be small; the check runs once per bundle.
+    """
+
+    def __init__(self, **tables: "DataFrame | Callable[[], DataFrame]"):
+        missing = set(schemas.LEAGUE_TABLES) - set(tables)
+        if missing:
+            raise ValueError(f"missing tables: {sorted(missing)}")
+        self._tables = dict(tables)
+        self._clubs_small: bool | None = None
+
+    def __getattr__(self, name: str) -> DataFrame:
+        tables = self.__dict__.get("_tables", {})
+        if name not in tables:
+            raise AttributeError(name)
+        value = tables[name]
+        if not isinstance(value, DataFrame):
+            value = tables[name] = value()
+        return value
 
     def replace(self, **tables: DataFrame) -> "League":
-        return dataclasses.replace(self, **tables)
+        new = League(**{**self._tables, **tables})
+        if "team" not in tables:
+            new._clubs_small = self._clubs_small
+        return new
 
     def tables(self) -> dict[str, DataFrame]:
         return {name: getattr(self, name) for name in schemas.LEAGUE_TABLES}
 
+    def clubs_side(self, df: DataFrame) -> DataFrame:
+        """Broadcast ``df``, a table with at most one row per club, when the club table is small."""
+        if self._clubs_small is None:
+            from touchline.operators.joins import BROADCAST_ROW_LIMIT
+
+            self._clubs_small = self.team.limit(BROADCAST_ROW_LIMIT + 1).count() <= BROADCAST_ROW_LIMIT
+        return F.broadcast(df) if self._clubs_small else df
+
 
 def read_league(spark: SparkSession, root: str) -> League:
-    """Lazily read every stored league table under ``root``."""
-    return League(**{name: table_scan(spark, root, name) for name in schemas.LEAGUE_TABLES})
+    """Read the stored league tables under ``root``, each on first use."""
+    return League(**{name: (lambda name=name: table_scan(spark, root, name)) for name in schemas.LEAGUE_TABLES})
 
 
 def read_forms(spark: SparkSession, root: str) -> DataFrame:
