@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.plans import chains, dashboard, market, players, quality, sketches, teams, validation, workflows
+from touchline.plans import chains, dashboard, models, market, players, quality, sketches, teams, validation, workflows
 from touchline.sources import curate, statements
 from touchline.streaming import jobs as streams
 from touchline.sources.league import read_forms, read_league, read_stat_lines
@@ -318,3 +318,11 @@ def stat_submission_rate(spark: SparkSession, root: str) -> DataFrame:
     """Hourly stat-line submission counts from the stat-line stream."""
     folders = streams.StreamFolders(new_run_folder(spark, "stat_submission_rate"))
     return streams.stat_submission_rate(spark, streams.StreamSource(root, "stat_line.parquet"), folders)
+
+
+def win_probability_model(spark: SparkSession, root: str) -> DataFrame:
+    return models.win_probability_model(read_league(spark, root))
+
+
+def transfer_fee_model(spark: SparkSession, root: str) -> DataFrame:
+    return models.transfer_fee_model(read_league(spark, root))
