@@ -170,3 +170,24 @@ def test_removals_batch_equals_sequence(spark, lg):
     assert _tables(batch.league, names) == _tables(seq, names)
     got = {r.request_id: (r.reject_reason, r.removed_players) for r in batch.outcome.collect()}
     assert got == {1: (None, 2), 2: (None, 2), 3: ("unknown_team", None)}
+
+
+def test_form_log_applies_kinds_in_dependency_order(spark, lg):
+    log = forms(spark, [
+        (1, "team", {"name": "Eden", "founding_year": "1990", "stadium": "E"}),
+        (2, "player", {"name": "Gus", "dob": "2001-02-03", "nationality": "NO", "position": "Forward", "team_id": "5"}),
+        (3, "offer", {"player_id": "7", "team_id": "5", "amount": "100"}),
+        (4, "acceptance", {"offer_id": "5"}),
+        (5, "player_removal", {"target_id": "4"}),
+    ])
+    lines = stat_lines(spark, [(1, "7", "2", "", "", "", "", "")])
+    res = workflows.apply_form_log(lg, log, lines, _folder())
+    got = {(r.form, r.request_id): r.reject_reason for r in res.outcome.collect()}
+    assert got == {("team", 1): None, ("player", 2): None, ("offer", 3): None, ("acceptance", 4): None, ("player_removal", 5): None}
+    new = res.league
+    assert new.team.where("team_id = 5").count() == 1
+    gus = new.performance.where("player_id = 7").collect()[0]
+    assert (gus.season, gus.matches_played, gus.goals) == (2024, 1, 2)
+    moved = new.contract.where("player_id = 7").orderBy("contract_id").collect()
+    assert [c.team_id for c in moved] == [5, 5] and new.offer.where("player_id = 7").count() == 0
+    assert new.player.where("player_id = 4").count() == 0

@@ -326,3 +326,10 @@ def win_probability_model(spark: SparkSession, root: str) -> DataFrame:
 
 def transfer_fee_model(spark: SparkSession, root: str) -> DataFrame:
     return models.transfer_fee_model(read_league(spark, root))
+
+
+def apply_form_log(spark: SparkSession, root: str) -> DataFrame:
+    """Apply the day's forms and stat lines; returns each form's outcome and each rejected stat line."""
+    result = workflows.apply_form_log(read_league(spark, root), read_forms(spark, root), read_stat_lines(spark, root),
+                                      new_run_folder(spark, "apply_form_log"))
+    return result.outcome

@@ -433,3 +433,47 @@ FROM performance f JOIN l ON l.player_id = f.player_id LEFT JOIN d ON d.player_i
 
 
 APPLY_STAT_LINES_SQL = _apply_stat_lines_sql()
+
+
+# Order in which a day's log is applied: clubs and players a later form may
+# name come first, removals last.
+FORM_LOG_PHASES = (
+    ("team", "register_teams"),
+    ("player", "register_players"),
+    ("match", "record_matches"),
+    ("stat_line", "apply_stat_lines"),
+    ("offer", "place_offers"),
+    ("acceptance", "accept_offers"),
+    ("player_removal", "remove_players"),
+    ("team_removal", "remove_teams"),
+)
+
+
+def apply_form_log(lg: League, forms: DataFrame, lines: DataFrame, folder: str, as_of=None) -> WorkflowResult:
+    """Apply a whole day's forms and stat lines, one kind after another, each on the tables the last one wrote.
+
+    Within a kind, requests apply in request order exactly as the single
+    workflows do.  Across kinds the phases run in ``FORM_LOG_PHASES`` order,
+    so a form that names a club or player registered later the same day is
+    accepted.  Each phase writes its tables and the next reads them back,
+    which also keeps every plan short.
+    """
+    spark = forms.sparkSession
+    outcomes = []
+    for kind, step in FORM_LOG_PHASES:
+        sub = f"{folder}/{kind}"
+        if kind == "stat_line":
+            result = apply_stat_lines(lg, lines, sub)
+            rejected = spark.read.parquet(f"{sub}/rejected").select(
+                "request_id", F.lit(kind).alias("form"), REASON)
+            outcomes.append(rejected)
+        else:
+            fn = globals()[step]
+            kwargs = {"as_of": as_of} if step in ("register_players", "record_matches", "accept_offers") else {}
+            result = fn(lg, forms.where(F.col("form") == kind), sub, **kwargs)
+            outcomes.append(result.outcome.select("request_id", F.lit(kind).alias("form"), REASON))
+        lg = result.league
+    outcome = outcomes[0]
+    for o in outcomes[1:]:
+        outcome = outcome.unionByName(o)
+    return WorkflowResult(outcome, lg, folder)
