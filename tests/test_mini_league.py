@@ -1,4 +1,4 @@
-"""Reports on the hand-checked mini league, in both the original and the corrected reading."""
+"""Reports on the hand-checked mini league, in both the legacy and the corrected reading."""
 
 import pytest
 

@@ -1,7 +1,7 @@
 """One row per (match, club taking part).
 
-The reference joins clubs to matches with ``home = id OR away = id``, which
-Spark can only run as a nested-loop join.  Unpivoting each score row into its
+Joining clubs to matches on ``home = id OR away = id`` can only run as a
+nested-loop join in Spark.  Unpivoting each score row into its
 home and away sides turns every "club's matches" question into an equi-join
 or a plain aggregate keyed by ``team_id``.
 """

@@ -186,7 +186,7 @@ FROM latest l JOIN player p ON p.player_id = l.player_id LEFT JOIN sal s ON s.pl
 def estimate_bid(lg: League, as_of=None, corrected: bool = False) -> DataFrame:
     """Bid by the league formula over ``player_rates`` with NULLs as 0.
 
-    As computed by the original screen the age term is ``35 - 5000 * age``;
+    The legacy formula has the age term ``35 - 5000 * age``;
     ``corrected=True`` reads it as ``(35 - age) * 5000``.
     """
     rates = player_rates(lg, as_of)
@@ -261,7 +261,7 @@ SELECT r.player_id, p.name AS player_name, r.team_id, r.team_name FROM ranked r
 
 
 def bid_candidates(lg: League, as_of=None) -> DataFrame:
-    """Players on the expiring list priced by the original bid formula, ready for an offer batch."""
+    """Players on the expiring list priced by the legacy bid formula, ready for an offer batch."""
     bids = estimate_bid(lg, as_of)
     return expiring_contracts(lg, as_of).join(bids, "player_id").select(
         "player_id", "player_name", "team_id", "contract_end_date", "bid"

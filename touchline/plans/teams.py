@@ -27,7 +27,7 @@ def _zero(c: str) -> Column:
 
 
 def win_condition(corrected: bool) -> Column:
-    """A side's win.  As the original counts it, any decided match is a win for both clubs."""
+    """A side's win.  In the legacy count, any decided match is a win for both clubs."""
     if corrected:
         return F.col("result") == F.col("team_id")
     return F.col("result").isNotNull() & (
@@ -74,9 +74,9 @@ GROUP BY t.team_id, t.name
 """
 
 
-_WIN_AS_ORIGINAL = "m.result IS NOT NULL AND (m.result = m.home_team_id OR m.result = m.away_team_id)"
+_WIN_LEGACY = "m.result IS NOT NULL AND (m.result = m.home_team_id OR m.result = m.away_team_id)"
 _WIN_CORRECTED = "m.result = t.team_id"
-TEAM_RECORD_SQL = _record_sql(_WIN_AS_ORIGINAL)
+TEAM_RECORD_SQL = _record_sql(_WIN_LEGACY)
 TEAM_RECORD_CORRECTED_SQL = _record_sql(_WIN_CORRECTED)
 
 
@@ -118,7 +118,7 @@ GROUP BY t.team_id
 """
 
 
-TEAM_SEASON_RECORD_SQL = _season_record_sql(_WIN_AS_ORIGINAL)
+TEAM_SEASON_RECORD_SQL = _season_record_sql(_WIN_LEGACY)
 TEAM_SEASON_RECORD_CORRECTED_SQL = _season_record_sql(_WIN_CORRECTED)
 
 
@@ -138,7 +138,7 @@ def _position_ratios(lg: League) -> DataFrame:
 def team_ratings(lg: League, corrected: bool = False) -> DataFrame:
     """Win percentage, attack, midfield and defence per club.
 
-    As the original computes it, every season of a player pairs with every
+    In the legacy rating every season of a player pairs with every
     contract at the club, so a player weighs once per contract there; the
     mean over those pairs equals the contract-count-weighted mean of
     per-player (sum, count) of ratios, which avoids materialising the pairs.
@@ -231,7 +231,7 @@ FROM match_team m JOIN team t ON t.team_id = m.home_team_id GROUP BY t.name
 
 
 def team_analysis(lg: League) -> DataFrame:
-    """The all-time record as the original counts it, plus own-side goals per game."""
+    """The all-time record in the legacy count, plus own-side goals per game."""
     teams = lg.clubs_side(lg.team.select("team_id", F.col("name").alias("team_name")))
     rec = side_record(team_sides(lg.match_team), corrected=False)
     return teams.join(rec, "team_id", "left").select(
