@@ -16,7 +16,8 @@ REPORTS = [
     "pending_offers", "player_offers", "unmatched_offers", "offer_team_squad", "offer_review", "transfer_history",
     "player_market_profile", "resolve_accounts", "integrity_report", "result_mismatches", "overlapping_contracts",
     "validate_players", "validate_teams", "validate_matches", "validate_stat_lines", "validate_offers",
-    "check_request_ids", "salary_quantiles", "distinct_players_approx", "parameterized_query",
+    "check_request_ids", "salary_quantiles", "distinct_players_approx", "parameterized_query", "contract_renewals",
+    "season_on_season", "squad_market_value",
 ]
 
 

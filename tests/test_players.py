@@ -7,6 +7,8 @@ from touchline.plans import players
 from tests.compare import assert_same_rows
 
 CASES = [
+    ("contract_renewals", players.CONTRACT_RENEWALS_SQL),
+    ("season_on_season", players.SEASON_ON_SEASON_SQL),
     ("squad_overview", players.SQUAD_OVERVIEW_SQL),
     ("expiring_contracts", players.EXPIRING_CONTRACTS_SQL),
     ("expiring_soon", players.EXPIRING_SOON_SQL),

@@ -7,6 +7,7 @@ from touchline.plans import market, quality, teams
 from tests.compare import assert_same_rows
 
 CASES = [
+    ("squad_market_value", market.SQUAD_MARKET_VALUE_SQL),
     ("team_record", teams.TEAM_RECORD_SQL),
     ("team_record_corrected", teams.TEAM_RECORD_CORRECTED_SQL),
     ("team_season_record", teams.TEAM_SEASON_RECORD_SQL),

@@ -333,3 +333,15 @@ def apply_form_log(spark: SparkSession, root: str) -> DataFrame:
     result = workflows.apply_form_log(read_league(spark, root), read_forms(spark, root), read_stat_lines(spark, root),
                                       new_run_folder(spark, "apply_form_log"))
     return result.outcome
+
+
+def contract_renewals(spark: SparkSession, root: str) -> DataFrame:
+    return players.contract_renewals(read_league(spark, root))
+
+
+def season_on_season(spark: SparkSession, root: str) -> DataFrame:
+    return players.season_on_season(read_league(spark, root))
+
+
+def squad_market_value(spark: SparkSession, root: str) -> DataFrame:
+    return market.squad_market_value(read_league(spark, root))

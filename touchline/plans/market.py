@@ -241,3 +241,38 @@ SELECT username, role, entity_id, login_id,
              OR (role = 'team' AND entity_id IN (SELECT team_id FROM team)), FALSE) AS owner_exists
 FROM e
 """
+
+
+def squad_market_value(lg: League, as_of=None) -> DataFrame:
+    """Per club: players under contract now, how many have a bid estimate, their summed value and the most valuable.
+
+    Values use the corrected bid formula (5000 per year under 35), since the
+    legacy age term makes most bids negative.
+    """
+    as_of = AsOf.of(as_of)
+    active = lg.contract.where(as_of.active(F.col("start_date"), F.col("end_date"))).select("team_id", "player_id")
+    squad = active.join(lg.player.select("player_id"), "player_id", "left_semi").distinct()
+    bids = player_plans.estimate_bid(lg, as_of, corrected=True)
+    priced = squad.join(bids, "player_id", "left")
+    per_team = priced.groupBy("team_id").agg(
+        F.count("*").alias("players"), F.count("bid").alias("priced_players"), F.sum("bid").alias("squad_value"),
+        F.max_by("player_id", F.when(F.col("bid").isNotNull(), F.struct(F.col("bid"), -F.col("player_id")))).alias("top_player_id"),
+    )
+    zero = F.lit(0).cast(LONG)
+    return lg.clubs_side(lg.team.select("team_id")).join(per_team, "team_id", "left").select(
+        "team_id", F.coalesce("players", zero).alias("players"), F.coalesce("priced_players", zero).alias("priced_players"),
+        F.coalesce("squad_value", F.lit(0.0)).alias("squad_value"), "top_player_id",
+    )
+
+
+SQUAD_MARKET_VALUE_SQL = f"""
+WITH b AS ({player_plans.ESTIMATE_BID_CORRECTED_SQL}),
+sq AS (SELECT DISTINCT c.team_id, c.player_id FROM contract c
+       WHERE c.start_date <= DATE '2024-12-01' AND c.end_date >= DATE '2024-12-02' AND c.player_id IN (SELECT player_id FROM player)),
+p AS (SELECT sq.team_id, sq.player_id, b.bid,
+             ROW_NUMBER() OVER (PARTITION BY sq.team_id ORDER BY b.bid DESC NULLS LAST, sq.player_id) AS rn
+      FROM sq LEFT JOIN b ON b.player_id = sq.player_id)
+SELECT t.team_id, COUNT(p.player_id) AS players, COUNT(p.bid) AS priced_players, COALESCE(SUM(p.bid), 0.0) AS squad_value,
+       MAX(CASE WHEN p.rn = 1 AND p.bid IS NOT NULL THEN p.player_id END) AS top_player_id
+FROM team t LEFT JOIN p ON p.team_id = t.team_id GROUP BY t.team_id
+"""

@@ -353,3 +353,61 @@ SELECT c.player_id, c.contract_id,
        c.team_id, t.name AS team_name, c.start_date, c.end_date, c.salary
 FROM contract c LEFT JOIN team t ON t.team_id = c.team_id
 """
+
+
+def contract_renewals(lg: League) -> DataFrame:
+    """Per club: contracts held, how many were followed by the same player's next contract at the same club, and the rate.
+
+    A player's next contract is the following one in start order (ties by
+    contract id); the per-player window sorts only a handful of rows.
+    """
+    order = Window.partitionBy("player_id").orderBy("start_date", "contract_id")
+    nxt = lg.contract.select("team_id", F.lead("team_id").over(order).alias("next_team_id"))
+    per_team = nxt.groupBy("team_id").agg(
+        F.count("*").alias("contracts"), F.count_if(F.col("next_team_id") == F.col("team_id")).alias("renewals")
+    )
+    zero = F.lit(0).cast(T.LongType())
+    return lg.clubs_side(lg.team.select("team_id")).join(per_team, "team_id", "left").select(
+        "team_id", F.coalesce("contracts", zero).alias("contracts"), F.coalesce("renewals", zero).alias("renewals"),
+        F.coalesce(F.try_divide(F.col("renewals").cast(T.DoubleType()), F.nullif(F.col("contracts"), zero)), F.lit(0.0)).alias("renewal_rate"),
+    )
+
+
+CONTRACT_RENEWALS_SQL = """
+WITH n AS (SELECT team_id, LEAD(team_id) OVER (PARTITION BY player_id ORDER BY start_date, contract_id) AS next_team_id FROM contract)
+SELECT t.team_id, COUNT(n.team_id) AS contracts, COUNT(CASE WHEN n.next_team_id = n.team_id THEN 1 END) AS renewals,
+       COALESCE(COUNT(CASE WHEN n.next_team_id = n.team_id THEN 1 END) / NULLIF(COUNT(n.team_id), 0), 0.0) AS renewal_rate
+FROM team t LEFT JOIN n ON n.team_id = t.team_id GROUP BY t.team_id
+"""
+
+
+def season_on_season(lg: League) -> DataFrame:
+    """Goals per match in each player's latest season against the season before it, and the change.
+
+    Repeated rows of a season are summed first; a season with no matches
+    played has no rate.  Players with a single season are left out.
+    """
+    per_season = lg.performance.groupBy("player_id", "season").agg(
+        F.sum("goals").alias("goals"), F.sum("matches_played").alias("matches")
+    ).withColumn("rate", ratio(F.col("goals"), F.col("matches")))
+    order = Window.partitionBy("player_id").orderBy(F.desc("season"))
+    ranked = per_season.select(
+        "player_id", "season", "rate", F.row_number().over(order).alias("rn"),
+        F.lead("season").over(order).alias("previous_season"), F.lead("rate").over(order).alias("previous_rate"),
+    )
+    return ranked.where((F.col("rn") == 1) & F.col("previous_season").isNotNull()).select(
+        "player_id", "season", "previous_season", F.col("rate").alias("goals_per_match"),
+        F.col("previous_rate").alias("previous_goals_per_match"), (F.col("rate") - F.col("previous_rate")).alias("change"),
+    )
+
+
+SEASON_ON_SEASON_SQL = """
+WITH s AS (SELECT player_id, season, CAST(SUM(goals) AS DOUBLE) / NULLIF(SUM(matches_played), 0) AS rate
+           FROM performance GROUP BY player_id, season),
+r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY player_id ORDER BY season DESC) AS rn,
+             LEAD(season) OVER (PARTITION BY player_id ORDER BY season DESC) AS previous_season,
+             LEAD(rate) OVER (PARTITION BY player_id ORDER BY season DESC) AS previous_rate FROM s)
+SELECT player_id, season, previous_season, rate AS goals_per_match, previous_rate AS previous_goals_per_match,
+       rate - previous_rate AS change
+FROM r WHERE rn = 1 AND previous_season IS NOT NULL
+"""
