@@ -56,7 +56,7 @@ def test_accept_offer_rules_in_order(spark, lg):
 def test_remove_player_cascades(spark, lg):
     res = workflows.remove_players(lg, forms(spark, [(1, "player_removal", {"target_id": "1"}), (2, "player_removal", {"target_id": "1"})]), _folder())
     got = {r.request_id: (r.reject_reason, r.removed_rows) for r in res.outcome.collect()}
-    assert got[2] == ("unknown_player", None)
+    assert got[2] == ("unknown_player", 0)
     new = res.league
     counts = [new.player.count(), new.contract.count(), new.performance.count(), new.offer.count(), new.transfer.count()]
     assert counts == [5, 5, 5, 4, 0]
@@ -169,7 +169,7 @@ def test_removals_batch_equals_sequence(spark, lg):
     seq = _apply_one_by_one(spark, lg, workflows.remove_teams, requests)
     assert _tables(batch.league, names) == _tables(seq, names)
     got = {r.request_id: (r.reject_reason, r.removed_players) for r in batch.outcome.collect()}
-    assert got == {1: (None, 2), 2: (None, 2), 3: ("unknown_team", None)}
+    assert got == {1: (None, 2), 2: (None, 2), 3: ("unknown_team", 0)}
 
 
 def test_form_log_applies_kinds_in_dependency_order(spark, lg):

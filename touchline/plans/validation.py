@@ -203,9 +203,7 @@ def offer_fields(lg: League, forms: DataFrame) -> DataFrame:
         F.col("amount").alias("amount_text"), F.col("estimated_bid").alias("estimate_text"),
         parse_amount(F.col("amount")).alias("amount"), parse_amount(F.col("estimated_bid")).alias("estimated_bid"),
     )
-    return typed.join(teams, "team_key", "left").withColumn(
-        "team_id", F.when(F.col("team_name").isNotNull(), F.col("team_key"))
-    ).withColumn(
+    return typed.join(teams, "team_key", "left").withColumn("team_id", F.col("team_key")).withColumn(
         "below_estimate", F.coalesce(F.col("amount") < F.col("estimated_bid"), F.lit(False))
     )
 
@@ -233,7 +231,7 @@ VALIDATE_OFFERS_SQL = f"""
 WITH r AS (SELECT request_id, {_strip_sql('offer.player_id')} AS player_id, {_strip_sql('offer.team_id')} AS t,
                   {_strip_sql('offer.amount')} AS a, {_strip_sql('offer.estimated_bid')} AS e
            FROM form_request WHERE form = 'offer'),
-p AS (SELECT r.*, {_amount_sql('a')} AS amount, {_amount_sql('e')} AS estimated_bid, tm.team_id, tm.name AS team_name
+p AS (SELECT r.*, {_amount_sql('a')} AS amount, {_amount_sql('e')} AS estimated_bid, {_int_sql('t')} AS team_id, tm.name AS team_name
       FROM r LEFT JOIN team tm ON tm.team_id = {_int_sql('t')})
 SELECT request_id, player_id, team_id, team_name, amount, estimated_bid,
        COALESCE(amount < estimated_bid, FALSE) AS below_estimate,

@@ -333,8 +333,8 @@ def remove_players(lg: League, forms: DataFrame, folder: str) -> WorkflowResult:
     removed = resolved.where(F.col(REASON).isNull()).select(F.col("target_id").alias("player_id"), "request_id")
     tables, counts = _cascade(lg, removed)
     resolved = resolved.join(counts, "request_id", "left").withColumn(
-        "removed_rows", F.when(F.col(REASON).isNull(), F.coalesce("removed_rows", F.lit(0).cast(LONG)))
-    )
+        "removed_rows", F.when(F.col(REASON).isNull(), F.col("removed_rows")).otherwise(F.lit(0)).cast(LONG)
+    ).fillna(0, ["removed_rows"])
     outcome = ["request_id", REASON, F.col("target_id").alias("player_id"), "removed_rows"]
     return _finish(spark, folder, lg, resolved, outcome, tables)
 
@@ -360,8 +360,8 @@ def remove_teams(lg: League, forms: DataFrame, folder: str) -> WorkflowResult:
     tables["team_login"] = lg.team_login.join(gone, "team_id", "left_anti").select(*schemas.TEAM_LOGIN.fieldNames())
     per_request = removed.groupBy("request_id").agg(F.count("*").alias("removed_players"))
     resolved = resolved.join(per_request, "request_id", "left").withColumn(
-        "removed_players", F.when(F.col(REASON).isNull(), F.coalesce("removed_players", F.lit(0).cast(LONG)))
-    )
+        "removed_players", F.when(F.col(REASON).isNull(), F.col("removed_players")).otherwise(F.lit(0)).cast(LONG)
+    ).fillna(0, ["removed_players"])
     outcome = ["request_id", REASON, F.col("target_id").alias("team_id"), "removed_players"]
     return _finish(spark, folder, lg, resolved, outcome, tables)
 
