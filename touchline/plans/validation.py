@@ -242,20 +242,29 @@ FROM p
 """
 
 
-def check_request_ids(lg: League, forms: DataFrame) -> DataFrame:
-    """Acceptance and removal forms naming an offer, player or club that does not exist."""
+def known_ids(lg: League) -> DataFrame:
+    """(form, target_id) pairs that acceptance and removal forms may name."""
+    return (
+        lg.offer.select(F.lit("acceptance").alias("form"), F.col("offer_id").alias("target_id"))
+        .unionByName(lg.player.select(F.lit("player_removal").alias("form"), F.col("player_id").alias("target_id")))
+        .unionByName(lg.clubs_side(lg.team.select(F.lit("team_removal").alias("form"), F.col("team_id").alias("target_id"))))
+        .withColumn("known", F.lit(True))
+    )
+
+
+def check_request_ids(lg: League, forms: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """Acceptance and removal forms naming an offer, player or club that does not exist.
+
+    ``known`` (from ``known_ids``) may be passed in when it is reused across many batches.
+    """
     kinds = ("acceptance", "player_removal", "team_removal")
     req = forms.where(F.col("form").isin(*kinds)).select(
         "request_id", "form",
         parse_int(strip_ws(F.when(F.col("form") == "acceptance", F.col("acceptance.offer_id")).otherwise(F.col("removal.target_id"))), LONG)
         .alias("target_id"),
     )
-    known = (
-        lg.offer.select(F.lit("acceptance").alias("form"), F.col("offer_id").alias("target_id"))
-        .unionByName(lg.player.select(F.lit("player_removal").alias("form"), F.col("player_id").alias("target_id")))
-        .unionByName(lg.clubs_side(lg.team.select(F.lit("team_removal").alias("form"), F.col("team_id").alias("target_id"))))
-        .withColumn("known", F.lit(True))
-    )
+    if known is None:
+        known = known_ids(lg)
     return req.join(known, ["form", "target_id"], "left").select(
         "request_id", "form", "target_id",
         first_failure((F.col("target_id").isNull(), "bad_id"), (F.col("known").isNull(), "unknown_id")).alias("reject_reason"),

@@ -366,14 +366,22 @@ def remove_teams(lg: League, forms: DataFrame, folder: str) -> WorkflowResult:
     return _finish(spark, folder, lg, resolved, outcome, tables)
 
 
-def stat_line_deltas(lines: DataFrame, performance: DataFrame) -> tuple[DataFrame, DataFrame]:
+def players_with_stats(performance: DataFrame) -> DataFrame:
+    """Distinct player ids that have at least one performance row, flagged ``has_stats``."""
+    return performance.select("player_id").distinct().withColumn("has_stats", F.lit(True))
+
+
+def stat_line_deltas(lines: DataFrame, performance: DataFrame, has_stats: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Valid lines summed per player, and the rejected lines with their reason.
 
     The per-player sum is a keyed aggregate that combines map-side, so a
     star player with a large share of all lines is summed in parallel.
+    ``has_stats`` (from ``players_with_stats``) may be passed in when it is
+    reused across many batches.
     """
     checked = validation.validate_stat_lines(lines)
-    has_stats = performance.select("player_id").distinct().withColumn("has_stats", F.lit(True))
+    if has_stats is None:
+        has_stats = players_with_stats(performance)
     checked = checked.join(has_stats, "player_id", "left").withColumn(
         REASON, F.coalesce(F.col(REASON), F.when(F.col("has_stats").isNull(), F.lit("no_performance")))
     ).drop("has_stats")
