@@ -180,7 +180,8 @@ def _ratings_sql(record_sql: str, pairs: str) -> str:
     return f"""
 WITH rec AS ({record_sql}),
 att AS (SELECT t.team_id,
-               2.0 * COALESCE(SUM(CASE WHEN m.home_team_id = t.team_id THEN m.home_score ELSE m.away_score END), 0) AS attack
+               CAST(2 * COALESCE(SUM(CASE WHEN m.home_team_id = t.team_id THEN m.home_score ELSE m.away_score END), 0) AS DOUBLE)
+                 AS attack
         FROM team t LEFT JOIN match_team m ON m.home_team_id = t.team_id OR m.away_team_id = t.team_id
         GROUP BY t.team_id),
 pairs AS ({pairs}),
