@@ -69,8 +69,8 @@ def test_accept_offers(spark, sample, forms_rows):
     for r in forms_rows:
         if r["form"] != "acceptance":
             continue
-        a = r["acceptance"]
-        oid, acting = as_int(strip(a["offer_id"])), strip(a["acting_player_id"])
+        a = r["acceptance"] or {}
+        oid, acting = as_int(strip(a.get("offer_id"))), strip(a.get("acting_player_id"))
         if oid is None:
             want[r["request_id"]] = ("bad_offer",)
             continue
@@ -141,7 +141,7 @@ def test_remove_players(spark, sample, forms_rows):
     for r in forms_rows:
         if r["form"] != "player_removal":
             continue
-        pid = as_int(strip(r["removal"]["target_id"]))
+        pid = as_int(strip((r["removal"] or {}).get("target_id")))
         if pid is None:
             want[r["request_id"]] = ("bad_id", 0)
         elif pid not in state["player"]:
@@ -161,7 +161,7 @@ def test_remove_teams(spark, sample, forms_rows):
     for r in forms_rows:
         if r["form"] != "team_removal":
             continue
-        tid = as_int(strip(r["removal"]["target_id"]))
+        tid = as_int(strip((r["removal"] or {}).get("target_id")))
         if tid is None:
             want[r["request_id"]] = ("bad_id", 0)
         elif tid not in clubs:
@@ -185,7 +185,7 @@ def test_register_teams(spark, sample, forms_rows):
     for r in forms_rows:
         if r["form"] != "team":
             continue
-        f = {k: strip(v) for k, v in r["team"].items()}
+        f = {k: strip((r["team"] or {}).get(k)) for k in ("name", "founding_year", "stadium")}
         year = as_int(f["founding_year"], 2**31)
         if blank(f["name"]) or blank(f["founding_year"]) or blank(f["stadium"]):
             want[r["request_id"]] = ("missing_field", None)
