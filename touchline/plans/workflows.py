@@ -485,3 +485,53 @@ def apply_form_log(lg: League, forms: DataFrame, lines: DataFrame, folder: str,
     for o in outcomes[1:]:
         outcome = outcome.unionByName(o)
     return WorkflowResult(outcome, lg, folder)
+
+
+def _numbered_sql(decided: str, id_columns: dict[str, str]) -> str:
+    """Outcome SQL: ``decided`` yields request_id and reject_reason; accepted k-th request gets base + k."""
+    ids = ", ".join(f"COALESCE(({base}), 0) + k.k AS {name}" for name, base in id_columns.items())
+    return f"""
+WITH d AS ({decided}),
+k AS (SELECT request_id, ROW_NUMBER() OVER (ORDER BY request_id) AS k FROM d WHERE reject_reason IS NULL)
+SELECT d.*, {ids} FROM d LEFT JOIN k ON k.request_id = d.request_id
+"""
+
+
+REGISTER_PLAYERS_SQL = f"""
+SELECT request_id, reject_reason, player_id, contract_id FROM ({_numbered_sql(
+    f'''SELECT v.request_id, COALESCE(v.reject_reason, CASE WHEN t.team_id IS NULL THEN 'unknown_team' END) AS reject_reason
+        FROM ({validation.VALIDATE_PLAYERS_SQL}) v LEFT JOIN team t ON t.team_id = {validation._int_sql('v.team_id')}''',
+    {"player_id": "SELECT MAX(player_id) FROM player", "contract_id": "SELECT MAX(contract_id) FROM contract"})})
+"""
+
+REGISTER_TEAMS_SQL = f"""
+SELECT request_id, reject_reason, team_id FROM ({_numbered_sql(
+    f"SELECT request_id, reject_reason FROM ({validation.VALIDATE_TEAMS_SQL})",
+    {"team_id": "SELECT MAX(team_id) FROM team"})})
+"""
+
+RECORD_MATCHES_SQL = f"""
+SELECT request_id, reject_reason, match_id,
+       CASE WHEN reject_reason IS NULL THEN
+            CASE WHEN home_score > away_score THEN home_team_id WHEN away_score > home_score THEN away_team_id ELSE 0 END
+       END AS result
+FROM ({_numbered_sql(
+    f'''SELECT v.request_id, v.home_team_id, v.away_team_id, v.home_score, v.away_score,
+               COALESCE(v.reject_reason, CASE WHEN h.team_id IS NULL OR a.team_id IS NULL THEN 'unknown_team' END) AS reject_reason
+        FROM ({validation.VALIDATE_MATCHES_SQL}) v LEFT JOIN team h ON h.team_id = v.home_team_id
+        LEFT JOIN team a ON a.team_id = v.away_team_id''',
+    {"match_id": "SELECT GREATEST((SELECT MAX(match_id) FROM match_header), (SELECT MAX(match_id) FROM match_team))"})})
+"""
+
+PLACE_OFFERS_SQL = f"""
+SELECT request_id, reject_reason, offer_id, player_key AS player_id,
+       CASE WHEN reject_reason IS NULL THEN team_name END AS team_name,
+       CASE WHEN reject_reason IS NULL THEN amount END AS amount, below_estimate
+FROM ({_numbered_sql(
+    f'''SELECT v.request_id, v.team_name, v.amount, v.below_estimate, {validation._int_sql('v.player_id')} AS player_key,
+               CASE WHEN v.reject_reason IN ('missing_amount', 'bad_amount', 'bad_estimate', 'missing_player') THEN v.reject_reason
+                    WHEN p.player_id IS NULL THEN 'unknown_player'
+                    ELSE v.reject_reason END AS reject_reason
+        FROM ({validation.VALIDATE_OFFERS_SQL}) v LEFT JOIN player p ON p.player_id = {validation._int_sql('v.player_id')}''',
+    {"offer_id": "SELECT MAX(offer_id) FROM offer"})})
+"""
