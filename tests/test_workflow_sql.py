@@ -1,4 +1,4 @@
-"""Append-only workflows: per-request outcomes against reference SQL run by DuckDB."""
+"""Workflows: per-request outcomes against reference SQL run by DuckDB."""
 
 import pytest
 
@@ -11,6 +11,9 @@ CASES = [
     ("register_teams", workflows.REGISTER_TEAMS_SQL),
     ("record_matches", workflows.RECORD_MATCHES_SQL),
     ("place_offers", workflows.PLACE_OFFERS_SQL),
+    ("accept_offers", workflows.ACCEPT_OFFERS_SQL),
+    ("remove_players", workflows.REMOVE_PLAYERS_SQL),
+    ("remove_teams", workflows.REMOVE_TEAMS_SQL),
 ]
 
 

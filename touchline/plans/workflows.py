@@ -535,3 +535,80 @@ FROM ({_numbered_sql(
         FROM ({validation.VALIDATE_OFFERS_SQL}) v LEFT JOIN player p ON p.player_id = {validation._int_sql('v.player_id')}''',
     {"offer_id": "SELECT MAX(offer_id) FROM offer"})})
 """
+
+
+def _s(col: str) -> str:
+    return validation._strip_sql(col)
+
+
+def _i(col: str) -> str:
+    return validation._int_sql(col)
+
+
+ACCEPT_OFFERS_SQL = f"""
+WITH r AS (SELECT request_id, {_i(_s('acceptance.offer_id'))} AS offer_id, {_s('acceptance.acting_player_id')} AS acting
+           FROM form_request WHERE form = 'acceptance'),
+j AS (SELECT r.*, o.player_id, o.amount_offered, o.offer_id IS NOT NULL AS found, t.team_id,
+             (SELECT MAX(end_date) FROM contract c WHERE c.player_id = o.player_id) AS last_end,
+             (SELECT c.contract_id FROM contract c WHERE c.player_id = o.player_id
+              ORDER BY c.end_date DESC NULLS LAST, c.contract_id DESC LIMIT 1) AS old_contract_id
+      FROM r LEFT JOIN offer o ON o.offer_id = r.offer_id LEFT JOIN team t ON t.name = o.team_name),
+s AS (SELECT *, CASE WHEN offer_id IS NULL THEN 'bad_offer' WHEN NOT found THEN 'unknown_offer'
+                     WHEN COALESCE(acting, '') <> '' AND {_i('acting')} IS DISTINCT FROM player_id THEN 'wrong_player'
+                     WHEN team_id IS NULL THEN 'unknown_team' WHEN last_end IS NULL THEN 'no_contract' END AS static
+      FROM j),
+w AS (SELECT player_id, MIN(request_id) AS winner FROM s WHERE static IS NULL GROUP BY player_id),
+d AS (SELECT s.*, CASE WHEN s.offer_id IS NULL THEN 'bad_offer'
+                       WHEN NOT s.found OR w.winner < s.request_id THEN 'unknown_offer' ELSE s.static END AS reject_reason
+      FROM s LEFT JOIN w ON w.player_id = s.player_id),
+k AS (SELECT request_id, ROW_NUMBER() OVER (ORDER BY request_id) AS k FROM d WHERE reject_reason IS NULL)
+SELECT d.request_id, d.reject_reason,
+       CASE WHEN d.reject_reason IS NULL THEN d.player_id END AS player_id,
+       CASE WHEN d.reject_reason IS NULL THEN d.team_id END AS team_id,
+       (SELECT MAX(contract_id) FROM contract) + k.k AS contract_id,
+       (SELECT MAX(transfer_id) FROM transfer) + k.k AS transfer_id,
+       CASE WHEN d.reject_reason IS NULL THEN d.old_contract_id END AS old_contract_id,
+       CASE WHEN d.reject_reason IS NULL THEN d.last_end + 1 END AS start_date,
+       CASE WHEN d.reject_reason IS NULL THEN CAST(d.last_end + 1 + INTERVAL 3 YEAR AS DATE) END AS end_date
+FROM d LEFT JOIN k ON k.request_id = d.request_id
+"""
+
+
+def _removal_sql(form: str, known: str, unknown: str) -> str:
+    return f"""
+r AS (SELECT request_id, {_i(_s('removal.target_id'))} AS target_id FROM form_request WHERE form = '{form}'),
+f AS (SELECT target_id, MIN(request_id) AS first FROM r WHERE target_id IN ({known}) GROUP BY target_id),
+d AS (SELECT r.request_id, r.target_id,
+             CASE WHEN r.target_id IS NULL THEN 'bad_id' WHEN f.first IS NULL OR f.first <> r.request_id THEN '{unknown}' END
+               AS reject_reason
+      FROM r LEFT JOIN f ON f.target_id = r.target_id)"""
+
+
+_CASCADE_COUNTS_SQL = """
+owned AS (SELECT c.contract_id, g.request_id FROM contract c JOIN gone g ON g.player_id = c.player_id),
+tr AS (SELECT LEAST(o.request_id, n.request_id) AS request_id FROM transfer t
+       LEFT JOIN owned o ON o.contract_id = t.old_contract_id LEFT JOIN owned n ON n.contract_id = t.new_contract_id),
+hits AS (SELECT request_id FROM tr WHERE request_id IS NOT NULL
+         UNION ALL SELECT g.request_id FROM offer x JOIN gone g ON g.player_id = x.player_id
+         UNION ALL SELECT g.request_id FROM performance x JOIN gone g ON g.player_id = x.player_id
+         UNION ALL SELECT g.request_id FROM player_login x JOIN gone g ON g.player_id = x.player_id
+         UNION ALL SELECT g.request_id FROM contract x JOIN gone g ON g.player_id = x.player_id
+         UNION ALL SELECT g.request_id FROM player x JOIN gone g ON g.player_id = x.player_id),
+counts AS (SELECT request_id, COUNT(*) AS n FROM hits GROUP BY request_id)"""
+
+REMOVE_PLAYERS_SQL = f"""
+WITH {_removal_sql('player_removal', 'SELECT player_id FROM player', 'unknown_player')},
+gone AS (SELECT target_id AS player_id, request_id FROM d WHERE reject_reason IS NULL),
+{_CASCADE_COUNTS_SQL}
+SELECT d.request_id, d.reject_reason, d.target_id AS player_id, COALESCE(counts.n, 0) AS removed_rows
+FROM d LEFT JOIN counts ON counts.request_id = d.request_id
+"""
+
+REMOVE_TEAMS_SQL = f"""
+WITH {_removal_sql('team_removal', 'SELECT team_id FROM team', 'unknown_team')},
+gone AS (SELECT c.player_id, MIN(d.request_id) AS request_id FROM contract c JOIN d ON d.target_id = c.team_id
+         WHERE d.reject_reason IS NULL AND c.player_id IN (SELECT player_id FROM player) GROUP BY c.player_id),
+per AS (SELECT request_id, COUNT(*) AS n FROM gone GROUP BY request_id)
+SELECT d.request_id, d.reject_reason, d.target_id AS team_id, COALESCE(per.n, 0) AS removed_players
+FROM d LEFT JOIN per ON per.request_id = d.request_id
+"""
