@@ -80,6 +80,10 @@ def test_career_chains_match_union_find(lg):
     assert got == want
 
 
+def test_career_chains_match_reference_sql(lg, duck):
+    assert_same_rows(chains.career_chains(lg), duck, chains.CAREER_CHAINS_SQL)
+
+
 def test_connected_labels_long_path(spark):
     # A single path 1-2-...-40 plus a separate pair and a self loop.
     edges = [(i, i + 1) for i in range(1, 40)] + [(100, 101), (7, 7), (500, 500)]

@@ -57,3 +57,22 @@ def career_chains(lg: League) -> DataFrame:
         F.col("label").alias("chain_id"), "contracts", "transfers", "players",
         F.coalesce("total_fee", F.lit(0).cast(money)).alias("total_fee"),
     )
+
+
+CAREER_CHAINS_SQL = """
+WITH RECURSIVE links AS (
+  SELECT old_contract_id AS a, new_contract_id AS b, fee FROM transfer
+  WHERE old_contract_id IS NOT NULL AND new_contract_id IS NOT NULL),
+edges AS (SELECT a AS src, b AS dst FROM links UNION SELECT b, a FROM links),
+nodes AS (SELECT a AS node FROM links UNION SELECT b FROM links),
+reach(node, origin) AS (
+  SELECT node, node FROM nodes
+  UNION
+  SELECT e.dst, r.origin FROM reach r JOIN edges e ON e.src = r.node),
+label AS (SELECT node, MIN(origin) AS chain_id FROM reach GROUP BY node),
+facts AS (SELECT l.chain_id, COUNT(DISTINCT l.node) AS contracts, COUNT(DISTINCT c.player_id) AS players
+          FROM label l LEFT JOIN contract c ON c.contract_id = l.node GROUP BY l.chain_id),
+fees AS (SELECT l.chain_id, COUNT(*) AS transfers, CAST(COALESCE(SUM(k.fee), 0) AS DECIMAL(28, 2)) AS total_fee
+         FROM links k JOIN label l ON l.node = k.a GROUP BY l.chain_id)
+SELECT f.chain_id, f.contracts, x.transfers, f.players, x.total_fee FROM facts f JOIN fees x ON x.chain_id = f.chain_id
+"""
