@@ -90,3 +90,21 @@ def test_career_latest_and_current_team(lg):
 def test_team_roster_order_and_repeats(lg):
     rows = players.team_roster(lg).where("team_id = 1").collect()
     assert sorted(r.player_id for r in rows) == [1, 2, 2, 6]
+
+
+def test_lenient_name_collation(spark, data_root):
+    import os
+
+    from touchline.plans import market
+    from touchline.sources.league import read_league
+
+    folder = os.path.join(data_root, "sf0.01")
+    exact = read_league(spark, folder)
+    lenient = read_league(spark, folder, name_collation="UTF8_LCASE_RTRIM")
+    exact_hits = market.player_offers(exact).where("team_id IS NOT NULL").count()
+    lenient_hits = market.player_offers(lenient).where("team_id IS NOT NULL").count()
+    # Offers naming a club in another case or with trailing spaces now find it.
+    assert lenient_hits > exact_hits
+    loose = market.unmatched_offers(exact).where("candidates >= 1").count()
+    assert lenient_hits >= exact_hits + loose
+    assert teams.team_ratings(lenient).count() == exact.team.count()

@@ -96,9 +96,28 @@ class League:
         return F.broadcast(df) if self._clubs_small else df
 
 
-def read_league(spark: SparkSession, root: str) -> League:
-    """Read the stored league tables under ``root``, each on first use."""
-    return League(**{name: (lambda name=name: table_scan(spark, root, name)) for name in schemas.LEAGUE_TABLES})
+# Text columns that name a club or a position and are compared across tables.
+NAME_COLUMNS = {"team": ("name",), "offer": ("team_name",), "player": ("position",)}
+
+
+def read_league(spark: SparkSession, root: str, name_collation: str | None = None) -> League:
+    """Read the stored league tables under ``root``, each on first use.
+
+    Club names and positions compare exactly by default.  ``name_collation``
+    (for example ``"UTF8_LCASE_RTRIM"``, ignoring case and trailing spaces as
+    a lenient database collation would) is applied to those columns, and every
+    join and filter on them follows it.  Club names that differ only in case
+    then match more than one club.
+    """
+
+    def scan(name: str) -> DataFrame:
+        df = table_scan(spark, root, name)
+        if name_collation:
+            for col in NAME_COLUMNS.get(name, ()):
+                df = df.withColumn(col, F.collate(F.col(col), name_collation))
+        return df
+
+    return League(**{name: (lambda name=name: scan(name)) for name in schemas.LEAGUE_TABLES})
 
 
 def read_forms(spark: SparkSession, root: str) -> DataFrame:
