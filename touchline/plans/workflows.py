@@ -46,14 +46,13 @@ class WorkflowResult:
     folder: str
 
 
-def greatest_id(*columns: tuple[DataFrame, str]) -> int:
-    """Greatest value over the given (table, id column) pairs, 0 when all are empty."""
-    best = 0
-    for df, col in columns:
-        value = df.agg(F.max(col)).first()[0]
-        if value is not None:
-            best = max(best, int(value))
-    return best
+def greatest_id(*columns: tuple[DataFrame, str]) -> Column:
+    """Greatest value over the given (table, id column) pairs, 0 when all are empty.
+
+    A scalar subquery: it is evaluated once, inside the plan that uses it.
+    """
+    maxima = [F.coalesce(df.agg(F.max(col)).scalar(), F.lit(0).cast(LONG)) for df, col in columns]
+    return maxima[0] if len(maxima) == 1 else F.greatest(*maxima)
 
 
 def _resolve(spark: SparkSession, folder: str, resolved: DataFrame) -> DataFrame:
@@ -95,8 +94,8 @@ def register_players(lg: League, forms: DataFrame, folder: str, as_of=None) -> W
     max_contract = greatest_id((lg.contract, "contract_id"))
     resolved = _with_numbers(checked, reason).select(
         "request_id", REASON, "name", "dob", "nationality", "position", "team_key",
-        (F.lit(max_player) + F.col("k")).alias("player_id"),
-        (F.lit(max_contract) + F.col("k")).alias("contract_id"),
+        (max_player + F.col("k")).alias("player_id"),
+        (max_contract + F.col("k")).alias("contract_id"),
     )
     resolved = _resolve(spark, folder, resolved)
     new = resolved.where(F.col(REASON).isNull())
@@ -129,7 +128,7 @@ def register_teams(lg: League, forms: DataFrame, folder: str, max_year: int = 20
     checked = validation.validate_teams(lg, forms, max_year)
     max_team = greatest_id((lg.team, "team_id"))
     resolved = _with_numbers(checked, F.col(REASON)).select(
-        "request_id", REASON, "name", "founding_year", "stadium", (F.lit(max_team) + F.col("k")).alias("team_id")
+        "request_id", REASON, "name", "founding_year", "stadium", (max_team + F.col("k")).alias("team_id")
     )
     resolved = _resolve(spark, folder, resolved)
     new = resolved.where(F.col(REASON).isNull())
@@ -158,7 +157,7 @@ def record_matches(lg: League, forms: DataFrame, folder: str, as_of=None) -> Wor
     max_match = greatest_id((lg.match_header, "match_id"), (lg.match_team, "match_id"))
     resolved = _with_numbers(checked, reason).select(
         "request_id", REASON, "home_team_id", "away_team_id", "home_score", "away_score",
-        (F.lit(max_match) + F.col("k")).alias("match_id"),
+        (max_match + F.col("k")).alias("match_id"),
     ).withColumn(
         "result",
         F.when(F.col(REASON).isNull(),
@@ -191,7 +190,7 @@ def place_offers(lg: League, forms: DataFrame, folder: str) -> WorkflowResult:
     ok = F.col(REASON).isNull()
     resolved = _with_numbers(o, reason).select(
         "request_id", REASON,
-        (F.lit(max_offer) + F.col("k")).alias("offer_id"),
+        (max_offer + F.col("k")).alias("offer_id"),
         F.col("player_key").alias("player_id"),
         F.when(ok, F.col("team_name")).alias("team_name"),
         F.when(ok, F.col("amount")).alias("amount"),
@@ -254,8 +253,8 @@ def accept_offers(lg: League, forms: DataFrame, folder: str, as_of=None) -> Work
         "request_id", REASON,
         F.when(ok, F.col("player_id")).alias("player_id"),
         F.when(ok, F.col("team_id")).alias("team_id"),
-        (F.lit(max_contract) + F.col("k")).alias("contract_id"),
-        (F.lit(max_transfer) + F.col("k")).alias("transfer_id"),
+        (max_contract + F.col("k")).alias("contract_id"),
+        (max_transfer + F.col("k")).alias("transfer_id"),
         F.when(ok, F.col("old_contract_id")).alias("old_contract_id"),
         F.when(ok, start).alias("start_date"),
         F.when(ok, add_years_clamped(start, 3)).alias("end_date"),
