@@ -17,7 +17,7 @@ REPORTS = [
     "player_market_profile", "resolve_accounts", "integrity_report", "result_mismatches", "overlapping_contracts",
     "validate_players", "validate_teams", "validate_matches", "validate_stat_lines", "validate_offers",
     "check_request_ids", "salary_quantiles", "distinct_players_approx", "parameterized_query", "contract_renewals",
-    "season_on_season", "squad_market_value",
+    "season_on_season", "squad_market_value", "transfer_market_by_season", "fixture_rest_days",
 ]
 
 

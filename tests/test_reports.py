@@ -7,6 +7,8 @@ from touchline.plans import market, quality, teams
 from tests.compare import assert_same_rows
 
 CASES = [
+    ("transfer_market_by_season", teams.TRANSFER_MARKET_BY_SEASON_SQL),
+    ("fixture_rest_days", teams.FIXTURE_REST_DAYS_SQL),
     ("squad_market_value", market.SQUAD_MARKET_VALUE_SQL),
     ("team_record", teams.TEAM_RECORD_SQL),
     ("team_record_corrected", teams.TEAM_RECORD_CORRECTED_SQL),

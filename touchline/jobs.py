@@ -345,3 +345,11 @@ def season_on_season(spark: SparkSession, root: str) -> DataFrame:
 
 def squad_market_value(spark: SparkSession, root: str) -> DataFrame:
     return market.squad_market_value(read_league(spark, root))
+
+
+def transfer_market_by_season(spark: SparkSession, root: str) -> DataFrame:
+    return teams.transfer_market_by_season(read_league(spark, root))
+
+
+def fixture_rest_days(spark: SparkSession, root: str) -> DataFrame:
+    return teams.fixture_rest_days(read_league(spark, root))

@@ -536,3 +536,73 @@ SELECT s.match_id, s.side, c.contract_id, c.player_id, p.name, p.nationality, p.
        CAST(floor(datediff('day', p.dob, DATE '2024-12-01') / 365.25) AS INT) AS age
 FROM s JOIN contract c ON c.team_id = s.team_id JOIN player p ON p.player_id = c.player_id
 """
+
+
+def transfer_market_by_season(lg: League) -> DataFrame:
+    """Per (year, club): transfers in and out and fees paid and received, for years the club moved anyone."""
+    c = lg.contract.select("contract_id", "team_id")
+    moves = (
+        lg.transfer.select("old_contract_id", "new_contract_id", "fee", F.year("transfer_date").alias("season"))
+        .join(c.select(F.col("contract_id").alias("old_contract_id"), F.col("team_id").alias("out_team")), "old_contract_id", "left")
+        .join(c.select(F.col("contract_id").alias("new_contract_id"), F.col("team_id").alias("in_team")), "new_contract_id", "left")
+    )
+    legs = moves.select("season", "fee", F.inline(F.array(
+        F.struct(F.col("out_team").alias("team_id"), F.lit(False).alias("incoming")),
+        F.struct(F.col("in_team").alias("team_id"), F.lit(True).alias("incoming")),
+    ))).join(lg.clubs_side(lg.team.select("team_id")), "team_id")
+    money = T.DecimalType(28, 2)
+    zero = F.lit(0).cast(money)
+    inc = F.col("incoming")
+    return legs.groupBy("season", "team_id").agg(
+        F.count_if(inc).alias("transfers_in"), F.count_if(~inc).alias("transfers_out"),
+        F.coalesce(F.sum(F.when(inc, F.col("fee"))).cast(money), zero).alias("fees_paid"),
+        F.coalesce(F.sum(F.when(~inc, F.col("fee"))).cast(money), zero).alias("fees_received"),
+    ).withColumn("net", (F.col("fees_received") - F.col("fees_paid")).cast(money))
+
+
+TRANSFER_MARKET_BY_SEASON_SQL = """
+WITH m AS (SELECT year(t.transfer_date) AS season, t.fee, o.team_id AS out_team, n.team_id AS in_team FROM transfer t
+           LEFT JOIN contract o ON o.contract_id = t.old_contract_id LEFT JOIN contract n ON n.contract_id = t.new_contract_id),
+legs AS (SELECT season, fee, out_team AS team_id, FALSE AS incoming FROM m UNION ALL SELECT season, fee, in_team, TRUE FROM m)
+SELECT CAST(l.season AS INT) AS season, l.team_id, COUNT(*) FILTER (WHERE incoming) AS transfers_in,
+       COUNT(*) FILTER (WHERE NOT incoming) AS transfers_out,
+       CAST(COALESCE(SUM(fee) FILTER (WHERE incoming), 0) AS DECIMAL(28, 2)) AS fees_paid,
+       CAST(COALESCE(SUM(fee) FILTER (WHERE NOT incoming), 0) AS DECIMAL(28, 2)) AS fees_received,
+       CAST(COALESCE(SUM(fee) FILTER (WHERE NOT incoming), 0) - COALESCE(SUM(fee) FILTER (WHERE incoming), 0) AS DECIMAL(28, 2)) AS net
+FROM legs l JOIN team t ON t.team_id = l.team_id GROUP BY l.season, l.team_id
+"""
+
+
+def fixture_rest_days(lg: League) -> DataFrame:
+    """Per club: played matches and the mean and shortest rest in days between consecutive ones.
+
+    Consecutive matches on one day rest 0 days.  The gaps come from the
+    club's distinct match days, so the per-club window is bounded by the
+    calendar rather than by the number of matches.
+    """
+    played = lg.match_team.where(F.col("result").isNotNull()).join(lg.match_header, "match_id")
+    days = team_sides(played).groupBy("team_id", "match_date").agg(F.count("*").alias("n"))
+    order = Window.partitionBy("team_id").orderBy("match_date")
+    gaps = days.withColumn("gap", F.datediff("match_date", F.lag("match_date").over(order)))
+    per_team = gaps.groupBy("team_id").agg(
+        F.sum("n").alias("matches"), F.sum("gap").alias("gap_days"), F.max("n").alias("most_in_a_day"), F.min("gap").alias("min_gap"),
+    )
+    rests = F.col("matches") - F.lit(1)
+    return lg.clubs_side(lg.team.select("team_id")).join(per_team, "team_id", "left").select(
+        "team_id",
+        F.coalesce("matches", F.lit(0).cast(LONG)).alias("matches"),
+        F.when(rests > 0, F.coalesce(F.col("gap_days"), F.lit(0)) / rests).alias("mean_rest_days"),
+        F.when(rests > 0, F.when(F.col("most_in_a_day") > 1, F.lit(0)).otherwise(F.col("min_gap"))).cast(T.IntegerType()).alias("min_rest_days"),
+    )
+
+
+FIXTURE_REST_DAYS_SQL = """
+WITH s AS (SELECT m.home_team_id AS team_id, h.match_date, m.match_id FROM match_team m JOIN match_header h USING (match_id)
+           WHERE m.result IS NOT NULL
+           UNION ALL
+           SELECT m.away_team_id, h.match_date, m.match_id FROM match_team m JOIN match_header h USING (match_id)
+           WHERE m.result IS NOT NULL AND m.away_team_id <> m.home_team_id),
+g AS (SELECT team_id, datediff('day', LAG(match_date) OVER (PARTITION BY team_id ORDER BY match_date, match_id), match_date) AS gap FROM s)
+SELECT t.team_id, COUNT(g.team_id) AS matches, AVG(g.gap) AS mean_rest_days, CAST(MIN(g.gap) AS INT) AS min_rest_days
+FROM team t LEFT JOIN g ON g.team_id = t.team_id GROUP BY t.team_id
+"""
