@@ -47,3 +47,18 @@ def test_offers_are_not_shuffled_for_club_lookups(spark, sf001):
     tree = plan.split("\n\n")[0]
     assert tree.count("+- Exchange") + tree.count("+- BroadcastExchange") == 3
     assert tree.count("+- Exchange (") == 1 and "BroadcastHashJoin" in tree
+
+
+@pytest.mark.parametrize("name", ["squad_overview", "player_current_team", "bid_inputs", "transfer_history"])
+def test_latest_per_key_combines_before_the_shuffle(spark, sf001, name):
+    plan = _plan(getattr(jobs, name)(spark, sf001))
+    assert "partial_max_by" in plan
+
+
+def test_stat_line_sums_combine_before_the_shuffle(spark, sf001):
+    from touchline.plans import workflows
+    from touchline.sources.league import read_league, read_stat_lines
+
+    deltas, _ = workflows.stat_line_deltas(read_stat_lines(spark, sf001), read_league(spark, sf001).performance)
+    plan = _plan(deltas)
+    assert "partial_count" in plan and "partial_sum" in plan
