@@ -4,7 +4,6 @@ import math
 import os
 import tempfile
 
-import duckdb
 import pandas as pd
 import pytest
 
