@@ -83,8 +83,10 @@ def win_probability_model(lg: League, train_end: dt.date = MATCH_TRAIN_END, hold
     Only results dated before ``train_end`` feed any feature, so no held-out
     result leaks into a prediction.
     """
-    matches = lg.match_team.join(lg.match_header, "match_id").where(F.col("home_team_id") != F.col("away_team_id"))
-    labelled = matches.where(F.col("result").isin(F.lit(0), F.col("home_team_id"), F.col("away_team_id"))).withColumn(
+    matches = lg.match_team.join(lg.match_header, "match_id")
+    labelled = matches.where(
+        (F.col("home_team_id") != F.col("away_team_id")) & F.col("result").isin(F.lit(0), F.col("home_team_id"), F.col("away_team_id"))
+    ).withColumn(
         "label", F.when(F.col("result") == F.col("home_team_id"), 0.0).when(F.col("result") == 0, 1.0).otherwise(2.0)
     )
     history = labelled.where(F.col("match_date") < F.lit(train_end))
