@@ -61,14 +61,14 @@ def _form_features(prefix: str) -> list[Column]:
 
 
 def _played_sides(played_matches: DataFrame) -> DataFrame:
-    """Both sides of each decided match as (team_id, day, won, drawn, scored, conceded)."""
+    """Both sides of each decided match as (team_id, day, venue, won, drawn, scored, conceded)."""
     home = played_matches.select(
-        F.col("home_team_id").alias("team_id"), F.col("match_date").alias("day"),
+        F.col("home_team_id").alias("team_id"), F.col("match_date").alias("day"), F.lit("home").alias("venue"),
         (F.col("result") == F.col("home_team_id")).cast("int").alias("won"), (F.col("result") == 0).cast("int").alias("drawn"),
         F.col("home_score").alias("scored"), F.col("away_score").alias("conceded"),
     )
     away = played_matches.select(
-        F.col("away_team_id").alias("team_id"), F.col("match_date").alias("day"),
+        F.col("away_team_id").alias("team_id"), F.col("match_date").alias("day"), F.lit("away").alias("venue"),
         (F.col("result") == F.col("away_team_id")).cast("int").alias("won"), (F.col("result") == 0).cast("int").alias("drawn"),
         F.col("away_score").alias("scored"), F.col("home_score").alias("conceded"),
     )
@@ -79,7 +79,8 @@ def win_probability_model(lg: League, train_end: dt.date = MATCH_TRAIN_END, hold
                           first_scheduled: dt.date = dt.date(2024, 12, 2), reg: float = 0.5) -> DataFrame:
     """Home win, draw and away win probabilities for held-out and scheduled matches.
 
-    A multinomial logistic regression on both clubs' form before the match.
+    A multinomial logistic regression on both clubs' form before the match,
+    overall and at the venue (the home club at home, the away club away).
     Only results dated before ``train_end`` feed any feature, so no held-out
     result leaks into a prediction.
     """
@@ -99,12 +100,22 @@ def win_probability_model(lg: League, train_end: dt.date = MATCH_TRAIN_END, hold
     )
     queries = rows.select(F.col("home_team_id").alias("team_id"), "day").unionByName(
         rows.select(F.col("away_team_id").alias("team_id"), "day"))
-    form = club_form_before(_played_sides(history), queries)
-    home_form = form.select(F.col("team_id").alias("home_team_id"), "day", *[F.col(c).alias(f"h_{c}") for c in FORM_COLUMNS])
-    away_form = form.select(F.col("team_id").alias("away_team_id"), "day", *[F.col(c).alias(f"a_{c}") for c in FORM_COLUMNS])
+    sides = _played_sides(history)
+    form = club_form_before(sides, queries)
+    venue = club_form_before(sides.where(F.col("venue") == "home"), queries.select("team_id", "day")).select(
+        "team_id", "day", *[F.col(c).alias(f"v_{c}") for c in FORM_COLUMNS])
+    road = club_form_before(sides.where(F.col("venue") == "away"), queries.select("team_id", "day")).select(
+        "team_id", "day", *[F.col(c).alias(f"v_{c}") for c in FORM_COLUMNS])
+    home_form = form.join(venue, ["team_id", "day"]).select(
+        F.col("team_id").alias("home_team_id"), "day", *[F.col(c).alias(f"h_{c}") for c in FORM_COLUMNS],
+        *[F.col(f"v_{c}").alias(f"hv_{c}") for c in FORM_COLUMNS])
+    away_form = form.join(road, ["team_id", "day"]).select(
+        F.col("team_id").alias("away_team_id"), "day", *[F.col(c).alias(f"a_{c}") for c in FORM_COLUMNS],
+        *[F.col(f"v_{c}").alias(f"av_{c}") for c in FORM_COLUMNS])
     data = rows.join(home_form, ["home_team_id", "day"], "left").join(away_form, ["away_team_id", "day"], "left").na.fill(
-        0.0, [f"{p}{c}" for p in ("h_", "a_") for c in FORM_COLUMNS])
-    data = data.select("match_id", "split", "label", *_form_features("h_"), *_form_features("a_"))
+        0.0, [f"{p}{c}" for p in ("h_", "a_", "hv_", "av_") for c in FORM_COLUMNS])
+    data = data.select("match_id", "split", "label", *_form_features("h_"), *_form_features("a_"),
+                       *_form_features("hv_"), *_form_features("av_"))
     features = [c for c in data.columns if c not in ("match_id", "split", "label")]
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=features, outputCol="raw"),
