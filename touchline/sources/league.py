@@ -55,19 +55,27 @@ def check_schema(spark: SparkSession, root: str, table: str) -> None:
         raise SchemaMismatch(f"{table}: " + "; ".join(problems))
 
 
+# Club-table size checks by (application, folder).  League folders are
+# written once and never changed in place (workflows write new folders), so
+# a folder's answer holds for the rest of the application.
+_CLUB_SIZE_CHECKS: dict[tuple, bool] = {}
+
+
 class League:
     """The ten stored league tables, read lazily on first use.  Workflows return new bundles.
 
     ``clubs_side`` marks club-sized tables for broadcast once a bounded count
-    has shown the club table to be small; the check runs once per bundle.
+    has shown the club table to be small; the check runs once per bundle, or
+    once per folder for bundles read with ``read_league``.
     """
 
-    def __init__(self, **tables: "DataFrame | Callable[[], DataFrame]"):
+    def __init__(self, _size_key: tuple | None = None, **tables: "DataFrame | Callable[[], DataFrame]"):
         missing = set(schemas.LEAGUE_TABLES) - set(tables)
         if missing:
             raise ValueError(f"missing tables: {sorted(missing)}")
         self._tables = dict(tables)
-        self._clubs_small: bool | None = None
+        self._size_key = _size_key
+        self._clubs_small: bool | None = _CLUB_SIZE_CHECKS.get(_size_key) if _size_key else None
 
     def __getattr__(self, name: str) -> DataFrame:
         tables = self.__dict__.get("_tables", {})
@@ -79,8 +87,9 @@ class League:
         return value
 
     def replace(self, **tables: DataFrame) -> "League":
-        new = League(**{**self._tables, **tables})
-        if "team" not in tables:
+        keep = "team" not in tables
+        new = League(_size_key=self._size_key if keep else None, **{**self._tables, **tables})
+        if keep:
             new._clubs_small = self._clubs_small
         return new
 
@@ -93,6 +102,8 @@ class League:
             from touchline.operators.joins import BROADCAST_ROW_LIMIT
 
             self._clubs_small = self.team.limit(BROADCAST_ROW_LIMIT + 1).count() <= BROADCAST_ROW_LIMIT
+            if self._size_key:
+                _CLUB_SIZE_CHECKS[self._size_key] = self._clubs_small
         return F.broadcast(df) if self._clubs_small else df
 
 
@@ -117,7 +128,8 @@ def read_league(spark: SparkSession, root: str, name_collation: str | None = Non
                 df = df.withColumn(col, F.collate(F.col(col), name_collation))
         return df
 
-    return League(**{name: (lambda name=name: scan(name)) for name in schemas.LEAGUE_TABLES})
+    key = (spark.sparkContext.applicationId, root.rstrip("/"))
+    return League(_size_key=key, **{name: (lambda name=name: scan(name)) for name in schemas.LEAGUE_TABLES})
 
 
 def read_forms(spark: SparkSession, root: str) -> DataFrame:
