@@ -71,3 +71,19 @@ def test_number_rows_is_dense_and_ordered(spark, ids, parts):
     df = spark.createDataFrame([(i,) for i in ids], "request_id long")
     got = sorted((r.request_id, r.k) for r in number_rows(df, "request_id", partitions=parts).collect())
     assert got == [(rid, k) for k, rid in enumerate(sorted(ids), start=1)]
+
+
+def test_fan_out_buckets_follow_parallelism(spark):
+    from touchline.operators.joins import fan_out_buckets
+
+    slots = spark.sparkContext.defaultParallelism
+    assert fan_out_buckets(spark, None) == 1
+    assert fan_out_buckets(spark, 10 * slots) == 1
+    assert fan_out_buckets(spark, 1) == min(64, 2 * slots)
+
+
+def test_match_rosters_do_not_depend_on_buckets(spark, sf0001):
+    from touchline.plans import teams as team_plans
+
+    lg = read_league(spark, sf0001)
+    assert _rows(team_plans.match_rosters(lg, salt=1)) == _rows(team_plans.match_rosters(lg, salt=5))

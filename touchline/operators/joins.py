@@ -18,3 +18,16 @@ def small_side(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def fan_out_buckets(spark, keys: int | None, most: int = 64) -> int:
+    """Buckets to spread each key of a fan-out join over, so the join has about twice as many tasks as slots.
+
+    With ``keys`` distinct join keys (None when there are too many to count
+    cheaply) and the session's parallelism, one bucket suffices once keys
+    outnumber slots.
+    """
+    if not keys:
+        return 1
+    slots = spark.sparkContext.defaultParallelism
+    return max(1, min(most, -(-2 * slots // keys)))

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from touchline.functions.dates import AsOf, age_elapsed
 from touchline.functions.text import loose_name, strip_ws
+from touchline.operators.joins import fan_out_buckets
 from touchline.operators.ranking import best_per_key
 from touchline.plans import players as player_plans
 from touchline.plans import teams as team_plans
@@ -68,14 +69,17 @@ WHERE o.team_name IS NOT NULL AND NOT EXISTS (SELECT 1 FROM team t WHERE t.name
 """
 
 
-def offer_team_squad(lg: League, as_of=None, salt: int = 8) -> DataFrame:
+def offer_team_squad(lg: League, as_of=None, salt: int | None = None) -> DataFrame:
     """For every offer, the bidding club's contracts active now, with position and age.
 
     Offers crowd onto a few popular clubs, so the active roster of each club
     is split over ``salt`` buckets and each offer is copied to every bucket;
-    one club's share of the output is then built by ``salt`` tasks.
+    one club's share of the output is then built by ``salt`` tasks (by
+    default, enough for about twice as many tasks as the session has slots).
     """
     as_of = AsOf.of(as_of)
+    if salt is None:
+        salt = fan_out_buckets(lg.team.sparkSession, lg.club_count())
     teams = lg.clubs_side(lg.team.select("team_id", F.col("name").alias("team_name")))
     bids = lg.offer.select("offer_id", "team_name").join(teams, "team_name").withColumn(
         "bucket", F.explode(F.sequence(F.lit(0), F.lit(salt - 1)))

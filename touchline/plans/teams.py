@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from touchline.functions.dates import AsOf, age_elapsed
 from touchline.functions.numbers import percentage, ratio
 from touchline.functions.text import two_decimals
+from touchline.operators.joins import fan_out_buckets
 from touchline.operators.sides import team_sides
 from touchline.sources.league import League
 
@@ -508,15 +509,19 @@ WHERE h.match_date >= DATE '2024-12-02'
 """
 
 
-def match_rosters(lg: League, as_of=None, salt: int = 8) -> DataFrame:
+def match_rosters(lg: League, as_of=None, salt: int | None = None) -> DataFrame:
     """Both clubs' all-time rosters for every match: one row per (match, side, contract).
 
     The output is the sum of roster sizes over matches, and the join key
     (a club) has few distinct values, so each club's contracts are spread
     over ``salt`` buckets and each match side is copied to every bucket.
-    Every task then builds 1/``salt`` of a club's rows instead of all of them.
+    Every task then builds 1/``salt`` of a club's rows instead of all of
+    them.  By default the bucket count gives the join about twice as many
+    tasks as the session has slots.
     """
     as_of = AsOf.of(as_of)
+    if salt is None:
+        salt = fan_out_buckets(lg.team.sparkSession, lg.club_count())
     sides = team_sides(lg.match_team).select("match_id", "side", "team_id")
     sides = sides.withColumn("bucket", F.explode(F.sequence(F.lit(0), F.lit(salt - 1))))
     roster = lg.contract.select("contract_id", "player_id", "team_id").join(lg.player, "player_id").select(

@@ -58,7 +58,7 @@ def check_schema(spark: SparkSession, root: str, table: str) -> None:
 # Club-table size checks by (application, folder).  League folders are
 # written once and never changed in place (workflows write new folders), so
 # a folder's answer holds for the rest of the application.
-_CLUB_SIZE_CHECKS: dict[tuple, bool] = {}
+_CLUB_SIZE_CHECKS: dict[tuple, int | None] = {}
 
 
 class League:
@@ -75,7 +75,10 @@ class League:
             raise ValueError(f"missing tables: {sorted(missing)}")
         self._tables = dict(tables)
         self._size_key = _size_key
-        self._clubs_small: bool | None = _CLUB_SIZE_CHECKS.get(_size_key) if _size_key else None
+        self._clubs: int | None = None
+        self._clubs_checked = bool(_size_key) and _size_key in _CLUB_SIZE_CHECKS
+        if self._clubs_checked:
+            self._clubs = _CLUB_SIZE_CHECKS[_size_key]
 
     def __getattr__(self, name: str) -> DataFrame:
         tables = self.__dict__.get("_tables", {})
@@ -90,21 +93,27 @@ class League:
         keep = "team" not in tables
         new = League(_size_key=self._size_key if keep else None, **{**self._tables, **tables})
         if keep:
-            new._clubs_small = self._clubs_small
+            new._clubs, new._clubs_checked = self._clubs, self._clubs_checked
         return new
 
     def tables(self) -> dict[str, DataFrame]:
         return {name: getattr(self, name) for name in schemas.LEAGUE_TABLES}
 
-    def clubs_side(self, df: DataFrame) -> DataFrame:
-        """Broadcast ``df``, a table with at most one row per club, when the club table is small."""
-        if self._clubs_small is None:
+    def club_count(self) -> int | None:
+        """Number of clubs when the club table is small enough to broadcast, else None."""
+        if not self._clubs_checked:
             from touchline.operators.joins import BROADCAST_ROW_LIMIT
 
-            self._clubs_small = self.team.limit(BROADCAST_ROW_LIMIT + 1).count() <= BROADCAST_ROW_LIMIT
+            n = self.team.limit(BROADCAST_ROW_LIMIT + 1).count()
+            self._clubs = n if n <= BROADCAST_ROW_LIMIT else None
+            self._clubs_checked = True
             if self._size_key:
-                _CLUB_SIZE_CHECKS[self._size_key] = self._clubs_small
-        return F.broadcast(df) if self._clubs_small else df
+                _CLUB_SIZE_CHECKS[self._size_key] = self._clubs
+        return self._clubs
+
+    def clubs_side(self, df: DataFrame) -> DataFrame:
+        """Broadcast ``df``, a table with at most one row per club, when the club table is small."""
+        return F.broadcast(df) if self.club_count() is not None else df
 
 
 # Text columns that name a club or a position and are compared across tables.
