@@ -87,3 +87,21 @@ def test_match_rosters_do_not_depend_on_buckets(spark, sf0001):
 
     lg = read_league(spark, sf0001)
     assert _rows(team_plans.match_rosters(lg, salt=1)) == _rows(team_plans.match_rosters(lg, salt=5))
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(st.tuples(st.sampled_from([7, 7, 7, 1, 2, 3]), st.one_of(st.none(), st.integers(0, 5)),
+                               st.integers(0, 3)), min_size=1, max_size=200))
+def test_best_per_key_matches_python_with_a_hot_key(spark, rows):
+    from touchline.operators.ranking import best_per_key, desc_nulls_last
+
+    data = [(k, e, s, i) for i, (k, e, s) in enumerate(rows)]
+    df = spark.createDataFrame(data, "player_id long, end_day int, start_day int, contract_id long")
+    got = {r.player_id: r.contract_id for r in best_per_key(
+        df, ["player_id"], [*desc_nulls_last("end_day"), F.col("start_day"), F.col("contract_id")], ["contract_id"]).collect()}
+    want = {}
+    for k, e, s, i in data:
+        rank = (e is not None, e if e is not None else -1, s, i)
+        if k not in want or rank > want[k][0]:
+            want[k] = (rank, i)
+    assert got == {k: v[1] for k, v in want.items()}

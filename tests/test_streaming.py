@@ -108,3 +108,20 @@ def test_live_team_records_resume_after_stop(spark, sf001, duck, run_root):
         os.link(f, os.path.join(arrivals, os.path.basename(f)))
     streams.start_team_record_stream(spark, source, folders)
     assert_same_rows(streams.current_team_records(spark, lg.team, folders), duck, teams.TEAM_RECORD_CORRECTED_SQL)
+
+
+def test_submission_rate_resumes_after_stop(spark, sf001, duck, run_root):
+    staging = os.path.join(run_root, "staging")
+    arrivals = os.path.join(run_root, "arrivals")
+    os.makedirs(staging)
+    os.makedirs(arrivals)
+    files = _spill(os.path.join(sf001, "stat_line.parquet"), staging, "request_id", 4)
+    folders = streams.StreamFolders(os.path.join(run_root, "job"))
+    source = streams.StreamSource(arrivals, "*.parquet", files_per_trigger=1)
+    for f in files[:2]:
+        os.link(f, os.path.join(arrivals, os.path.basename(f)))
+    streams.start_submission_rate_stream(spark, source, folders)
+    for f in files[2:]:
+        os.link(f, os.path.join(arrivals, os.path.basename(f)))
+    streams.start_submission_rate_stream(spark, source, folders)
+    assert_same_rows(streams.current_submission_rate(spark, folders), duck, streams.STAT_SUBMISSION_RATE_SQL)
