@@ -144,7 +144,10 @@ def _player_history(lg: League, transfers: DataFrame) -> DataFrame:
                          "career_matches_played", "career_goals", "career_assists", "seasons")
 
 
-def transfer_fee_model(lg: League, train_end: dt.date = FEE_TRAIN_END, reg: float = 1.0) -> DataFrame:
+FEE_REGULARISATION = (0.3, 1.0, 3.0, 10.0, 30.0)
+
+
+def transfer_fee_model(lg: League, train_end: dt.date = FEE_TRAIN_END, reg: float | None = None) -> DataFrame:
     """Predicted fees for held-out transfers from age, prior seasons, salaries and both clubs' form.
 
     A robust (Huber-loss) linear regression of ``ln(1 + fee)`` around the training median, the best constant for absolute error, so
@@ -185,14 +188,38 @@ def transfer_fee_model(lg: League, train_end: dt.date = FEE_TRAIN_END, reg: floa
         *[f for p in ("n_", "o_") for f in _form_features(p)[1:]],
     )
     features = [c for c in data.columns if c not in ("transfer_id", "label", "transfer_date")]
-    pipeline = Pipeline(stages=[
-        VectorAssembler(inputCols=features, outputCol="raw"),
-        StandardScaler(inputCol="raw", outputCol="features", withMean=True),
-        LinearRegression(labelCol="offset", loss="huber", epsilon=1.35, regParam=reg, fitIntercept=False, maxIter=200),
-    ])
-    is_train = F.col("transfer_date") < F.lit(train_end)
-    train = data.where(is_train)
-    median = train.agg(F.percentile_approx("label", 0.5, 100_000)).first()[0] or 0.0
-    model = pipeline.fit(train.withColumn("offset", F.col("label") - F.lit(median)))
-    scored = model.transform(data.where(~is_train))
+    def fit(rows: DataFrame, strength: float):
+        median = rows.agg(F.percentile_approx("label", 0.5, 100_000)).first()[0] or 0.0
+        pipeline = Pipeline(stages=[
+            VectorAssembler(inputCols=features, outputCol="raw"),
+            StandardScaler(inputCol="raw", outputCol="features", withMean=True),
+            LinearRegression(labelCol="offset", loss="huber", epsilon=1.35, regParam=strength, fitIntercept=False, maxIter=200),
+        ])
+        return pipeline.fit(rows.withColumn("offset", F.col("label") - F.lit(median))), median
+
+    train = data.where(F.col("transfer_date") < F.lit(train_end)).persist()
+    if reg is None:
+        reg = _pick_strength(train, fit)
+    model, median = fit(train, reg)
+    scored = model.transform(data.where(F.col("transfer_date") >= F.lit(train_end)))
+    train.unpersist()
     return scored.select("transfer_id", F.greatest(F.expm1(F.col("prediction") + F.lit(median)), F.lit(0.0)).alias("predicted_fee"))
+
+
+def _pick_strength(train: DataFrame, fit) -> float:
+    """Regularisation with the lowest absolute error on the latest fifth of the training period.
+
+    The split is by date, like the real hold-out, so the choice never sees a
+    later transfer than the one it is scored on.
+    """
+    day = F.datediff(F.col("transfer_date"), F.lit(dt.date(1970, 1, 1)))
+    cut = train.agg(F.percentile_approx(day, 0.8, 10_000)).first()[0]
+    early, late = train.where(day < F.lit(cut)), train.where(day >= F.lit(cut))
+    if early.limit(1).count() == 0 or late.limit(1).count() == 0:
+        return FEE_REGULARISATION[-1]
+    errors = {}
+    for strength in FEE_REGULARISATION:
+        model, median = fit(early, strength)
+        errors[strength] = model.transform(late).agg(
+            F.avg(F.abs(F.col("prediction") + F.lit(median) - F.col("label")))).first()[0]
+    return min(errors, key=lambda s: (errors[s], -s))
