@@ -48,3 +48,20 @@ def test_fee_predictions_ignore_held_out_fees(lg):
         "fee", F.when(F.col("transfer_date") >= F.lit(dt.date(2023, 7, 1)), F.col("fee") * 2).otherwise(F.col("fee")))
     after = models.transfer_fee_model(lg.replace(transfer=doubled)).toPandas().set_index("transfer_id").sort_index()
     assert ((before.predicted_fee - after.predicted_fee).abs() < 1e-6 * (1 + before.predicted_fee)).all()
+
+
+def test_club_strengths_order_clubs_by_results(spark):
+    from tests.mini_league import MATCH_TEAM, mini_league
+
+    # Made-up fixtures: club 1 beats 2 and 3 home and away, 2 beats 3, and home sides win one more rematch.
+    rows = []
+    mid = 100
+    for home, away, winner in [(1, 2, 1), (2, 1, 1), (1, 3, 1), (3, 1, 1), (2, 3, 2), (3, 2, 2), (2, 3, 2), (3, 2, 3), (1, 2, 0)]:
+        mid += 1
+        score = (1, 0) if winner == home else ((0, 1) if winner == away else (1, 1))
+        rows.append((mid, 2024, home, away, score[0], score[1], winner))
+    lg = mini_league(spark, match_team=MATCH_TEAM[:0] + rows)
+    got = {r.team_id: r for r in models.club_strengths(lg).collect()}
+    assert set(got) == {1, 2, 3}
+    assert got[1].strength > got[2].strength > got[3].strength
+    assert got[1].matches == 5 and got[3].matches == 6

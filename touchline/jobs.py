@@ -353,3 +353,7 @@ def transfer_market_by_season(spark: SparkSession, root: str) -> DataFrame:
 
 def fixture_rest_days(spark: SparkSession, root: str) -> DataFrame:
     return teams.fixture_rest_days(read_league(spark, root))
+
+
+def club_strengths(spark: SparkSession, root: str) -> DataFrame:
+    return models.club_strengths(read_league(spark, root))

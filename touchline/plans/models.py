@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from touchline.operators.sides import team_sides
 from touchline.sources.league import League
 from touchline.sources.schemas import COUNTERS
 
@@ -223,3 +224,52 @@ def _pick_strength(train: DataFrame, fit) -> float:
         errors[strength] = model.transform(late).agg(
             F.avg(F.abs(F.col("prediction") + F.lit(median) - F.col("label")))).first()[0]
     return min(errors, key=lambda s: (errors[s], -s))
+
+
+def club_strengths(lg: League, reg: float = 0.01) -> DataFrame:
+    """One strength per club from every decided match at once: a paired-comparison logistic model.
+
+    The chance that the home club wins is modelled from a home-advantage
+    intercept, the home club's home effect and the away club's away effect
+    (one-hot, sparse); a draw counts as half a win for each side through
+    row weights.  ``strength`` is the mean of a club's home effect and the
+    negated away effect, on a 400-points-per-decade logistic scale around
+    1500.  Training is one distributed L-BFGS fit over the match rows, so no
+    match waits for the ones before it.
+    """
+    from pyspark.ml.feature import OneHotEncoder, StringIndexer
+
+    m = lg.match_team.where(
+        (F.col("home_team_id") != F.col("away_team_id")) & F.col("result").isin(F.lit(0), F.col("home_team_id"), F.col("away_team_id"))
+    ).select(F.col("home_team_id").cast("string").alias("home"), F.col("away_team_id").cast("string").alias("away"), "result",
+             "home_team_id")
+    win = m.where(F.col("result") != 0).select("home", "away", (F.col("result") == F.col("home_team_id")).cast(DOUBLE).alias("label"),
+                                               F.lit(1.0).alias("weight"))
+    draw = m.where(F.col("result") == 0).select("home", "away", F.inline(F.array(
+        F.struct(F.lit(1.0).alias("label"), F.lit(0.5).alias("weight")),
+        F.struct(F.lit(0.0).alias("label"), F.lit(0.5).alias("weight")))))
+    rows = win.unionByName(draw)
+    clubs = rows.select(F.col("home").alias("club")).unionByName(rows.select(F.col("away").alias("club")))
+    indexer = StringIndexer(inputCol="club", outputCol="idx", stringOrderType="alphabetAsc").fit(clubs)
+    labels = indexer.labels
+    home_idx = indexer.copy({indexer.inputCol: "home", indexer.outputCol: "home_idx"})
+    away_idx = indexer.copy({indexer.inputCol: "away", indexer.outputCol: "away_idx"})
+    encoded = away_idx.transform(home_idx.transform(rows))
+    onehot = OneHotEncoder(inputCols=["home_idx", "away_idx"], outputCols=["home_vec", "away_vec"], dropLast=False).fit(encoded)
+    features = VectorAssembler(inputCols=["home_vec", "away_vec"], outputCol="features").transform(onehot.transform(encoded))
+    model = LogisticRegression(weightCol="weight", regParam=reg, elasticNetParam=0.0, maxIter=200, standardization=False).fit(features)
+    coef = model.coefficients.toArray().tolist()
+    k = len(labels)
+    spark = lg.match_team.sparkSession
+    scale = 400.0 / 2.302585092994046
+    effects = spark.createDataFrame(
+        [(int(labels[i]), coef[i], coef[k + i]) for i in range(k)], "team_id long, home_effect double, away_effect double")
+    played = team_sides(lg.match_team.where(
+        (F.col("home_team_id") != F.col("away_team_id")) & F.col("result").isin(F.lit(0), F.col("home_team_id"), F.col("away_team_id"))
+    )).groupBy("team_id").agg(F.count("*").alias("matches"))
+    return effects.join(played, "team_id").select(
+        "team_id",
+        (F.lit(1500.0) + F.lit(scale) * (F.col("home_effect") - F.col("away_effect")) / 2).alias("strength"),
+        F.lit(scale * model.intercept).alias("home_advantage"),
+        "matches",
+    )
