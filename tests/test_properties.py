@@ -105,3 +105,19 @@ def test_best_per_key_matches_python_with_a_hot_key(spark, rows):
         if k not in want or rank > want[k][0]:
             want[k] = (rank, i)
     assert got == {k: v[1] for k, v in want.items()}
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(st.tuples(st.sampled_from([5, 5, 5, 5, 1, 2, None]), st.integers(0, 20)), min_size=0, max_size=250),
+       parts=st.integers(min_value=1, max_value=7))
+def test_number_within_matches_enumeration(spark, rows, parts):
+    from touchline.operators.ids import number_within
+
+    data = [(k, d, i) for i, (k, d) in enumerate(rows)]
+    df = spark.createDataFrame(data, "player_id long, day int, contract_id long")
+    got = {r.contract_id: r.seq for r in number_within(df, ["player_id"], ["day", "contract_id"], partitions=parts).collect()}
+    want = {}
+    for key in {k for k, _, _ in data}:
+        group = sorted((d, i) for k, d, i in data if k == key)
+        want.update({i: n for n, (_, i) in enumerate(group, start=1)})
+    assert got == want

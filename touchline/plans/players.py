@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from touchline.functions.dates import AsOf, age_calendar, age_elapsed
 from touchline.functions.numbers import ratio
+from touchline.operators.ids import number_within
 from touchline.operators.ranking import best_per_key, desc_nulls_last
 from touchline.sources.league import League
 from touchline.sources.schemas import COUNTERS
@@ -337,13 +338,14 @@ SEASON_TOTALS_SQL = "SELECT season, COUNT(DISTINCT player_id) AS players, " + ",
 def contract_history(lg: League) -> DataFrame:
     """Each player's contracts numbered from 1 in start order, with the club's name.
 
-    A player holds a handful of contracts, so the numbering window sorts only
-    small groups.
+    The numbering never gathers one player's contracts in a single task
+    (``operators.ids.number_within``), so a player id carrying a large share
+    of the rows is still numbered in parallel.
     """
-    seq = F.row_number().over(Window.partitionBy("player_id").orderBy("start_date", "contract_id"))
     teams = lg.clubs_side(lg.team.select("team_id", F.col("name").alias("team_name")))
-    return lg.contract.join(teams, "team_id", "left").select(
-        "player_id", "contract_id", seq.cast(T.IntegerType()).alias("seq"), "team_id", "team_name", "start_date", "end_date", "salary"
+    numbered = number_within(lg.contract, ["player_id"], ["start_date", "contract_id"])
+    return numbered.join(teams, "team_id", "left").select(
+        "player_id", "contract_id", "seq", "team_id", "team_name", "start_date", "end_date", "salary"
     )
 
 
@@ -359,10 +361,13 @@ def contract_renewals(lg: League) -> DataFrame:
     """Per club: contracts held, how many were followed by the same player's next contract at the same club, and the rate.
 
     A player's next contract is the following one in start order (ties by
-    contract id); the per-player window sorts only a handful of rows.
+    contract id).  Contracts are numbered per player without gathering a
+    player's rows in one task, then paired by (player, number).
     """
-    order = Window.partitionBy("player_id").orderBy("start_date", "contract_id")
-    nxt = lg.contract.select("team_id", F.lead("team_id").over(order).alias("next_team_id"))
+    numbered = number_within(lg.contract.select("player_id", "contract_id", "team_id", "start_date"),
+                             ["player_id"], ["start_date", "contract_id"])
+    following = numbered.select("player_id", (F.col("seq") - 1).alias("seq"), F.col("team_id").alias("next_team_id"))
+    nxt = numbered.join(following, ["player_id", "seq"], "left").select("team_id", "next_team_id")
     per_team = nxt.groupBy("team_id").agg(
         F.count("*").alias("contracts"), F.count_if(F.col("next_team_id") == F.col("team_id")).alias("renewals")
     )
@@ -385,7 +390,9 @@ def season_on_season(lg: League) -> DataFrame:
     """Goals per match in each player's latest season against the season before it, and the change.
 
     Repeated rows of a season are summed first; a season with no matches
-    played has no rate.  Players with a single season are left out.
+    played has no rate.  Players with a single season are left out.  The
+    per-player window runs over one row per season, so its groups are
+    bounded by the calendar.
     """
     per_season = lg.performance.groupBy("player_id", "season").agg(
         F.sum("goals").alias("goals"), F.sum("matches_played").alias("matches")
