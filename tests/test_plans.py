@@ -62,3 +62,8 @@ def test_stat_line_sums_combine_before_the_shuffle(spark, sf001):
     deltas, _ = workflows.stat_line_deltas(read_stat_lines(spark, sf001), read_league(spark, sf001).performance)
     plan = _plan(deltas)
     assert "partial_count" in plan and "partial_sum" in plan
+
+
+def test_recent_form_limits_each_club_before_the_shuffle(spark, sf001):
+    plan = _plan(jobs.recent_form(spark, sf001))
+    assert plan.count("WindowGroupLimit") >= 2
