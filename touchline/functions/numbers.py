@@ -21,10 +21,6 @@ def parse_int(text: Column, dtype: T.DataType = T.LongType()) -> Column:
     return F.when(text.rlike(INTEGER_PATTERN), text.try_cast(dtype))
 
 
-def is_int(text: Column, dtype: T.DataType = T.LongType()) -> Column:
-    return parse_int(text, dtype).isNotNull()
-
-
 def parse_amount(text: Column, dtype: T.DecimalType = T.DecimalType(18, 2)) -> Column:
     """Decimal amount rounded half up to the type's scale; NULL when malformed or too large."""
     return F.when(text.rlike(NUMBER_PATTERN), text.try_cast(dtype))
