@@ -125,3 +125,18 @@ def test_dashboard_views_equal_direct_reports(spark, sf001):
     direct = jobs.squad_overview(spark, sf001)
     published = spark.read.parquet(manifest["squad_overview"].path)
     assert published.exceptAll(direct).count() == 0 and direct.exceptAll(published).count() == 0
+
+
+def test_curated_copy_prunes_seasons(spark, sf001):
+    import contextlib
+    import io
+
+    from touchline.plans import teams
+
+    target = os.path.join(tempfile.mkdtemp(prefix="touchline-curated-"), "league")
+    curate.load_league(spark, sf001, target).collect()
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        teams.team_season_record(read_league(spark, target)).explain(mode="formatted")
+    plan = buf.getvalue()
+    assert "PartitionFilters: [isnotnull(season" in plan and "(season" in plan and "= 2024)" in plan
