@@ -191,3 +191,23 @@ def test_form_log_applies_kinds_in_dependency_order(spark, lg):
     moved = new.contract.where("player_id = 7").orderBy("contract_id").collect()
     assert [c.team_id for c in moved] == [5, 5] and new.offer.where("player_id = 7").count() == 0
     assert new.player.where("player_id = 4").count() == 0
+
+
+def test_stat_lines_with_one_player_holding_a_third(spark, lg):
+    # Made-up lines: player 1 sends a third of them, the rest spread over players 2, 3, 4 and 6.
+    rows, expect = [], {}
+    others = [2, 3, 4, 6]
+    for i in range(1, 1201):
+        pid = 1 if i % 3 == 0 else others[i % 4]
+        goals = i % 3
+        rows.append((i, str(pid), str(goals), "", "", "", "", ""))
+        n, g = expect.get(pid, (0, 0))
+        expect[pid] = (n + 1, g + goals)
+    spark.conf.set("spark.sql.shuffle.partitions", "5")
+    try:
+        res = workflows.apply_stat_lines(lg, stat_lines(spark, rows), _folder())
+        latest = {r.player_id: (r.matches_played, r.goals) for r in res.outcome.where("season = 2024").collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    base = {1: (20, 10), 2: (20, 2), 3: (10, 0), 4: (0, 0), 6: (10, 0)}
+    assert latest == {p: (base[p][0] + expect[p][0], base[p][1] + expect[p][1]) for p in base}
