@@ -19,6 +19,8 @@ _BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _BYTE_VALUES = np.random.Generator(np.random.PCG64(20240101)).integers(1, 1 << 63, 256, dtype=np.uint64)
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[32, 9, 10, 11, 12, 13]] = True
+# Everything in ASCII but letters and digits.
+PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _POWERS: dict[str, np.ndarray] = {}
@@ -63,8 +65,11 @@ def utf8_parts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return offsets, np.frombuffer(data, dtype=np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
 
 
-def word_slices(texts: pa.Array, lower: bool = False) -> Iterator[Words]:
-    """Words of ``texts`` in slices of whole documents, about a megabyte each."""
+def word_slices(texts: pa.Array, lower: bool = False, breaks: np.ndarray = _SPACE) -> Iterator[Words]:
+    """Words of ``texts`` in slices of whole documents, a fraction of a megabyte each unless one document is longer.
+
+    ``lower`` reads A-Z as a-z; ``breaks`` marks the byte values between words.
+    """
     if not len(texts):
         return
     offsets, data = utf8_parts(texts)
@@ -74,14 +79,14 @@ def word_slices(texts: pa.Array, lower: bool = False) -> Iterator[Words]:
         stop = min(max(stop, row + 1), len(texts))
         bounds = (offsets[row : stop + 1] - offsets[row]).astype(np.int64)
         part = data[offsets[row] : offsets[stop]]
-        yield Words(slice(row, stop), *_hash_words(_LOWER[part] if lower else part, bounds))
+        yield Words(slice(row, stop), *_hash_words(_LOWER[part] if lower else part, bounds, breaks))
         row = stop
 
 
-def _hash_words(part: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
+def _hash_words(part: np.ndarray, bounds: np.ndarray, breaks: np.ndarray) -> tuple[np.ndarray, ...]:
     size = len(part)
     inside = np.zeros(size + 1, dtype=bool)
-    inside[:size] = ~_SPACE[part]
+    inside[:size] = ~breaks[part]
     begins = inside[:size].copy()
     begins[1:] &= ~inside[: size - 1] if size else True
     cuts = bounds[1:-1][bounds[1:-1] < size]
