@@ -58,11 +58,16 @@ def rare_first(shingles: np.ndarray, table: Frequencies) -> np.ndarray:
     return np.sort((level << np.uint64(56)) | (shingles >> np.uint64(8)))
 
 
+def common_needed(size: int) -> int:
+    """How many shingles a set shares with any similar one among the first ``prefix_length`` of both, at least."""
+    return 1 + size // 16
+
+
 def prefix_length(size: int, percent: int = PERCENT) -> int:
-    return size - -(-percent * size // 100) + 1
+    return min(size, size - -(-percent * size // 100) + common_needed(size))
 
 
-def _profiles(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+def _profiles(texts: DataFrame) -> DataFrame:
     """One row per document (id, set size, class), and each task's shingle counts."""
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,49 +88,42 @@ def _profiles(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
         yield pa.record_batch([empty, empty, empty, counts["part"], counts["counts"]], names=names)
 
     names = ["id", "size", "class", "part", "counts"]
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     return texts.mapInArrow(scan, "id long, size long, class long, " + COUNTS)
 
 
-def _rare_postings(docs: DataFrame, text_col: str, table, buckets: int) -> DataFrame:
-    """The rare end of every class's set, packed by shingle; each task sends a class once."""
+def _rare_postings(texts: DataFrame, table, buckets: int) -> DataFrame:
+    """The rare end of every text's set, packed by shingle; each task sends equal sets once."""
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         freq = table.value
         for batch in batches:
-            keys, owners, lengths = [np.zeros(0, np.uint64)], [], []
+            ids, keys, owners = batch["id"].to_pylist(), [np.zeros(0, np.uint64)], []
             for words in word_slices(batch["text"], lower=True):
-                for shingles in shingle_sets(words):
+                for row, shingles in enumerate(shingle_sets(words), words.rows.start):
                     name = _class_of(shingles)
                     if name and name not in seen:
                         seen.add(name)
                         keys.append(rare_first(shingles, freq)[: prefix_length(len(shingles))])
-                        owners.append(name)
-                        lengths.append(len(shingles))
-            sizes = [len(k) for k in keys[1:]]
+                        owners.append(ids[row])
             flat = np.concatenate(keys)
-            yield pack(flat, np.repeat(np.array(owners, np.int64), sizes), np.repeat(np.array(lengths, np.int32), sizes),
-                       _spread(flat, freq), buckets)
-
-    return docs.select(F.col(text_col).alias("text")).mapInArrow(scan, PACKED)
-
+            owner = np.repeat(np.array(owners, np.int64), [len(k) for k in keys[1:]])
+            spread = freq.spread[freq.cells(flat << np.uint64(8))]
+            yield pack(flat, owner, np.zeros(len(flat), np.int32), spread, buckets)
 
-def _spread(keys: np.ndarray, table: Frequencies) -> np.ndarray:
-    return table.spread[((keys << np.uint64(8)) >> np.uint64(64 - CELL_BITS)).astype(np.int64)]
+    return texts.mapInArrow(scan, PACKED)
 
 
-def _stored_sets(docs: DataFrame, text_col: str, table) -> DataFrame:
-    """(class, tokens): each text's set, most common shingle first, as bytes that sort in that order."""
+def _stored_sets(texts: DataFrame, table) -> DataFrame:
+    """(id, tokens): each text's set, most common shingle first, as bytes that sort in that order."""
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for words in word_slices(batch["text"], lower=True):
-                sets = [s for s in shingle_sets(words)]
-                tokens = [(~rare_first(s, table.value))[::-1].astype(">u8").tobytes() for s in sets]
-                yield pa.record_batch({"class": pa.array([_class_of(s) for s in sets], pa.int64()), "tokens": tokens})
+                tokens = [(~rare_first(s, table.value))[::-1].astype(">u8").tobytes() for s in shingle_sets(words)]
+                yield pa.record_batch({"id": batch["id"][words.rows.start : words.rows.stop], "tokens": pa.array(tokens, pa.binary())})
 
-    return docs.select(F.col(text_col).alias("text")).mapInArrow(scan, "class long, tokens binary")
+    return texts.mapInArrow(scan, "id long, tokens binary")
 
 
 def tree_matches(probe: bytes, stored: list[bytes], percent: int = PERCENT) -> list[int]:
@@ -159,9 +157,9 @@ def tree_matches(probe: bytes, stored: list[bytes], percent: int = PERCENT) -> l
 
 
 def _matching(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The (src, dst) pairs of classes that are similar; rows of one ``src`` arrive together and share a tree."""
-    joined = pairs.join(sets.select(F.col("class").alias("dst"), F.col("tokens").alias("stored")), "dst").join(
-        sets.select(F.col("class").alias("src"), F.col("tokens").alias("probe")), "src"
+    """The (src, dst) pairs of ids whose sets are similar; rows of one ``src`` arrive together and share a tree."""
+    joined = pairs.join(sets.select(F.col("id").alias("dst"), F.col("tokens").alias("stored")), "dst").join(
+        sets.select(F.col("id").alias("src"), F.col("tokens").alias("probe")), "src"
     )
 
     def check(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -178,29 +176,35 @@ def _matching(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return joined.select("src", "dst", "probe", "stored").mapInArrow(check, "src long, dst long")
 
 
+_SIZES_FIT = f"100 * least({{a}}, {{b}}) >= {PERCENT} * greatest({{a}}, {{b}})"
+
+
 def _best_partners(postings: DataFrame) -> DataFrame:
-    """For each class, the smallest class of a shingle group that it shares most rare shingles with."""
-    heads = postings.groupBy("key").agg(F.min("owner").alias("src"))
-    counted = postings.join(heads, "key").where("owner != src").groupBy("owner", "src").count()
-    return counted.groupBy("owner").agg(F.max_by("src", F.struct("count", "src")).alias("src")).select(
-        "src", F.col("owner").alias("dst"))
+    """For each document, the first document of a shingle that it shares most rare shingles with."""
+    heads = postings.groupBy("key").agg(F.min_by(F.struct("id", "size"), "id").alias("h")).select(
+        "key", F.col("h.id").alias("src"), F.col("h.size").alias("src_size"))
+    counted = postings.join(heads, "key").where(f"id != src AND {_SIZES_FIT}".format(a="size", b="src_size")).groupBy("id", "src").count()
+    return counted.groupBy("id").agg(F.max_by("src", F.struct("count", "src")).alias("src")).select("src", F.col("id").alias("dst"))
 
 
 def _open_pairs(postings: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs of classes that share a rare shingle, could be similar by size and lie in different groups.
+    """Pairs that share enough rare shingles, could be similar by size and lie in different groups.
 
-    Where one group holds most classes of a shingle, its members are paired
+    Where one group holds most documents of a shingle, its members are paired
     only with the others.
     """
-    placed = postings.join(groups.select(F.col("node").alias("owner"), "label"), "owner", "left").select(
-        "key", "owner", F.col("spot").alias("size"), F.coalesce("label", "owner").alias("label"))
+    placed = postings.join(groups.withColumnRenamed("node", "id"), "id", "left").select(
+        "key", "id", "size", F.coalesce("label", "id").alias("label"))
     per_group = placed.groupBy("key", "label").count().groupBy("key").agg(
-        F.max_by("label", F.struct("count", "label")).alias("largest"), F.count("*").alias("groups"))
-    open_keys = placed.join(per_group.where("groups > 1"), "key")
-    a, b = open_keys.where("label != largest").alias("a"), placed.alias("b")
-    return a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.label") != F.col("b.label"))
-                  & (100 * F.least("a.size", "b.size") >= PERCENT * F.greatest("a.size", "b.size"))).select(
-        F.least("a.owner", "b.owner").alias("src"), F.greatest("a.owner", "b.owner").alias("dst")).distinct()
+        F.max_by("label", F.struct("count", "label")).alias("largest"), F.count("*").alias("groups")).where("groups > 1")
+    several = placed.join(per_group.select("key", "largest"), "key")
+    a, b = several.where("label != largest"), several.select("key", *[F.col(c).alias(f"b_{c}") for c in ("id", "size", "label")])
+    # A pair outside the largest group is met from both sides, and counted from one.
+    once = "label != b_label AND (b_label = largest OR id < b_id)"
+    pairs = a.join(b, "key").where(f"{once} AND {_SIZES_FIT}".format(a="size", b="b_size"))
+    counted = pairs.groupBy(F.least("id", "b_id").alias("src"), F.greatest("id", "b_id").alias("dst")).agg(
+        F.count("*").alias("shared"), F.min(F.least("size", "b_size")).alias("smaller"))
+    return counted.where("shared > smaller div 16").select("src", "dst")
 
 
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -209,28 +213,33 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     A-Z count as a-z.  ``component_id`` is the smallest id reachable over
     links of at least 75 % Jaccard similarity.  Texts of one to four words
     have one shingle, the whole text.  NULL, empty and blank texts have none,
-    link to nothing and keep their own id.  Equal rows link to each other;
-    a NULL id stays a row but never names a component unless it stands alone.
+    link to nothing and keep their own id.  Rows that repeat an id count as
+    one document when linking.  Rows without an id link to nothing and have
+    no component.
     """
     spark = docs.sparkSession
-    profiles = keep(_profiles(docs, id_col, text_col), "shingle-profiles")
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    known, buckets = texts.where("id IS NOT NULL"), bucket_count(docs)
+    profiles = keep(_profiles(texts), "shingle-profiles")
     table = spark.sparkContext.broadcast(frequencies(profiles.where("part IS NOT NULL").select("part", "counts")))
     sizes = profiles.where("part IS NULL").select("id", "size", "class")
-    heads = sizes.where("size > 0").groupBy("class").agg(F.min("id").alias("head"))
-
-    packed = _rare_postings(docs, text_col, table, bucket_count(docs))
-    postings = keep(shared(packed, lambda keys: _spread(keys, table.value) > 1, owners_differ=True), "shared-shingles")
-    wanted = postings.select(F.col("owner").alias("class")).distinct().join(heads, "class").select(F.col("head").alias(id_col))
-    texts = docs.select(id_col, text_col).join(wanted, id_col, "left_semi")
-    sets = keep(_stored_sets(texts, text_col, table).dropDuplicates(["class"]), "shingle-sets")
+    heads = sizes.where("size > 0 AND id IS NOT NULL").groupBy("class").agg(F.min("id").alias("head"))
+
+    found = shared(_rare_postings(known, table, buckets), buckets).select("key", F.col("owner").alias("id"))
+    named = found.join(sizes, "id").join(heads, "class").select("key", F.col("head").alias("id"), "size").distinct()
+    postings = keep(named, "shared-shingles")
+    # Whoever is similar to anything shares at least so many rare shingles with others.
+    several = postings.groupBy("key").count().where("count > 1").select("key")
+    linkable = postings.join(several, "key", "left_semi").groupBy("id").agg(F.count("*").alias("n"), F.max("size").alias("size")).where(
+        f"n > ({PERCENT} * size div 100) div 16").select("id")
+    postings = keep(postings.join(linkable, "id", "left_semi"), "linkable-shingles")
+    wanted = postings.select("id").distinct()
+    sets = keep(_stored_sets(known.join(wanted, "id", "left_semi"), table), "shingle-sets")
 
     first = keep(_matching(_best_partners(postings), sets), "near-copies")
     second = keep(_matching(_open_pairs(postings, connected_labels(first)), sets), "further-links")
-    links = first.unionByName(second)
-    named = links.join(heads.select(F.col("class").alias("src"), F.col("head").alias("a")), "src").join(
-        heads.select(F.col("class").alias("dst"), F.col("head").alias("b")), "dst").select(F.col("a").alias("src"), F.col("b").alias("dst"))
-    labels = connected_labels(named)
-    members = heads.join(labels.withColumnRenamed("node", "head"), "head", "left").select(
-        "class", F.coalesce("label", "head").alias("component"))
+    labels = connected_labels(first.unionByName(second)).withColumnRenamed("node", "head")
+    members = heads.join(labels, "head", "left").select("class", F.coalesce("label", "head").alias("component"))
     return sizes.join(members, "class", "left").select(
-        F.col("id").alias("doc_id"), F.col("size").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"))
+        F.col("id").alias("doc_id"), F.col("size").alias("n_shingles"),
+        F.when(F.col("id").isNotNull(), F.coalesce("component", "id")).alias("component_id"))

@@ -9,7 +9,7 @@ several buckets by owner and count as shared without a look at the others.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -68,42 +68,46 @@ PACKED = "bucket int, keys binary, owners binary, spots binary"
 
 
 def pack(keys: np.ndarray, owners: np.ndarray, spots: np.ndarray, spread: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """Pack postings into one row per bucket; keys with ``spread`` above 1 go to several buckets by owner."""
+    """Pack postings into one row per bucket.
+
+    A bucket and 32 bits stand for a key; two keys that agree in both count as
+    one, so callers treat what is found as candidates.  Keys with ``spread``
+    above 1 go to extra buckets by owner.
+    """
     bucket = (keys % np.uint64(buckets)).astype(np.int64)
     wide = np.flatnonzero(spread > 1)
-    bucket[wide] = (bucket[wide] + owners[wide].astype(np.uint64) % spread[wide]).astype(np.int64) % buckets
+    bucket[wide] += buckets * (1 + (owners[wide].astype(np.uint64) % spread[wide].astype(np.uint64)).astype(np.int64))
     order = np.argsort(bucket, kind="stable")
-    cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
-    full = np.flatnonzero(np.diff(cuts))
-    columns = [np.ascontiguousarray(x[order]) for x in (keys, owners, spots)]
+    bucket = bucket[order]
+    cuts = np.r_[np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1]]), len(bucket)] if len(bucket) else np.zeros(1, int)
+    columns = [np.ascontiguousarray(x[order]) for x in ((keys // np.uint64(buckets)).astype(np.uint32), owners, spots)]
     return pa.record_batch(
-        [pa.array(full, pa.int32())] + [pa.array([c[cuts[b] : cuts[b + 1]].tobytes() for b in full], pa.binary()) for c in columns],
+        [pa.array(bucket[cuts[:-1]], pa.int32())] + [pa.array([c[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])], pa.binary()) for c in columns],
         names=["bucket", "keys", "owners", "spots"],
     )
 
 
-def shared(packed: DataFrame, common: Callable[[np.ndarray], np.ndarray], owners_differ: bool = False) -> DataFrame:
-    """(key, owner, spot) of every posting whose key has a second posting.
+def unpack(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(key, owner, spot) arrays of the packed rows of one bucket."""
+    kinds = ("keys", np.uint32), ("owners", np.int64), ("spots", np.int32)
+    return tuple(np.frombuffer(b"".join(table[c].to_pylist()), t) for c, t in kinds)
 
-    ``common`` marks the keys that were spread over buckets.  With
-    ``owners_differ``, repeated postings of one owner count once.
-    """
+
+def shared(packed: DataFrame, buckets: int) -> DataFrame:
+    """(key, owner, spot) of every posting whose key has a second one; all postings of spread keys count as such."""
 
     def find(table: pa.Table) -> pa.Table:
-        keys, owners, spots = (
-            np.frombuffer(b"".join(table[c].to_pylist()), t) for c, t in (("keys", np.uint64), ("owners", np.int64), ("spots", np.int32))
-        )
-        order = np.lexsort((owners, keys)) if owners_differ else np.argsort(keys, kind="stable")
-        if owners_differ:
-            ranked = keys[order], owners[order]
-            order = order[np.r_[True, (ranked[0][1:] != ranked[0][:-1]) | (ranked[1][1:] != ranked[1][:-1])]]
+        keys, owners, spots = unpack(table)
+        bucket = table["bucket"][0].as_py()
+        order = np.argsort(keys, kind="stable")
         keys = keys[order]
         same = keys[1:] == keys[:-1]
-        twice = common(keys)
+        twice = np.full(len(keys), bucket >= buckets)
         twice[1:] |= same
         twice[:-1] |= same
         kept = order[twice]
-        return pa.table({"key": keys[twice].view(np.int64), "owner": owners[kept], "spot": spots[kept]})
+        names = (np.int64(bucket % buckets) << np.int64(32)) + keys[twice].astype(np.int64)
+        return pa.table({"key": names, "owner": owners[kept], "spot": spots[kept]})
 
     return packed.groupBy("bucket").applyInArrow(find, "key long, owner long, spot int")
 
@@ -111,5 +115,3 @@ def shared(packed: DataFrame, common: Callable[[np.ndarray], np.ndarray], owners
 def bucket_count(df: DataFrame) -> int:
     """A few buckets for every shuffle partition of the session."""
     return 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-

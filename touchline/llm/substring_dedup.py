@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.llm.shared_keys import (CELL_BITS, COUNTS, PACKED, bucket_count, count_rows, frequencies, pack, shared)
+from touchline.llm.shared_keys import (CELL_BITS, COUNTS, PACKED, bucket_count, count_rows, frequencies, pack, shared, unpack)
 from touchline.llm.words import Words, runs, word_slices
 
 WINDOW = 20
@@ -81,7 +81,7 @@ def _shared_anchors(texts: DataFrame) -> DataFrame:
                 yield pack(keys, owners, spots.astype(np.int32), spread(keys), buckets)
 
     packed = texts.select("id", "text").mapInArrow(scan, PACKED)
-    return shared(packed, lambda keys: spread(keys) > 1).groupBy(F.col("owner").alias("id")).agg(
+    return shared(packed, buckets).groupBy(F.col("owner").alias("id")).agg(
         F.collect_list("spot").alias("spots"))
 
 
@@ -104,8 +104,7 @@ def _first_windows(marked: DataFrame, buckets: int) -> DataFrame:
             yield pack(key[first], owner[first], start[first], np.ones(len(first), np.int64), buckets)
 
     def settle(table: pa.Table) -> pa.Table:
-        key, owner, start = (np.frombuffer(b"".join(table[c].to_pylist()), t)
-                             for c, t in (("keys", np.uint64), ("owners", np.int64), ("spots", np.int32)))
+        key, owner, start = unpack(table)
         first = _earliest(key, owner, start)
         return pa.table({"id": owner[first], "start": start[first]})
 
