@@ -31,6 +31,8 @@ from touchline.plans.chains import connected_labels
 
 SHINGLE_WORDS = 5
 PERCENT = 75
+# Similar sets share more than a fourth of their size within the part that is looked up.
+SHARED_PART = 4
 
 
 def shingle_sets(words: Words, size: int = SHINGLE_WORDS) -> Iterator[np.ndarray]:
@@ -60,7 +62,7 @@ def rare_first(shingles: np.ndarray, table: Frequencies) -> np.ndarray:
 
 def common_needed(size: int) -> int:
     """How many shingles a set shares with any similar one among the first ``prefix_length`` of both, at least."""
-    return 1 + size // 16
+    return 1 + size // SHARED_PART
 
 
 def prefix_length(size: int, percent: int = PERCENT) -> int:
@@ -204,7 +206,7 @@ def _open_pairs(postings: DataFrame, groups: DataFrame) -> DataFrame:
     pairs = a.join(b, "key").where(f"{once} AND {_SIZES_FIT}".format(a="size", b="b_size"))
     counted = pairs.groupBy(F.least("id", "b_id").alias("src"), F.greatest("id", "b_id").alias("dst")).agg(
         F.count("*").alias("shared"), F.min(F.least("size", "b_size")).alias("smaller"))
-    return counted.where("shared > smaller div 16").select("src", "dst")
+    return counted.where(f"shared > smaller div {SHARED_PART}").select("src", "dst")
 
 
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -231,7 +233,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     # Whoever is similar to anything shares at least so many rare shingles with others.
     several = postings.groupBy("key").count().where("count > 1").select("key")
     linkable = postings.join(several, "key", "left_semi").groupBy("id").agg(F.count("*").alias("n"), F.max("size").alias("size")).where(
-        f"n > ({PERCENT} * size div 100) div 16").select("id")
+        f"n > ({PERCENT} * size div 100) div {SHARED_PART}").select("id")
     postings = keep(postings.join(linkable, "id", "left_semi"), "linkable-shingles")
     wanted = postings.select("id").distinct()
     sets = keep(_stored_sets(known.join(wanted, "id", "left_semi"), table), "shingle-sets")

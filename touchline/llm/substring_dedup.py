@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.shared_keys import (CELL_BITS, COUNTS, PACKED, bucket_count, count_rows, frequencies, pack, shared, unpack)
+from touchline.llm.staging import keep
 from touchline.llm.words import Words, runs, word_slices
 
 WINDOW = 20
@@ -146,7 +147,7 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     names = ["id" if c == id_col else "text" if c == text_col else f"extra{k}" for k, c in enumerate(columns)]
     rows = docs.select(*[(F.col(f"`{c}`").cast("long") if c == id_col else F.col(f"`{c}`")).alias(n) for c, n in zip(columns, names)])
     known = rows.where("id IS NOT NULL")
-    spots = _shared_anchors(known)
+    spots = keep(_shared_anchors(known), "shared-anchors")
     marked = known.join(spots, "id")
     firsts = _first_windows(marked, bucket_count(docs))
 

@@ -126,7 +126,8 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     broken = keep(chain.withColumn("owner", owner).withColumn("more", F.coalesce(follower, F.lit(False))).where("more OR NOT real").select(
         "file", "block", "at", "owner"), "warc-split-records")
 
-    segments = _segments(spark, folder, F.col("value").cast("binary").alias("value")).where("size > 0")
+    # What stands before the first magic line of a file is no record.
+    segments = _segments(spark, folder, F.col("value").cast("binary").alias("value")).where("block > 0 OR at > 0")
     whole = segments.join(broken, ["file", "block", "at"], "left_anti").select("value")
     pieces = segments.join(broken.where("owner IS NOT NULL"), ["file", "block", "at"]).groupBy("file", "owner").agg(
         F.sort_array(F.collect_list(F.struct("block", "at", "value"))).alias("pieces"))
