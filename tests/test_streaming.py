@@ -6,6 +6,7 @@ import tempfile
 import pyarrow.parquet as pq
 import pytest
 
+from touchline import jobs
 from touchline.plans import teams, workflows
 from touchline.sources.league import read_league, read_stat_lines
 from touchline.streaming import jobs as streams
@@ -78,7 +79,7 @@ def test_form_intake_routes_every_form_once(spark, sf001, duck, run_root):
     folders = streams.StreamFolders(os.path.join(run_root, "job"))
     out = streams.form_intake_stream(spark, streams.StreamSource(arrivals, "*.parquet", files_per_trigger=1), lg, folders)
     assert_same_rows(out, duck, streams.FORM_INTAKE_SQL)
-    accepted_teams = spark.read.parquet(os.path.join(folders.root, "published", "accepted_team")).count()
+    accepted_teams = spark.read.parquet(os.path.join(folders.root, "published", "*", "accepted_team")).count()
     assert accepted_teams == out.where("form = 'team' AND accepted").count()
 
 
@@ -125,3 +126,27 @@ def test_submission_rate_resumes_after_stop(spark, sf001, duck, run_root):
         os.link(f, os.path.join(arrivals, os.path.basename(f)))
     streams.start_submission_rate_stream(spark, source, folders)
     assert_same_rows(streams.current_submission_rate(spark, folders), duck, streams.STAT_SUBMISSION_RATE_SQL)
+
+
+def test_streams_read_folder_tables_and_publish_again(spark, sf0001, run_root):
+    """Tables of several part files count in full, and a second run on the same folder publishes what has arrived since."""
+    league = os.path.join(run_root, "league")
+    os.makedirs(league)
+    for name in os.listdir(sf0001):
+        os.symlink(os.path.join(sf0001, name), os.path.join(league, name))
+    lines = os.path.join(league, "stat_line.parquet")
+    os.unlink(lines)
+    os.makedirs(lines)
+    late = os.path.join(run_root, "late")
+    os.makedirs(late)
+    names = _spill(os.path.join(sf0001, "stat_line.parquet"), late, "request_id", 3)
+    for name in names[:2]:
+        os.rename(name, os.path.join(lines, os.path.basename(name)))
+    job = os.path.join(run_root, "job")
+    first = jobs.stat_line_stream(spark, league, job)
+    played = lambda df: df.selectExpr("sum(matches_played)").first()[0]
+    assert played(first) > played(read_league(spark, league).performance)
+    os.rename(names[2], os.path.join(lines, os.path.basename(names[2])))
+    second = jobs.stat_line_stream(spark, league, job)
+    whole = jobs.apply_stat_lines(spark, sf0001)
+    assert second.exceptAll(whole).count() == 0 and whole.exceptAll(second).count() == 0

@@ -2,7 +2,9 @@
 
 These are the entry points a scheduler calls.  Each reads the tables it needs
 with their declared schemas and returns the lazy result; workflows also write
-their new tables under the session's checkpoint folder.
+their new tables under the session's checkpoint folder.  Streams keep their
+progress in ``folder``; one that is run again on the same folder goes on where
+it stopped.
 """
 
 from __future__ import annotations
@@ -293,31 +295,31 @@ def dashboard_refresh(spark: SparkSession, root: str) -> DataFrame:
     return dashboard.dashboard_refresh(spark, read_league(spark, root), new_run_folder(spark, "dashboard_refresh"))
 
 
-def stat_line_stream(spark: SparkSession, root: str) -> DataFrame:
+def stat_line_stream(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Stream the stat-line log into the season statistics; returns the published performance table."""
     lg = read_league(spark, root)
-    folders = streams.StreamFolders(new_run_folder(spark, "stat_line_stream"))
-    return streams.stat_line_stream(spark, streams.StreamSource(root, "stat_line.parquet"), lg.performance, folders)
+    folders = streams.StreamFolders(folder or new_run_folder(spark, "stat_line_stream"))
+    return streams.stat_line_stream(spark, streams.table_source(spark, root, "stat_line"), lg.performance, folders)
 
 
-def live_team_records(spark: SparkSession, root: str) -> DataFrame:
+def live_team_records(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Stream score rows into every club's record."""
     lg = read_league(spark, root)
-    folders = streams.StreamFolders(new_run_folder(spark, "live_team_records"))
-    return streams.live_team_records(spark, streams.StreamSource(root, "match_team.parquet"), lg.team, folders)
+    folders = streams.StreamFolders(folder or new_run_folder(spark, "live_team_records"))
+    return streams.live_team_records(spark, streams.table_source(spark, root, "match_team"), lg.team, folders)
 
 
-def form_intake_stream(spark: SparkSession, root: str) -> DataFrame:
+def form_intake_stream(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Validate and route the form log as a stream; returns every form's outcome."""
     lg = read_league(spark, root)
-    folders = streams.StreamFolders(new_run_folder(spark, "form_intake_stream"))
-    return streams.form_intake_stream(spark, streams.StreamSource(root, "form_request.parquet"), lg, folders)
+    folders = streams.StreamFolders(folder or new_run_folder(spark, "form_intake_stream"))
+    return streams.form_intake_stream(spark, streams.table_source(spark, root, "form_request"), lg, folders)
 
 
-def stat_submission_rate(spark: SparkSession, root: str) -> DataFrame:
+def stat_submission_rate(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Hourly stat-line submission counts from the stat-line stream."""
-    folders = streams.StreamFolders(new_run_folder(spark, "stat_submission_rate"))
-    return streams.stat_submission_rate(spark, streams.StreamSource(root, "stat_line.parquet"), folders)
+    folders = streams.StreamFolders(folder or new_run_folder(spark, "stat_submission_rate"))
+    return streams.stat_submission_rate(spark, streams.table_source(spark, root, "stat_line"), folders)
 
 
 def win_probability_model(spark: SparkSession, root: str) -> DataFrame:

@@ -373,22 +373,22 @@ def players_with_stats(performance: DataFrame) -> DataFrame:
 def stat_line_deltas(lines: DataFrame, performance: DataFrame, has_stats: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Valid lines summed per player, and the rejected lines with their reason.
 
-    The per-player sum is a keyed aggregate that combines map-side, so a
-    star player with a large share of all lines is summed in parallel.
+    The lines are summed per player before anything else is joined, so a star
+    player with a large share of all lines is summed where the lines lie.
     ``has_stats`` (from ``players_with_stats``) may be passed in when it is
     reused across many batches.
     """
     checked = validation.validate_stat_lines(lines)
     if has_stats is None:
         has_stats = players_with_stats(performance)
-    checked = checked.join(has_stats, "player_id", "left").withColumn(
-        REASON, F.coalesce(F.col(REASON), F.when(F.col("has_stats").isNull(), F.lit("no_performance")))
-    ).drop("has_stats")
     valid = checked.where(F.col(REASON).isNull())
-    deltas = valid.groupBy("player_id").agg(
+    sums = valid.groupBy("player_id").agg(
         F.count("*").alias("lines"), *[F.sum(c).alias(f"d_{c}") for c in schemas.LINE_COUNTERS]
     )
-    return deltas, checked.where(F.col(REASON).isNotNull())
+    without_stats = sums.join(has_stats, "player_id", "left_anti").select("player_id")
+    unused = valid.join(without_stats, "player_id", "left_semi").withColumn(REASON, F.lit("no_performance"))
+    rejected = checked.where(F.col(REASON).isNotNull()).unionByName(unused)
+    return sums.join(has_stats, "player_id", "left_semi"), rejected
 
 
 def apply_deltas(performance: DataFrame, deltas: DataFrame) -> DataFrame:
