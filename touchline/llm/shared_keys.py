@@ -67,6 +67,16 @@ def frequencies(counts: DataFrame) -> Frequencies:
 PACKED = "bucket int, keys binary, owners binary, spots binary"
 
 
+def _planes(values: np.ndarray) -> bytes:
+    """The values' first bytes, then their second ones, and so on: ids and word indexes compress far better so."""
+    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
+
+def _from_planes(data: bytes, kind: type[np.generic]) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).reshape(-1).view(kind)
+
+
 def pack(keys: np.ndarray, owners: np.ndarray, spots: np.ndarray, spread: np.ndarray, buckets: int) -> pa.RecordBatch:
     """Pack postings into one row per bucket.
 
@@ -82,7 +92,7 @@ def pack(keys: np.ndarray, owners: np.ndarray, spots: np.ndarray, spread: np.nda
     cuts = np.r_[np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1]]), len(bucket)] if len(bucket) else np.zeros(1, int)
     columns = [np.ascontiguousarray(x[order]) for x in ((keys // np.uint64(buckets)).astype(np.uint32), owners, spots)]
     return pa.record_batch(
-        [pa.array(bucket[cuts[:-1]], pa.int32())] + [pa.array([c[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])], pa.binary()) for c in columns],
+        [pa.array(bucket[cuts[:-1]], pa.int32())] + [pa.array([_planes(c[a:b]) for a, b in zip(cuts[:-1], cuts[1:])], pa.binary()) for c in columns],
         names=["bucket", "keys", "owners", "spots"],
     )
 
@@ -90,7 +100,7 @@ def pack(keys: np.ndarray, owners: np.ndarray, spots: np.ndarray, spread: np.nda
 def unpack(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(key, owner, spot) arrays of the packed rows of one bucket."""
     kinds = ("keys", np.uint32), ("owners", np.int64), ("spots", np.int32)
-    return tuple(np.frombuffer(b"".join(table[c].to_pylist()), t) for c, t in kinds)
+    return tuple(np.concatenate([np.zeros(0, t), *[_from_planes(x, t) for x in table[c].to_pylist()]]) for c, t in kinds)
 
 
 def shared(packed: DataFrame, buckets: int) -> DataFrame:
