@@ -144,7 +144,9 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     columns = [c for c in docs.columns if c not in ("n_words", "n_removed")]
     names = ["id" if c == id_col else "text" if c == text_col else f"extra{k}" for k, c in enumerate(columns)]
-    rows = docs.select(*[(F.col(f"`{c}`").cast("long") if c == id_col else F.col(f"`{c}`")).alias(n) for c, n in zip(columns, names)])
+    # An alias that changes no name would keep Spark from seeing that both joins below shuffle the same texts.
+    rows = docs.select(*[F.col(f"`{c}`").cast("long").alias(n) if c == id_col else F.col(f"`{c}`") if c == n else F.col(f"`{c}`").alias(n)
+                         for c, n in zip(columns, names)])
     known = rows.where("id IS NOT NULL")
     spots = _shared_anchors(known)
     marked = known.join(spots, "id")
