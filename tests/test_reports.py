@@ -3,10 +3,13 @@
 import pytest
 
 from touchline import jobs
-from touchline.plans import market, quality, teams
+from touchline.plans import market, quality, squads, teams
 from tests.compare import assert_same_rows
 
 CASES = [
+    ("match_day_squads", squads.MATCH_DAY_SQUADS_SQL),
+    ("offer_squad_fit", squads.OFFER_SQUAD_FIT_SQL),
+    ("player_season_clubs", squads.PLAYER_SEASON_CLUBS_SQL),
     ("transfer_market_by_season", teams.TRANSFER_MARKET_BY_SEASON_SQL),
     ("fixture_rest_days", teams.FIXTURE_REST_DAYS_SQL),
     ("squad_market_value", market.SQUAD_MARKET_VALUE_SQL),

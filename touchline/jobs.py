@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.plans import chains, dashboard, models, market, players, quality, sketches, teams, validation, workflows
+from touchline.plans import chains, dashboard, models, market, players, quality, sketches, squads, teams, validation, workflows
 from touchline.sources import curate, statements
 from touchline.streaming import jobs as streams
 from touchline.sources.league import read_forms, read_league, read_stat_lines
@@ -359,3 +359,15 @@ def fixture_rest_days(spark: SparkSession, root: str) -> DataFrame:
 
 def club_strengths(spark: SparkSession, root: str) -> DataFrame:
     return models.club_strengths(read_league(spark, root))
+
+
+def match_day_squads(spark: SparkSession, root: str) -> DataFrame:
+    return squads.match_day_squads(read_league(spark, root))
+
+
+def offer_squad_fit(spark: SparkSession, root: str) -> DataFrame:
+    return squads.offer_squad_fit(read_league(spark, root))
+
+
+def player_season_clubs(spark: SparkSession, root: str) -> DataFrame:
+    return squads.player_season_clubs(read_league(spark, root))
