@@ -146,10 +146,8 @@ def team_ratings(lg: League, corrected: bool = False) -> DataFrame:
     ``corrected=True`` weighs each (player, club) once and counts only the
     club's own wins.
     """
-    record = team_record(lg, corrected).select("team_id", "team_name", "win_pct")
-    attack = side_record(team_sides(lg.match_team), corrected).select(
-        "team_id", (F.lit(2.0) * F.coalesce(F.col("goals_for").cast(T.DoubleType()), F.lit(0.0))).alias("attack")
-    )
+    record = lg.clubs_side(lg.team.select("team_id", F.col("name").alias("team_name"))).join(
+        side_record(team_sides(lg.match_team), corrected), "team_id", "left")
     roles = lg.player.where(F.col("position").isin("Midfielder", "Defender")).select("player_id", "position")
     teams = lg.clubs_side(lg.team.select("team_id"))
     links = lg.contract.select("player_id", "team_id").join(teams, "team_id").join(roles, "player_id")
@@ -164,13 +162,12 @@ def team_ratings(lg: League, corrected: bool = False) -> DataFrame:
         F.try_divide(F.sum(F.when(~is_mid, w * F.col("def_sum"))), F.sum(F.when(~is_mid, w * F.col("def_n")))).alias("def"),
     )
     return (
-        record.join(lg.clubs_side(attack.join(teams, "team_id")), "team_id", "left")
-        .join(mean, "team_id", "left")
+        record.join(mean, "team_id", "left")
         .select(
             "team_id",
             "team_name",
-            "win_pct",
-            F.coalesce("attack", F.lit(0.0)).alias("attack"),
+            percentage(_zero("wins"), _zero("matches")).alias("win_pct"),
+            (F.lit(2.0) * F.coalesce(F.col("goals_for").cast(T.DoubleType()), F.lit(0.0))).alias("attack"),
             (F.lit(2.0) * F.coalesce("mid", F.lit(0.0))).alias("midfield"),
             (F.lit(2.0) * F.coalesce("def", F.lit(0.0))).alias("defense"),
         )
