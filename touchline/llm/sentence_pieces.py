@@ -2,14 +2,12 @@
 
 The text is normalised first: at each place the longest prefix in the model's
 compiled character map is replaced, and every byte of the result remembers the
-original byte it came from.  No piece of the model goes on past a word's end,
-so the normalised text is encoded word by word, and a worker encodes a word
-that returns only once.
+original byte it came from.  The normalised text is encoded whole, and the
+lengths of the pieces lead back to the original bytes.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -20,9 +18,6 @@ from sentencepiece import SentencePieceProcessor
 from sentencepiece import sentencepiece_model_pb2 as model_format
 
 MARK = "▁"
-WORD = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
-REMEMBERED = 150_000
-LONGEST_REMEMBERED = 64
 
 
 class CharacterMap:
@@ -58,8 +53,6 @@ class Encoder:
 
     def __init__(self, model: bytes):
         spec = model_format.ModelProto.FromString(model)
-        if any(MARK in p.piece.lstrip(MARK) or p.type == p.USER_DEFINED for p in spec.pieces):
-            raise ValueError("the model has pieces that go on past a word's end")
         rules = spec.normalizer_spec
         self.map = CharacterMap(rules.precompiled_charsmap)
         self.prefix, self.squeeze = rules.add_dummy_prefix, rules.remove_extra_whitespaces
@@ -68,7 +61,7 @@ class Encoder:
         rules.name, rules.add_dummy_prefix, rules.remove_extra_whitespaces = "identity", False, False
         spec.ClearField("denormalizer_spec")
         self.processor = SentencePieceProcessor(model_proto=spec.SerializeToString())
-        self.words: dict[str, tuple[bytes, bytes, str]] = {}
+        self.sizes = np.array([1 if p.type == p.BYTE else len(p.piece.encode()) for p in spec.pieces], np.int32)
 
     def normalise(self, text: str) -> tuple[str, np.ndarray]:
         """(normal text, source): ``source[b]`` is the original byte that byte ``b`` of it came from; one more entry for the end."""
@@ -106,28 +99,15 @@ class Encoder:
             normal, origin = MARK + normal, np.r_[np.full(3, origin[0], np.int32), origin]
         return normal, origin.astype(np.int32)
 
-    def word(self, word: str) -> tuple[bytes, bytes, str]:
-        """(ids, byte length of each piece, decoded word), the numbers as int32."""
-        known = self.words.get(word)
-        if known is None:
-            ids = self.processor.encode(word)
-            sizes = [1 if self.processor.is_byte(i) else len(self.processor.id_to_piece(i).encode()) for i in ids]
-            if self.processor.unk_id() in ids:
-                sizes = [len(p.surface.encode()) for p in self.processor.encode(word, out_type="immutable_proto").pieces]
-            known = np.array(ids, np.int32).tobytes(), np.array(sizes, np.int32).tobytes(), self.processor.decode(ids)
-            if len(word) <= LONGEST_REMEMBERED:
-                if len(self.words) >= REMEMBERED:
-                    self.words.clear()
-                self.words[word] = known
-        return known
-
-    def encode(self, text: str) -> tuple[bytes, np.ndarray, str]:
+    def encode(self, text: str) -> tuple[np.ndarray, np.ndarray, str]:
         """(ids, piece ends in the original bytes, decoded text)."""
         normal, origin = self.normalise(text)
-        words = [self.word(w) for w in WORD.findall(normal)]
-        sizes = np.frombuffer(b"".join([w[1] for w in words]), np.int32)
-        decoded = "".join([w[2] for w in words])
-        return b"".join([w[0] for w in words]), origin[np.cumsum(sizes)], decoded[1:] if self.prefix else decoded
+        ids = np.array(self.processor.encode(normal), np.int32)
+        sizes = self.sizes[ids]
+        if (ids == self.processor.unk_id()).any():
+            sizes = np.array([len(p.surface.encode()) for p in self.processor.encode(normal, out_type="immutable_proto").pieces], np.int32)
+        decoded = self.processor.decode(ids.tolist())
+        return ids, origin[np.cumsum(sizes)], decoded[1:] if self.prefix else decoded
 
 
 def encode_documents(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -150,7 +130,7 @@ def encode_documents(docs: DataFrame, model_file: str, id_col: str = "doc_id", t
                 batch = whole.slice(start, 200)
                 done = [encoder.encode(t.as_py() or "") for t in batch["text"]]
                 yield pa.record_batch([
-                    batch["doc_id"], lists([np.frombuffer(ids, np.int32) for ids, _, _ in done]), lists([ends for _, ends, _ in done]),
+                    batch["doc_id"], lists([ids for ids, _, _ in done]), lists([ends for _, ends, _ in done]),
                     pa.array([text for _, _, text in done], pa.string())], names=["doc_id", "ids", "ends", "decoded"])
 
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
