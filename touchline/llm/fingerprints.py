@@ -8,6 +8,8 @@ text with few hashes below the limit keeps its smallest ones instead.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,6 +42,11 @@ def hashes_of(fingerprint: Column) -> Column:
     return F.regexp_extract_all(fingerprint, F.lit(f"[0-9a-f]{{{DIGITS}}}"), F.lit(0))
 
 
+def _with(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with ``value`` computed once even where ``body`` uses it for every element of an array."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
 def likeness(a: Column, b: Column) -> Column:
     """Estimated Jaccard similarity of two texts from the arrays of their kept hashes, 0 to 1.
 
@@ -48,10 +55,14 @@ def likeness(a: Column, b: Column) -> Column:
     top = F.lit("g")
     limit = F.lit(f"{LIMIT:0{DIGITS}x}")
     complete = lambda x: F.when(F.size(x) < LEAST, top).otherwise(F.greatest(limit, F.when(F.size(x) == LEAST, F.concat(F.element_at(x, -1), F.lit("!"))).otherwise(limit)))
-    reach = F.least(complete(a), complete(b))
-    common = F.size(F.filter(F.array_intersect(a, b), lambda x: x < reach))
-    every = F.size(F.filter(F.array_union(a, b), lambda x: x < reach))
-    return F.when(every == 0, F.lit(0.0)).otherwise(common / every)
+    below = lambda hashes, reach: F.size(F.filter(hashes, lambda x: x < reach))
+
+    def compare(pair: Column) -> Column:
+        x, y = pair["a"], pair["b"]
+        return _with(F.least(complete(x), complete(y)), lambda reach: F.coalesce(
+            F.try_divide(below(F.array_intersect(x, y), reach), below(F.array_union(x, y), reach)), F.lit(0.0)))
+
+    return _with(F.struct(a.alias("a"), b.alias("b")), compare)
 
 
 def edited_fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
