@@ -8,9 +8,11 @@ scans prune columns and push filters from the start.
 from __future__ import annotations
 
 from collections.abc import Callable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from touchline.sources import schemas
 
@@ -37,11 +39,26 @@ def table_scan(spark: SparkSession, root: str, table: str) -> DataFrame:
 def check_schema(spark: SparkSession, root: str, table: str) -> None:
     """Compare the stored file schema with the declared one; raise on any gap.
 
-    Only Parquet footers are read.  Extra stored columns are tolerated; a
-    missing column or a different type is an error.
+    Extra stored columns are tolerated; a missing column or a different type
+    is an error, in any part file of the table.
     """
-    declared = schemas.ALL_TABLES[table]
-    stored = {f.name: f.dataType for f in spark.read.parquet(table_path(root, table)).schema.fields}
+    declared, path = schemas.ALL_TABLES[table], table_path(root, table)
+    _compare(table, declared, spark.read.parquet(path))
+    for file in _files_with_empty_columns(spark, declared, path):
+        _compare(f"{table} ({file})", declared, spark.read.option("basePath", path).parquet(file))
+
+
+def _files_with_empty_columns(spark: SparkSession, declared: StructType, path: str) -> list[str]:
+    """Part files in which some declared column has no value at all, as if the file lacked it."""
+    rows = spark.read.option("mergeSchema", "true").parquet(path)
+    if len(rows.inputFiles()) < 2:
+        return []
+    filled = rows.groupBy(F.col("_metadata.file_path").alias("file")).agg(*[F.count(c).alias(c) for c in declared.fieldNames()])
+    return [unquote(r["file"]) for r in filled.where(F.least(*declared.fieldNames()) == 0).select("file").collect()]
+
+
+def _compare(table: str, declared: StructType, found: DataFrame) -> None:
+    stored = {f.name: f.dataType for f in found.schema.fields}
     problems = []
     for field in declared.fields:
         if field.name not in stored:
