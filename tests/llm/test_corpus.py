@@ -9,11 +9,13 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from touchline.llm import (exact_top_k, fingerprints, jaccard_join, mixing, sentence_pieces, substring_dedup, token_counts, toxicity, url_filter,
-                           warc)
+from touchline.llm import (exact_top_k, fingerprints, jaccard_join, mixing, sentence_pieces, shared_keys, substring_dedup, token_counts, toxicity,
+                           url_filter, warc)
+from touchline.llm.words import runs, word_slices
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 DOCUMENTS = "doc_id long, text string, source string, score double, n_words int, key string"
@@ -101,6 +103,19 @@ def test_repeated_passages_equal_a_scan_in_order(docs, no_docs, texts):
     assert rows(substring_dedup.without_repeats(no_docs)) == {}
 
 
+def test_windows_with_partly_equal_hashes_stay_apart(spark):
+    # Made-up texts: 20 consecutive numbers each, chosen so that the hashes agree in the bucket and 32 more bits.
+    buckets = np.uint64(shared_keys.bucket_count(spark.range(1)))
+    numbers = next(word_slices(pa.array([" ".join(map(str, range(2_000_000)))])))
+    keys = runs(numbers.hashes, 20)
+    short = (keys % buckets) << np.uint64(32) | (keys // buckets) & np.uint64(0xFFFFFFFF)
+    order = np.argsort(short, kind="stable")
+    k = np.flatnonzero(short[order][1:] == short[order][:-1])[0]
+    first, second = (" ".join(map(str, range(i, i + 20))) for i in order[k : k + 2].tolist())
+    docs = spark.createDataFrame(list(enumerate([first, second, first, second])), "doc_id long, text string")
+    assert rows(substring_dedup.without_repeats(docs).select("doc_id", "text")) == {0: (0, first), 1: (1, second), 2: (2, ""), 3: (3, "")}
+
+
 def test_mix_meets_its_targets_and_repeats_itself(docs, no_docs, texts):
     mixed = mixing.mix(docs).collect()
     assert {r["doc_id"]: r["size"] for r in mixed} == {i: len(WORD.findall(t or "")) for i, t in texts.items()}

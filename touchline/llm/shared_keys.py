@@ -77,12 +77,14 @@ def _from_planes(data: bytes, kind: type[np.generic]) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).reshape(-1).view(kind)
 
 
-def pack(keys: np.ndarray, owners: np.ndarray, spots: np.ndarray, spread: np.ndarray, buckets: int) -> pa.RecordBatch:
+def pack(keys: np.ndarray, owners: np.ndarray, spots: np.ndarray, spread: np.ndarray, buckets: int,
+         kind: type[np.unsignedinteger] = np.uint32) -> pa.RecordBatch:
     """Pack postings into one row per bucket.
 
     A bucket and 32 bits stand for a key; two keys that agree in both count as
-    one, so callers treat what is found as candidates.  Keys with ``spread``
-    above 1 go to extra buckets by owner.
+    one, so callers treat what is found as candidates.  With ``kind`` uint64,
+    different keys stay different.  Keys with ``spread`` above 1 go to extra
+    buckets by owner.
     """
     bucket = (keys % np.uint64(buckets)).astype(np.int64)
     wide = np.flatnonzero(spread > 1)
@@ -90,16 +92,16 @@ def pack(keys: np.ndarray, owners: np.ndarray, spots: np.ndarray, spread: np.nda
     order = np.argsort(bucket, kind="stable")
     bucket = bucket[order]
     cuts = np.r_[np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1]]), len(bucket)] if len(bucket) else np.zeros(1, int)
-    columns = [np.ascontiguousarray(x[order]) for x in ((keys // np.uint64(buckets)).astype(np.uint32), owners, spots)]
+    columns = [np.ascontiguousarray(x[order]) for x in ((keys // np.uint64(buckets)).astype(kind), owners, spots)]
     return pa.record_batch(
         [pa.array(bucket[cuts[:-1]], pa.int32())] + [pa.array([_planes(c[a:b]) for a, b in zip(cuts[:-1], cuts[1:])], pa.binary()) for c in columns],
         names=["bucket", "keys", "owners", "spots"],
     )
 
 
-def unpack(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(key, owner, spot) arrays of the packed rows of one bucket."""
-    kinds = ("keys", np.uint32), ("owners", np.int64), ("spots", np.int32)
+def unpack(table: pa.Table, kind: type[np.unsignedinteger] = np.uint32) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(key, owner, spot) arrays of the rows of one bucket, packed with the same ``kind``."""
+    kinds = ("keys", kind), ("owners", np.int64), ("spots", np.int32)
     return tuple(np.concatenate([np.zeros(0, t), *[_from_planes(x, t) for x in table[c].to_pylist()]]) for c, t in kinds)
 
 

@@ -101,10 +101,11 @@ def _first_windows(marked: DataFrame, buckets: int) -> DataFrame:
                         starts.append(at.astype(np.int32))
             key, owner, start = np.concatenate(keys), np.concatenate(owners), np.concatenate(starts)
             first = _earliest(key, owner, start)
-            yield pack(key[first], owner[first], start[first], np.ones(len(first), np.int64), buckets)
+            # Equal keys are taken as equal windows below, so they keep all their bits.
+            yield pack(key[first], owner[first], start[first], np.ones(len(first), np.int64), buckets, np.uint64)
 
     def settle(table: pa.Table) -> pa.Table:
-        key, owner, start = unpack(table)
+        key, owner, start = unpack(table, np.uint64)
         first = _earliest(key, owner, start)
         return pa.table({"id": owner[first], "start": start[first]})
 
