@@ -159,6 +159,17 @@ def test_url_rules_and_model(spark):
     assert all(r[4] in ("allow", "block") for r in got.values())
 
 
+def test_url_model_knows_every_labelled_host(spark):
+    # Made-up hosts: only the labelled URLs of the same host tell whether a page without a rule is blocked.
+    rules = (url_filter.Rule("block", "com/x/"), url_filter.Rule("allow", "com/y/"))
+    urls = [f"http://h{host}.com/{'xy'[host % 2]}/{k}" for host in range(1000, 4000) for k in range(4)]
+    urls += [f"http://h{host}.com/z/5" for host in range(1000, 4000)]
+    judged = url_filter.judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), rules)
+    got = judged.where("rule IS NULL").select("host", "verdict").collect()
+    assert len(got) == 3000
+    assert sum((r["verdict"] == "block") == (int(r["host"][1:5]) % 2 == 0) for r in got) > 2900
+
+
 def test_token_counts_equal_the_library(docs, texts):
     from tokenizers import Tokenizer
 
