@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from touchline.llm import (exact_top_k, fingerprints, jaccard_join, mixing, sentence_pieces, shared_keys, substring_dedup, token_counts, toxicity,
                            url_filter, warc)
+from touchline.llm.staging import new_folder
 from touchline.llm.words import runs, word_slices
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -147,6 +148,16 @@ def test_archives_return_every_payload(spark):
     assert rows(warc.archived_pages(pages.limit(0))) == {}
 
 
+def test_archives_keep_each_payload_of_a_repeated_id(spark):
+    # Made-up pages: id 1 stands twice, once as a copy of page 2.
+    pages = spark.createDataFrame([(1, "http://a/1", "same"), (1, "http://a/1", "other"), (2, "http://a/2", "same")],
+                                  "page_id long, url string, html string")
+    folder = new_folder(spark, "archives")
+    warc.write_archives(pages, folder)
+    payloads = sorted(bytes(r["payload"]) for r in warc.read_archives(spark, folder).collect())
+    assert payloads == [b"", b"other", b"same"]
+
+
 def test_url_rules_and_model(spark):
     rules = (url_filter.Rule("allow", "com/"), url_filter.Rule("block", "bad.com/x/"))
     urls = ["http://A.com/p?q", "https://w.bad.com/x/1", "https://notbad.com/x/1", "http://a.com", None, "nothing", "ftp://h.org/a://b#c"]

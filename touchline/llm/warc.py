@@ -38,12 +38,14 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
     The others become revisit records that name it.  Payloads below
     ``least_bytes`` are always stored.  A NULL body is an empty payload, a
     NULL url leaves out its header.  Rows without an id are stored in full.
+    Rows may repeat an id; each keeps its own payload.
     """
     body = F.encode(F.coalesce(F.col(body_col), F.lit("")), "utf-8")
-    rows = pages.select(F.col(id_col).cast("long").alias("id"), F.col(url_col).alias("url"), body.alias("body"))
-    named = rows.where(F.octet_length("body") >= least_bytes).select("id", payload_digest(F.col("body")).alias("digest"))
+    rows = pages.select(F.col(id_col).cast("long").alias("id"), F.col(url_col).alias("url"), body.alias("body")).withColumn(
+        "digest", payload_digest(F.col("body")))
+    named = rows.where(F.octet_length("body") >= least_bytes).select("id", "digest")
     newest = named.groupBy("digest").agg(F.max("id").alias("stored"), F.count("*").alias("copies")).where("copies > 1")
-    revisits = keep(named.join(newest, "digest").where("id < stored").select("id", "stored").distinct(), "revisits")
+    revisits = keep(named.join(newest, "digest").where("id < stored").select("id", "digest", "stored").distinct(), "revisits")
     stored = F.col("stored").isNull()
     header = F.concat_ws(
         "\r\n",
@@ -51,12 +53,12 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
         F.concat(F.lit("WARC-Record-ID: <urn:page:"), F.col("id"), F.lit(">")),
         F.concat(F.lit("WARC-Refers-To: <urn:page:"), F.col("stored"), F.lit(">")),
         F.concat(F.lit("WARC-Target-URI: "), F.regexp_replace("url", r"[\r\n]+", " ")),
-        F.concat(F.lit("WARC-Payload-Digest: sha1:"), payload_digest(F.col("body"))),
+        F.concat(F.lit("WARC-Payload-Digest: sha1:"), F.col("digest")),
         F.concat(F.lit("X-Payload-Length: "), F.octet_length("body")),
         F.concat(F.lit("Content-Length: "), F.when(stored, F.octet_length("body")).otherwise(0)),
     )
     record = F.concat(header, F.lit(BLANK_LINE), F.when(stored, F.decode("body", "utf-8")).otherwise(""))
-    rows.join(revisits, "id", "left").select(record.alias("value")).write.option("lineSep", BLANK_LINE).text(folder)
+    rows.join(revisits, ["id", "digest"], "left").select(record.alias("value")).write.option("lineSep", BLANK_LINE).text(folder)
 
 
 def _segments(spark: SparkSession, folder: str, *more: Column) -> DataFrame:
