@@ -13,6 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from touchline.llm import (exact_top_k, fingerprints, jaccard_join, mixing, sentence_pieces, shared_keys, substring_dedup, token_counts, toxicity,
                            url_filter, warc)
 from touchline.llm.staging import new_folder
@@ -117,6 +118,17 @@ def test_windows_with_partly_equal_hashes_stay_apart(spark):
     assert rows(substring_dedup.without_repeats(docs).select("doc_id", "text")) == {0: (0, first), 1: (1, second), 2: (2, ""), 3: (3, "")}
 
 
+def test_copies_go_where_ids_repeat_or_are_missing(spark):
+    # Made-up texts; the last two share a passage of 25 words and an id.
+    a, b, passage, c, d = (" ".join(f"{name}{k}" for k in range(25)) for name in "abpcd")
+    data = [(1, a), (1, a), (1, b), (None, c), (None, c), (2, b), (3, f"{passage} {c[:40]}"), (3, f"{passage} {d}")]
+    docs = spark.createDataFrame([(i, t, 0, 0) for i, t in data], "doc_id long, text string, n_words long, n_chars long")
+    single = corpus_pipeline.without_near_copies(spark, docs, "")
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in single.collect()) == sorted([(1, a), (1, b), (0, c), *data[6:]])
+    cut = [r["text"] for r in corpus_pipeline.without_repeated_passages(spark, single, "").collect()]
+    assert len(cut) == 5 and sum(passage in text for text in cut) == 1
+
+
 def test_mix_meets_its_targets_and_repeats_itself(docs, no_docs, texts):
     mixed = mixing.mix(docs).collect()
     assert {r["doc_id"]: r["size"] for r in mixed} == {i: len(WORD.findall(t or "")) for i, t in texts.items()}
