@@ -221,9 +221,10 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    known, buckets = texts.where("id IS NOT NULL"), bucket_count(docs)
+    known = texts.where("id IS NOT NULL")
     profiles = keep(_profiles(texts), "shingle-profiles")
-    table = spark.sparkContext.broadcast(frequencies(profiles.where("part IS NOT NULL").select("part", "counts")))
+    counts = frequencies(profiles.where("part IS NOT NULL").select("part", "counts"))
+    table, buckets = spark.sparkContext.broadcast(counts), bucket_count(docs, counts.total)
     sizes = profiles.where("part IS NULL").select("id", "size", "class")
     heads = sizes.where("size > 0 AND id IS NOT NULL").groupBy("class").agg(F.min("id").alias("head"))
 

@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import (exact_top_k, fingerprints, jaccard_join, mixing, sentence_pieces, substring_dedup, token_counts, toxicity,
-                           url_filter, warc)
+from touchline.llm import (exact_top_k, fingerprints, jaccard_join, mixing, sentence_pieces, substring_dedup, suffix_dedup, token_alignment,
+                           token_counts, toxicity, url_filter, warc)
+from touchline.llm.staging import keep
 from touchline.llm.url_filter import Rule
 
 # What a crawl of the sample hosts may keep.
@@ -78,3 +79,21 @@ def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
     held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2
     scored = toxicity.score_toxicity(read_table(spark, root, "documents").select("doc_id", "text"), read_table(spark, root, "labels"), ~held_out)
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def token_links(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two tokenizers align in every document, and how usual its links are in the whole corpus."""
+    aligned = token_alignment.align_tokens(read_table(spark, root, "documents"), tokenizer_path("byte_bpe_50k.json"),
+                                           tokenizer_path("piece_bpe_32k.model"))
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    stored = keep(aligned.select("doc_id", "n_a", "n_b", "n_groups", digest, "link_a", "link_b"), "token-links")
+    return token_alignment.weigh_links(stored).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def repeated_bytes(spark: SparkSession, root: str) -> DataFrame:
+    """How many bytes of each document belong to 100 bytes that stand earlier in the corpus, and a digest of the others."""
+    cut = suffix_dedup.without_repeated_bytes(read_table(spark, root, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
+                      F.sha2("kept", 256).alias("kept_sha256"))

@@ -20,13 +20,16 @@ CELL_BITS = 20
 PARTS = 16
 # Postings of one key that a bucket takes before the key is spread.
 KEY_LIMIT = 1 << 17
+# Postings that a bucket holds on average, at most.
+BUCKET_LIMIT = 1 << 20
 
 
 class Frequencies(NamedTuple):
-    """Per cell of the key space (the top 20 bits of a hash): a logarithmic level and a spread."""
+    """Per cell of the key space (the top 20 bits of a hash): a logarithmic level and a spread; and the number of all keys."""
 
     level: np.ndarray
     spread: np.ndarray
+    total: int
 
     def cells(self, keys: np.ndarray) -> np.ndarray:
         return (keys >> np.uint64(64 - CELL_BITS)).astype(np.int64)
@@ -61,6 +64,7 @@ def frequencies(counts: DataFrame) -> Frequencies:
     return Frequencies(
         np.minimum(4 * np.log2(cells + 1), 255).astype(np.uint8),
         np.minimum(1 + np.maximum(cells - usual, 0) // KEY_LIMIT, 60_000).astype(np.uint16),
+        int(cells.sum()),
     )
 
 
@@ -124,6 +128,6 @@ def shared(packed: DataFrame, buckets: int) -> DataFrame:
     return packed.groupBy("bucket").applyInArrow(find, "key long, owner long, spot int")
 
 
-def bucket_count(df: DataFrame) -> int:
-    """A few buckets for every shuffle partition of the session."""
-    return 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def bucket_count(df: DataFrame, postings: int) -> int:
+    """A few buckets for every shuffle partition of the session, and more if so many postings need them."""
+    return max(4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-postings // BUCKET_LIMIT))

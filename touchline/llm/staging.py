@@ -5,7 +5,10 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from touchline.operators.ids import number_rows
 from touchline.sources.sinks import shared_folder
 
 
@@ -20,3 +23,21 @@ def keep(df: DataFrame, name: str) -> DataFrame:
     path = new_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def with_own_ids(docs: DataFrame, id_col: str) -> tuple[DataFrame, str]:
+    """``docs`` and the name of a whole-number column that tells all rows apart.
+
+    That is ``id_col``, unless rows repeat it or lack it, or it holds no whole
+    numbers; then it is a new column, which follows ``id_col`` and puts rows
+    without one last.
+    """
+    whole = isinstance(docs.schema[id_col].dataType, (T.LongType, T.IntegerType, T.ShortType, T.ByteType))
+    if whole and docs.groupBy(F.col(id_col).alias("id")).count().where("count > 1 OR id IS NULL").isEmpty():
+        return docs, id_col
+    name = "row"
+    while name in docs.columns:
+        name += "_"
+    place = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("read"))
+    numbered = number_rows(docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), place.alias("place")), "place", "number")
+    return numbered.select("doc.*", F.col("number").alias(name)), name

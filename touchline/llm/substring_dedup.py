@@ -15,10 +15,12 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.llm.shared_keys import (CELL_BITS, COUNTS, PACKED, bucket_count, count_rows, frequencies, pack, shared, unpack)
+from touchline.llm.shared_keys import (CELL_BITS, COUNTS, PACKED, Frequencies, bucket_count, count_rows, frequencies, pack, shared,
+                                       unpack)
 from touchline.llm.words import Words, runs, word_slices
 
 WINDOW = 20
@@ -64,10 +66,8 @@ def _anchor_counts(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(scan, COUNTS)
 
 
-def _shared_anchors(texts: DataFrame) -> DataFrame:
+def _shared_anchors(texts: DataFrame, table: Broadcast[Frequencies], buckets: int) -> DataFrame:
     """(id, spots): per document, the word indexes of its anchors that occur elsewhere too."""
-    table = texts.sparkSession.sparkContext.broadcast(frequencies(_anchor_counts(texts)))
-    buckets = bucket_count(texts)
 
     def spread(keys: np.ndarray) -> np.ndarray:
         return table.value.spread[table.value.cells(keys)]
@@ -149,9 +149,11 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     rows = docs.select(*[F.col(f"`{c}`").cast("long").alias(n) if c == id_col else F.col(f"`{c}`") if c == n else F.col(f"`{c}`").alias(n)
                          for c, n in zip(columns, names)])
     known = rows.where("id IS NOT NULL")
-    spots = _shared_anchors(known)
+    counts = frequencies(_anchor_counts(known))
+    spots = _shared_anchors(known, docs.sparkSession.sparkContext.broadcast(counts), bucket_count(docs, counts.total))
     marked = known.join(spots, "id")
-    firsts = _first_windows(marked, bucket_count(docs))
+    # There are about as many windows as words.
+    firsts = _first_windows(marked, bucket_count(docs, counts.total * PERIOD // len(COVER)))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
