@@ -85,7 +85,8 @@ def _plan(sizes: DataFrame, weights: Sequence[float], share: float, most: float)
     cuts = _thresholds(sizes, targets).withColumnRenamed("source", "cut_source")
     return keep(targets.join(cuts, F.col("source").eqNullSafe(F.col("cut_source")), "left").select(
         F.col("source").alias("plan_source"), "source_size", "target", F.coalesce("copies", F.lit(0)).alias("copies"),
-        F.coalesce("below", F.lit(0)).alias("below")), "mix-plan")
+        # Where whole copies make up the target, no document is taken once more, not even an empty one.
+        F.when(F.col("target") > F.col("copies") * F.col("source_size"), F.col("below")).otherwise(0).alias("below")), "mix-plan")
 
 
 def _sizes(docs: DataFrame, id_col: str, text_col: str, source_col: str) -> DataFrame:

@@ -84,7 +84,7 @@ def _segments(spark: SparkSession, folder: str, *more: Column) -> DataFrame:
 
 
 def _field(header: Column, name: str) -> Column:
-    return F.nullif(F.regexp_extract(header, rf"(?im)^{name}:[ \t]*(.*?)[ \t]*\r?$", 1), F.lit(""))
+    return F.nullif(F.regexp_extract(header, rf"(?imd)^{name}:[ \t]*(.*?)[ \t]*\r?$", 1), F.lit(""))
 
 
 def _reached(candidates: DataFrame) -> DataFrame:
