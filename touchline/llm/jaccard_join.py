@@ -1,17 +1,21 @@
 """Link documents whose word 5-gram sets are similar, by a prefix-tree join over globally ordered sets.
 
 Every document becomes the set of its distinct shingles, ordered from the
-corpus's rarest to its most common.  Two sets with a Jaccard similarity of at
-least t share one of their rarest ``n - ceil(t * n) + 1`` shingles, so only
-those are looked up across documents.  Sets that may match are stored in a
-prefix tree, and a probing set walks it once: the overlap found along a branch
-is shared by all sets below it, and a branch ends where the remaining lengths
-can no longer reach the similarity.
+corpus's rarest to its most common.  Two similar sets share a shingle among
+the rarest of both, at most a quarter of each and less the closer they are in
+size, so only those are looked up across documents.  A passage that many
+documents share is common and comes last, and so do the shingles of a large
+group of near copies: those copies that differ too much to be linked don't
+meet there.  Sets that may match are stored in a prefix tree, and a probing set
+walks it once: the overlap found along a branch is shared by all sets below it,
+and a branch ends where the remaining lengths can no longer reach the
+similarity.
 
 The join is exact.  Documents with equal sets form one class and are compared
-once.  A first round compares each class with the one it shares most rare
-shingles with, which ties large groups of near copies together in linear work;
-the second compares every pair that still lies in different groups.
+once.  First each class is compared with one hub, the document most of whose
+rare shingles others have too.  That ties large groups of near copies together
+in linear work and is repeated while it finds links.  Last, every pair is
+compared that still lies in different groups.
 """
 
 from __future__ import annotations
@@ -31,8 +35,6 @@ from touchline.plans.chains import connected_labels
 
 SHINGLE_WORDS = 5
 PERCENT = 75
-# Similar sets share more than a fourth of their size within the part that is looked up.
-SHARED_PART = 4
 
 
 def shingle_sets(words: Words, size: int = SHINGLE_WORDS) -> Iterator[np.ndarray]:
@@ -60,13 +62,9 @@ def rare_first(shingles: np.ndarray, table: Frequencies) -> np.ndarray:
     return np.sort((level << np.uint64(56)) | (shingles >> np.uint64(8)))
 
 
-def common_needed(size: int) -> int:
-    """How many shingles a set shares with any similar one among the first ``prefix_length`` of both, at least."""
-    return 1 + size // SHARED_PART
-
-
 def prefix_length(size: int, percent: int = PERCENT) -> int:
-    return min(size, size - -(-percent * size // 100) + common_needed(size))
+    """How many of its rarest shingles a set of this size looks up."""
+    return size - -(-percent * size // 100) + 1
 
 
 def _profiles(texts: DataFrame) -> DataFrame:
@@ -94,24 +92,28 @@ def _profiles(texts: DataFrame) -> DataFrame:
 
 
 def _rare_postings(texts: DataFrame, table, buckets: int) -> DataFrame:
-    """The rare end of every text's set, packed by shingle; each task sends equal sets once."""
+    """The rare end of every text's set, packed by shingle; each task sends equal sets once.
+
+    The spot is how many rarer shingles the set has.
+    """
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         freq = table.value
         for batch in batches:
-            ids, keys, owners = batch["id"].to_pylist(), [np.zeros(0, np.uint64)], []
+            ids, keys, spots, owners = batch["id"].to_pylist(), [np.zeros(0, np.uint64)], [np.zeros(0, np.int32)], []
             for words in word_slices(batch["text"], lower=True):
                 for row, shingles in enumerate(shingle_sets(words), words.rows.start):
                     name = _class_of(shingles)
                     if name and name not in seen:
                         seen.add(name)
                         keys.append(rare_first(shingles, freq)[: prefix_length(len(shingles))])
+                        spots.append(np.arange(len(keys[-1]), dtype=np.int32))
                         owners.append(ids[row])
             flat = np.concatenate(keys)
             owner = np.repeat(np.array(owners, np.int64), [len(k) for k in keys[1:]])
             spread = freq.spread[freq.cells(flat << np.uint64(8))]
-            yield pack(flat, owner, np.zeros(len(flat), np.int32), spread, buckets)
+            yield pack(flat, owner, np.concatenate(spots), spread, buckets)
 
     return texts.mapInArrow(scan, PACKED)
 
@@ -178,35 +180,43 @@ def _matching(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return joined.select("src", "dst", "probe", "stored").mapInArrow(check, "src long, dst long")
 
 
-_SIZES_FIT = f"100 * least({{a}}, {{b}}) >= {PERCENT} * greatest({{a}}, {{b}})"
+# The largest set that can be similar to one of ``size`` shingles if a shingle with ``spot`` rarer ones is the rarest that both have:
+# similar sets share PERCENT / (100 + PERCENT) of the sum of their sizes.
+_REACH = f"{100 + PERCENT} * (size - spot) div {PERCENT} - size"
+# Whether two postings (id, size, reach) and (b_id, b_size, b_reach) of a shingle may belong to similar sets.
+_MAY_MATCH = f"100 * least(size, b_size) >= {PERCENT} * greatest(size, b_size) AND size <= b_reach AND b_size <= reach"
+
+
+def _grouped(postings: DataFrame, labels: DataFrame | None) -> DataFrame:
+    """``postings`` of shingles that documents of several groups have, with their group as ``label``."""
+    if labels is None:
+        return postings.withColumn("label", F.col("id"))
+    placed = postings.join(labels.withColumnRenamed("node", "id"), "id", "left").withColumn("label", F.coalesce("label", "id"))
+    open_keys = placed.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("key")
+    return placed.join(open_keys, "key", "left_semi")
 
 
-def _best_partners(postings: DataFrame) -> DataFrame:
-    """For each document, the first document of a shingle that it shares most rare shingles with."""
-    heads = postings.groupBy("key").agg(F.min_by(F.struct("id", "size"), "id").alias("h")).select(
-        "key", F.col("h.id").alias("src"), F.col("h.size").alias("src_size"))
-    counted = postings.join(heads, "key").where(f"id != src AND {_SIZES_FIT}".format(a="size", b="src_size")).groupBy("id", "src").count()
-    return counted.groupBy("id").agg(F.max_by("src", F.struct("count", "src")).alias("src")).select("src", F.col("id").alias("dst"))
+def _hub_pairs(postings: DataFrame) -> DataFrame:
+    """For each document, the hub of another group that it shares most shingles with."""
+    weight = postings.groupBy("id").agg((F.count("*") / F.max("size")).alias("weight"))
+    hubs = postings.join(weight, "id").groupBy("key").agg(F.max_by(F.struct("id", "size", "reach", "label"), F.struct("weight", "id")).alias("h")).select(
+        "key", *[F.col(f"h.{c}").alias(f"b_{c}") for c in ("id", "size", "reach", "label")])
+    counted = postings.join(hubs, "key").where(f"label != b_label AND {_MAY_MATCH}").groupBy("id", "b_id").count()
+    return counted.groupBy("id").agg(F.max_by("b_id", F.struct("count", "b_id")).alias("src")).select("src", F.col("id").alias("dst"))
 
 
-def _open_pairs(postings: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs that share enough rare shingles, could be similar by size and lie in different groups.
+def _open_pairs(postings: DataFrame) -> DataFrame:
+    """All pairs of documents of different groups that may be similar.
 
     Where one group holds most documents of a shingle, its members are paired
     only with the others.
     """
-    placed = postings.join(groups.withColumnRenamed("node", "id"), "id", "left").select(
-        "key", "id", "size", F.coalesce("label", "id").alias("label"))
-    per_group = placed.groupBy("key", "label").count().groupBy("key").agg(
-        F.max_by("label", F.struct("count", "label")).alias("largest"), F.count("*").alias("groups")).where("groups > 1")
-    several = placed.join(per_group.select("key", "largest"), "key")
-    a, b = several.where("label != largest"), several.select("key", *[F.col(c).alias(f"b_{c}") for c in ("id", "size", "label")])
+    largest = postings.groupBy("key", "label").count().groupBy("key").agg(F.max_by("label", F.struct("count", "label")).alias("largest"))
+    several = postings.join(largest, "key")
+    a, b = several.where("label != largest"), several.select("key", *[F.col(c).alias(f"b_{c}") for c in ("id", "size", "reach", "label")])
     # A pair outside the largest group is met from both sides, and counted from one.
     once = "label != b_label AND (b_label = largest OR id < b_id)"
-    pairs = a.join(b, "key").where(f"{once} AND {_SIZES_FIT}".format(a="size", b="b_size"))
-    counted = pairs.groupBy(F.least("id", "b_id").alias("src"), F.greatest("id", "b_id").alias("dst")).agg(
-        F.count("*").alias("shared"), F.min(F.least("size", "b_size")).alias("smaller"))
-    return counted.where(f"shared > smaller div {SHARED_PART}").select("src", "dst")
+    return a.join(b, "key").where(f"{once} AND {_MAY_MATCH}").select(F.least("id", "b_id").alias("src"), F.greatest("id", "b_id").alias("dst")).distinct()
 
 
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -228,20 +238,21 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     sizes = profiles.where("part IS NULL").select("id", "size", "class")
     heads = sizes.where("size > 0 AND id IS NOT NULL").groupBy("class").agg(F.min("id").alias("head"))
 
-    found = shared(_rare_postings(known, table, buckets), buckets).select("key", F.col("owner").alias("id"))
-    named = found.join(sizes, "id").join(heads, "class").select("key", F.col("head").alias("id"), "size").distinct()
-    postings = keep(named, "shared-shingles")
-    # Whoever is similar to anything shares at least so many rare shingles with others.
-    several = postings.groupBy("key").count().where("count > 1").select("key")
-    linkable = postings.join(several, "key", "left_semi").groupBy("id").agg(F.count("*").alias("n"), F.max("size").alias("size")).where(
-        f"n > ({PERCENT} * size div 100) div {SHARED_PART}").select("id")
-    postings = keep(postings.join(linkable, "id", "left_semi"), "linkable-shingles")
-    wanted = postings.select("id").distinct()
-    sets = keep(_stored_sets(known.join(wanted, "id", "left_semi"), table), "shingle-sets")
-
-    first = keep(_matching(_best_partners(postings), sets), "near-copies")
-    second = keep(_matching(_open_pairs(postings, connected_labels(first)), sets), "further-links")
-    labels = connected_labels(first.unionByName(second)).withColumnRenamed("node", "head")
+    found = shared(_rare_postings(known, table, buckets), buckets).select("key", F.col("owner").alias("id"), "spot")
+    named = found.join(sizes, "id").join(heads, "class").select("key", F.col("head").alias("id"), "size", F.expr(_REACH).alias("reach")).distinct()
+    several = named.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("key")
+    postings = keep(named.join(several, "key", "left_semi"), "shared-shingles")
+    sets = keep(_stored_sets(known.join(postings.select("id").distinct(), "id", "left_semi"), table), "shingle-sets")
+
+    links, labels = None, None
+    while True:
+        new = keep(_matching(_hub_pairs(_grouped(postings, labels)), sets), "near-copies")
+        if new.isEmpty():
+            break
+        links = new if links is None else links.unionByName(new)
+        labels = connected_labels(links)
+    last = keep(_matching(_open_pairs(_grouped(postings, labels)), sets), "further-links")
+    labels = connected_labels(last if links is None else links.unionByName(last)).withColumnRenamed("node", "head")
     members = heads.join(labels, "head", "left").select("class", F.coalesce("label", "head").alias("component"))
     return sizes.join(members, "class", "left").select(
         F.col("id").alias("doc_id"), F.col("size").alias("n_shingles"),
