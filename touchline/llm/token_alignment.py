@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from itertools import chain
 from typing import NamedTuple
 
@@ -30,7 +30,9 @@ from tokenizers import Tokenizer
 
 REMEMBERED = 250_000
 LONGEST_REMEMBERED = 64
-SLICE_BYTES = 1 << 20
+# Characters of text and new parts of it that are aligned together.
+SLICE = 1 << 20
+PARTS_AT_ONCE = 1 << 14
 # A space between two other white-space characters is cut off from neither.
 _JOINED = re.compile(r"\s \s")
 
@@ -91,25 +93,6 @@ def link_tokens(a_ends: np.ndarray, b_ends: np.ndarray, kind: str) -> tuple[np.n
     return a, b
 
 
-class WordIds(dict):
-    """Token ids by word, each with the space before it; what a worker has met is remembered up to a limit."""
-
-    def __init__(self, encode: Callable[[str], list[int]]):
-        super().__init__()
-        self.encode = encode
-
-    def __missing__(self, word: str) -> list[int]:
-        ids = self.encode(word)
-        if len(word) <= LONGEST_REMEMBERED:
-            if len(self) >= REMEMBERED:
-                self.clear()
-            self[word] = ids
-        return ids
-
-    def of(self, text: str, words: list[str] | None) -> list[int]:
-        return self.encode(text) if words is None else list(chain.from_iterable(map(self.__getitem__, words)))
-
-
 def byte_level_table(tokenizer: Tokenizer) -> list[bytes]:
     """The bytes of every id of a byte-level vocabulary, which writes unprintable bytes as characters from U+0100 on."""
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -122,33 +105,81 @@ def piece_table(model: model_format.ModelProto) -> list[bytes]:
     return [bytes([int(p.piece[3:5], 16)]) if p.type == p.BYTE else p.piece.replace("▁", " ").encode() for p in model.pieces]
 
 
+class Aligned(NamedTuple):
+    """A piece of text whose tokens end with it: numbers of A tokens and (times 2**32) B tokens, ids by group, linked id pairs as int32."""
+
+    tokens: int
+    groups: str
+    links: bytes
+
+
 class Aligner:
-    """One worker's pair of tokenizers."""
+    """One worker's pair of tokenizers, which remembers the words it has met."""
 
-    def __init__(self, definition: str, model: bytes):
+    def __init__(self, definition: str, model: bytes, links: str):
         tokenizer, spec = Tokenizer.from_str(definition), model_format.ModelProto.FromString(model)
         tokenizer.encode_special_tokens = True
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        self.tokenizer, self.processor, self.links = tokenizer, SentencePieceProcessor(model_proto=model), links
         self.bytes = byte_level_table(tokenizer), piece_table(spec)
         self.sizes = [np.array([len(x) for x in table]) for table in self.bytes]
-        self.a = WordIds(lambda text: tokenizer.encode(" " + text, add_special_tokens=False).ids)
-        self.b = WordIds(SentencePieceProcessor(model_proto=model).encode)
+        self.known: dict[str, Aligned | None] = {}
         # Words can be encoded one by one if no piece reaches over a space into the next one.
         rules = spec.normalizer_spec
         self.by_word = (rules.add_dummy_prefix and not rules.remove_extra_whitespaces and not rules.precompiled_charsmap
                         and not any(re.search("[^▁]▁", p.piece) for p in spec.pieces))
 
-    def encode(self, text: str) -> tuple[list[int], list[int]]:
-        """Both tokenizers' ids of a space and ``text``; none if either doesn't give back those bytes."""
+    def parts(self, text: str) -> list[str]:
+        """``text`` cut at spaces where both tokenizers cut it too, or whole."""
         words = text.split(" ")
-        if not self.by_word or "" in words or _JOINED.search(text):
-            words = None
-        wanted = b" " + text.encode()
-        both = self.a.of(text, words), self.b.of(text, words)
-        if text and all(b"".join(map(table.__getitem__, ids)) == wanted for table, ids in zip(self.bytes, both)):
-            return both
-        return [], []
+        if self.by_word and "" not in words and not _JOINED.search(text):
+            return words
+        return [text] if text else []
+
+    def align(self, texts: list[str]) -> list[Aligned | None]:
+        """The alignment of a space and each text; None if a text is empty or a tokenizer doesn't give back its bytes."""
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        parts = [self.parts(t) for t in texts]
+        new = list(set(chain.from_iterable(parts)).difference(self.known))
+        for start in range(0, len(new), PARTS_AT_ONCE):
+            self._learn(new[start : start + PARTS_AT_ONCE])
+        out = []
+        for some in parts:
+            found = list(map(self.known.__getitem__, some))
+            if not found or None in found:
+                out.append(None)
+            else:
+                tokens, groups, links = zip(*found)
+                out.append(Aligned(sum(tokens), ";".join(groups), b"".join(links)))
+        for part in new:
+            if len(part) > LONGEST_REMEMBERED:
+                del self.known[part]
+        return out
+
+    def _learn(self, parts: list[str]) -> None:
+        spaced = [" " + p for p in parts]
+        both = [e.ids for e in self.tokenizer.encode_batch_fast(spaced, add_special_tokens=False)], self.processor.encode(parts, num_threads=1)
+        whole = []
+        for part, text, a, b in zip(parts, spaced, *both):
+            wanted = text.encode()
+            if all(b"".join(map(table.__getitem__, ids)) == wanted for table, ids in zip(self.bytes, (a, b))):
+                whole.append((part, a, b))
+            else:
+                self.known[part] = None
+        # The parts form one run of bytes; both sides end where a part ends, so nothing reaches over.
+        tokens = [np.fromiter(chain.from_iterable(w[k] for w in whole), np.int64) for k in (1, 2)]
+        bounds = [np.cumsum([0, *(len(w[k]) for w in whole)]) for k in (1, 2)]
+        ends = [np.cumsum(sizes[t]) for sizes, t in zip(self.sizes, tokens)]
+        last = [np.isin(x, y, assume_unique=True) for x, y in (ends, ends[::-1])]
+        link_a, link_b = link_tokens(*ends, self.links)
+        text, groups = group_texts(*tokens, *last), np.r_[0, np.cumsum(last[0])][bounds[0]]
+        stops = np.r_[0, np.flatnonzero(np.frombuffer(text, np.uint8) == ord(";")) + 1][groups].tolist()
+        links = np.c_[tokens[0][link_a], tokens[1][link_b]].astype(np.int32).tobytes()
+        cuts = (8 * np.searchsorted(link_a, bounds[0])).tolist()
+        for k, (part, a, b) in enumerate(whole):
+            self.known[part] = Aligned(len(a) + (len(b) << 32), text[stops[k] : stops[k + 1] - 1].decode(), links[cuts[k] : cuts[k + 1]])
 
 
 _DIGITS = 10
@@ -190,33 +221,24 @@ def align_tokens(docs: DataFrame, tokenizer_file: str, model_file: str, links: s
     with open(tokenizer_file, encoding="utf-8") as definition, open(model_file, "rb") as model:
         files = docs.sparkSession.sparkContext.broadcast((definition.read(), model.read()))
 
-    def aligned(aligner: Aligner, ids: pa.Array, encoded: list[tuple[list[int], list[int]]]) -> pa.RecordBatch:
-        tokens = [np.fromiter(chain.from_iterable(e[k] for e in encoded), np.int64) for k in (0, 1)]
-        bounds = [np.cumsum([0, *(len(e[k]) for e in encoded)]) for k in (0, 1)]
-        # The slice is one run of bytes; both sides end where a text ends, so nothing reaches over.
-        ends = [np.cumsum(sizes[t]) for sizes, t in zip(aligner.sizes, tokens)]
-        last = [np.isin(x, y, assume_unique=True) for x, y in (ends, ends[::-1])]
-        link_a, link_b = link_tokens(*ends, links)
-        text, groups = group_texts(*tokens, *last), np.r_[0, np.cumsum(last[0])][bounds[0]]
-        stops = np.r_[0, np.flatnonzero(np.frombuffer(text, np.uint8) == ord(";")) + 1][groups]
-        cuts = pa.array(np.searchsorted(link_a, bounds[0]), pa.int32())
-        lists = [pa.ListArray.from_arrays(cuts, pa.array(t[x], pa.int32())) for t, x in zip(tokens, (link_a, link_b))]
-        return pa.record_batch([
-            ids, *(pa.array(np.diff(x), pa.int64()) for x in (*bounds, groups)),
-            pa.array([text[a : max(a, b - 1)].decode() for a, b in zip(stops[:-1].tolist(), stops[1:].tolist())], pa.string()), *lists], names=names)
-
     def align(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        aligner = Aligner(*files.value)
+        aligner, none = Aligner(*files.value, links), Aligned(0, "", b"")
         for batch in batches:
-            start, size, encoded = 0, 0, []
+            start, size, texts = 0, 0, []
             for row, text in enumerate(batch["text"], 1):
-                text = text.as_py() or ""
-                encoded.append(aligner.encode(text))
-                size += len(text)
-                if size >= SLICE_BYTES or row == batch.num_rows:
-                    yield aligned(aligner, batch["doc_id"].slice(start, row - start), encoded)
-                    start, size, encoded = row, 0, []
+                texts.append(text.as_py() or "")
+                size += len(texts[-1])
+                if size < SLICE and row < batch.num_rows:
+                    continue
+                tokens, groups, found = zip(*(x or none for x in aligner.align(texts)))
+                pairs = np.frombuffer(b"".join(found), np.int32).reshape(-1, 2)
+                cuts = pa.array(np.cumsum([0, *(len(x) // 8 for x in found)]), pa.int32())
+                yield pa.record_batch([
+                    batch["doc_id"].slice(start, len(texts)), pa.array([t & 0xFFFFFFFF for t in tokens], pa.int64()),
+                    pa.array([t >> 32 for t in tokens], pa.int64()), pa.array([g.count(";") + 1 if g else 0 for g in groups], pa.int64()),
+                    pa.array(groups, pa.string()), *(pa.ListArray.from_arrays(cuts, pa.array(pairs[:, k])) for k in (0, 1))], names=names)
+                start, size, texts = row, 0, []
 
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     schema = f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, {ALIGNED}"
