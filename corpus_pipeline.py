@@ -7,38 +7,27 @@ from pyspark.sql import functions as F
 
 from touchline.llm import jaccard_join, mixing, sentence_pieces, substring_dedup, toxicity
 from touchline.llm.queries import read_table, tokenizer_path
-from touchline.llm.staging import keep
-from touchline.operators.ids import number_rows
+from touchline.llm.staging import keep, with_own_ids
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the toxicity model, trained on ``labels``, rejects."""
-    scored = toxicity.score_toxicity(docs, read_table(spark, sf_dir, "labels"))
-    return scored.where("predicted = 0").select(*docs.columns)
-
-
-def with_own_ids(docs: DataFrame) -> tuple[DataFrame, str]:
-    """``docs`` and the name of a column that tells all rows apart.
-
-    That is ``doc_id``, unless rows repeat it or lack it; then it is a new
-    column ``row``, which follows ``doc_id`` and puts rows without one last.
-    """
-    if docs.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").isEmpty():
-        return docs, "doc_id"
-    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.monotonically_increasing_id().alias("read"))
-    return number_rows(docs.withColumn("place", place), "place", "row").drop("place"), "row"
+    # The documents may have columns named like the model's own.
+    aside = {c: f"own {c}" for c in ("score", "predicted") if c in docs.columns}
+    scored = toxicity.score_toxicity(docs.withColumnsRenamed(aside), read_table(spark, sf_dir, "labels"))
+    return scored.where("predicted = 0").drop("score", "predicted").withColumnsRenamed({new: old for old, new in aside.items()}).select(*docs.columns)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near copies, keep one row of the smallest id."""
-    rows, own = with_own_ids(docs)
+    rows, own = with_own_ids(docs, "doc_id")
     copies = jaccard_join.similar_documents(rows, own).where("doc_id <> component_id").select(F.col("doc_id").alias(own))
     return rows.join(copies, own, "left_anti").select(*docs.columns)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 20 words or more that stand earlier in the corpus."""
-    rows, own = with_own_ids(docs)
+    rows, own = with_own_ids(docs, "doc_id")
     return substring_dedup.without_repeats(rows, own).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
