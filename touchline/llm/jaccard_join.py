@@ -162,8 +162,12 @@ def tree_matches(probe: bytes, stored: list[bytes], percent: int = PERCENT) -> l
 
 def _matching(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The (src, dst) pairs of ids whose sets are similar; rows of one ``src`` arrive together and share a tree."""
-    joined = pairs.join(sets.select(F.col("id").alias("dst"), F.col("tokens").alias("stored")), "dst").join(
-        sets.select(F.col("id").alias("src"), F.col("tokens").alias("probe")), "src"
+    # Stored first, so that the planner sees how many there are and needn't shuffle all sets for a few pairs.
+    pairs = keep(pairs, "pairs")
+    ids = keep(pairs.select(F.explode(F.array("src", "dst")).alias("id")).distinct(), "paired-ids")
+    some = sets.join(ids, "id", "left_semi")
+    joined = pairs.join(some.select(F.col("id").alias("dst"), F.col("tokens").alias("stored")), "dst").join(
+        some.select(F.col("id").alias("src"), F.col("tokens").alias("probe")), "src"
     )
 
     def check(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -28,11 +28,11 @@ from sentencepiece import SentencePieceProcessor
 from sentencepiece import sentencepiece_model_pb2 as model_format
 from tokenizers import Tokenizer
 
-REMEMBERED = 250_000
+REMEMBERED = 200_000
 LONGEST_REMEMBERED = 64
 # Characters of text and new parts of it that are aligned together.
-SLICE = 1 << 20
-PARTS_AT_ONCE = 1 << 14
+SLICE = 1 << 18
+PARTS_AT_ONCE = 1 << 12
 # A space between two other white-space characters is cut off from neither.
 _JOINED = re.compile(r"\s \s")
 
@@ -105,12 +105,9 @@ def piece_table(model: model_format.ModelProto) -> list[bytes]:
     return [bytes([int(p.piece[3:5], 16)]) if p.type == p.BYTE else p.piece.replace("▁", " ").encode() for p in model.pieces]
 
 
-class Aligned(NamedTuple):
-    """A piece of text whose tokens end with it: numbers of A tokens and (times 2**32) B tokens, ids by group, linked id pairs as int32."""
-
-    tokens: int
-    groups: str
-    links: bytes
+# A piece of text whose tokens end with it: the number of A tokens plus 2**32 times that of B tokens, the ids by group, and linked id
+# pairs as int32.  Plain tuples of plain values cost the garbage collector nothing.
+Aligned = tuple[int, str, bytes]
 
 
 class Aligner:
@@ -152,7 +149,7 @@ class Aligner:
                 out.append(None)
             else:
                 tokens, groups, links = zip(*found)
-                out.append(Aligned(sum(tokens), ";".join(groups), b"".join(links)))
+                out.append((sum(tokens), ";".join(groups), b"".join(links)))
         for part in new:
             if len(part) > LONGEST_REMEMBERED:
                 del self.known[part]
@@ -179,7 +176,7 @@ class Aligner:
         links = np.c_[tokens[0][link_a], tokens[1][link_b]].astype(np.int32).tobytes()
         cuts = (8 * np.searchsorted(link_a, bounds[0])).tolist()
         for k, (part, a, b) in enumerate(whole):
-            self.known[part] = Aligned(len(a) + (len(b) << 32), text[stops[k] : stops[k + 1] - 1].decode(), links[cuts[k] : cuts[k + 1]])
+            self.known[part] = len(a) + (len(b) << 32), text[stops[k] : stops[k + 1] - 1].decode(), links[cuts[k] : cuts[k + 1]]
 
 
 _DIGITS = 10
@@ -223,7 +220,7 @@ def align_tokens(docs: DataFrame, tokenizer_file: str, model_file: str, links: s
 
     def align(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        aligner, none = Aligner(*files.value, links), Aligned(0, "", b"")
+        aligner, none = Aligner(*files.value, links), (0, "", b"")
         for batch in batches:
             start, size, texts = 0, 0, []
             for row, text in enumerate(batch["text"], 1):
