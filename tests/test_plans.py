@@ -56,12 +56,25 @@ def test_latest_per_key_combines_before_the_shuffle(spark, sf001, name):
 
 
 def test_stat_line_sums_combine_before_the_shuffle(spark, sf001):
-    from touchline.plans import workflows
+    from touchline.plans import validation, workflows
     from touchline.sources.league import read_league, read_stat_lines
 
-    deltas, _ = workflows.stat_line_deltas(read_stat_lines(spark, sf001), read_league(spark, sf001).performance)
+    checked = validation.validate_stat_lines(read_stat_lines(spark, sf001)).checkpoint()
+    deltas, rejected = workflows.stat_line_deltas(checked, read_league(spark, sf001).performance)
     plan = _plan(deltas)
     assert "partial_count" in plan and "partial_sum" in plan
+    # The patterns that validate a line run once, before the lines are stored.
+    assert "RLIKE" not in (plan + _plan(rejected)).upper() and "regexp" not in plan + _plan(rejected)
+
+
+def test_stat_lines_are_validated_once(spark, sf001, scratch, monkeypatch):
+    from touchline.plans import validation, workflows
+    from touchline.sources.league import read_league, read_stat_lines
+
+    calls, check = [], validation.validate_stat_lines
+    monkeypatch.setattr(validation, "validate_stat_lines", lambda lines: calls.append(1) or check(lines))
+    workflows.apply_stat_lines(read_league(spark, sf001), read_stat_lines(spark, sf001), scratch + "/run")
+    assert len(calls) == 1
 
 
 def test_recent_form_limits_each_club_before_the_shuffle(spark, sf001):

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from touchline import jobs
-from touchline.plans import teams, workflows
+from touchline.plans import validation, teams, workflows
 from touchline.sources.league import read_league, read_stat_lines
 from touchline.streaming import jobs as streams
 from touchline.streaming.batchlog import BatchLog
@@ -57,7 +57,7 @@ def test_stat_line_stream_survives_restart_and_replay(spark, sf001, duck, run_ro
     result = streams.current_performance(spark, lg.performance, folders)
     assert_same_rows(result, duck, workflows.APPLY_STAT_LINES_SQL)
     rejected = log.read("quarantine").count()
-    batch_rejected = workflows.stat_line_deltas(lines, lg.performance)[1].count()
+    batch_rejected = workflows.stat_line_deltas(validation.validate_stat_lines(lines), lg.performance)[1].count()
     assert rejected == batch_rejected
 
 

@@ -167,15 +167,17 @@ def test_remove_teams(spark, sample, forms_rows):
         elif tid not in clubs:
             want[r["request_id"]] = ("unknown_team", 0)
         else:
-            members = {c["player_id"] for c in state["contract"] if c["team_id"] == tid and c["player_id"] in state["player"]}
+            members = {c["player_id"] for c in state["contract"] if c["team_id"] == tid}
+            want[r["request_id"]] = (None, len(members & set(state["player"])))
             for pid in members:
                 _remove_player(state, pid)
             clubs.discard(tid)
-            want[r["request_id"]] = (None, len(members))
     res = workflows.remove_teams(read_league(spark, sample), read_forms(spark, sample), _folder())
     assert {r.request_id: (r.reject_reason, r.removed_players) for r in res.outcome.collect()} == want
     assert {r.team_id for r in res.league.team.collect()} == clubs
     assert res.league.contract.count() == len(state["contract"])
+    relegated = {r.team_id for r in res.outcome.collect() if r.reject_reason is None}
+    assert relegated.isdisjoint(r.team_id for r in res.league.contract.select("team_id").collect())
 
 
 def test_register_teams(spark, sample, forms_rows):

@@ -4,46 +4,47 @@ These are the entry points a scheduler calls.  Each reads the tables it needs
 with their declared schemas and returns the lazy result; workflows also write
 their new tables under the session's checkpoint folder.  Streams keep their
 progress in ``folder``; one that is run again on the same folder goes on where
-it stopped.
+it stopped.  ``as_of`` is the instant a job takes for now.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.plans import chains, dashboard, models, market, players, quality, sketches, squads, teams, validation, workflows
-from touchline.sources import curate, statements
+from touchline.plans import (chains, dashboard, models, market, players, quality, repair, shortlist, sketches, squads, teams, transfer_day as transfers,
+                             validation, workflows)
+from touchline.sources import curate, statements, versions
 from touchline.streaming import jobs as streams
 from touchline.sources.league import read_forms, read_league, read_stat_lines
 from touchline.sources.sinks import new_run_folder
 
 
-def squad_overview(spark: SparkSession, root: str) -> DataFrame:
-    return players.squad_overview(read_league(spark, root))
+def squad_overview(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    return players.squad_overview(read_league(spark, root), as_of=as_of)
 
 
-def expiring_contracts(spark: SparkSession, root: str) -> DataFrame:
-    return players.expiring_contracts(read_league(spark, root))
+def expiring_contracts(spark: SparkSession, root: str, as_of=None, months: int = 3) -> DataFrame:
+    return players.expiring_contracts(read_league(spark, root), as_of=as_of, months=months)
 
 
-def expiring_soon(spark: SparkSession, root: str) -> DataFrame:
-    return players.expiring_soon(read_league(spark, root))
+def expiring_soon(spark: SparkSession, root: str, as_of=None, months: int = 3) -> DataFrame:
+    return players.expiring_soon(read_league(spark, root), as_of=as_of, months=months)
 
 
-def bid_inputs(spark: SparkSession, root: str) -> DataFrame:
-    return players.bid_inputs(read_league(spark, root))
+def bid_inputs(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    return players.bid_inputs(read_league(spark, root), as_of=as_of)
 
 
-def player_rates(spark: SparkSession, root: str) -> DataFrame:
-    return players.player_rates(read_league(spark, root))
+def player_rates(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    return players.player_rates(read_league(spark, root), as_of=as_of)
 
 
-def estimate_bid(spark: SparkSession, root: str) -> DataFrame:
-    return players.estimate_bid(read_league(spark, root))
+def estimate_bid(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    return players.estimate_bid(read_league(spark, root), as_of=as_of)
 
 
-def estimate_bid_corrected(spark: SparkSession, root: str) -> DataFrame:
-    return players.estimate_bid(read_league(spark, root), corrected=True)
+def estimate_bid_corrected(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    return players.estimate_bid(read_league(spark, root), corrected=True, as_of=as_of)
 
 
 def player_career_totals(spark: SparkSession, root: str) -> DataFrame:
@@ -58,12 +59,12 @@ def player_current_team(spark: SparkSession, root: str) -> DataFrame:
     return players.player_current_team(read_league(spark, root))
 
 
-def bid_candidates(spark: SparkSession, root: str) -> DataFrame:
-    return players.bid_candidates(read_league(spark, root))
+def bid_candidates(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    return players.bid_candidates(read_league(spark, root), as_of=as_of)
 
 
-def team_roster(spark: SparkSession, root: str) -> DataFrame:
-    return players.team_roster(read_league(spark, root))
+def team_roster(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    return players.team_roster(read_league(spark, root), as_of=as_of)
 
 
 def top_scorers(spark: SparkSession, root: str) -> DataFrame:
@@ -86,12 +87,12 @@ def team_record_corrected(spark: SparkSession, root: str) -> DataFrame:
     return teams.team_record(read_league(spark, root), corrected=True)
 
 
-def team_season_record(spark: SparkSession, root: str) -> DataFrame:
-    return teams.team_season_record(read_league(spark, root))
+def team_season_record(spark: SparkSession, root: str, season: int = 2024) -> DataFrame:
+    return teams.team_season_record(read_league(spark, root), season=season)
 
 
-def team_season_record_corrected(spark: SparkSession, root: str) -> DataFrame:
-    return teams.team_season_record(read_league(spark, root), corrected=True)
+def team_season_record_corrected(spark: SparkSession, root: str, season: int = 2024) -> DataFrame:
+    return teams.team_season_record(read_league(spark, root), corrected=True, season=season)
 
 
 def team_ratings(spark: SparkSession, root: str) -> DataFrame:
@@ -134,24 +135,24 @@ def recent_form(spark: SparkSession, root: str) -> DataFrame:
     return teams.recent_form(read_league(spark, root))
 
 
-def team_wage_bill(spark: SparkSession, root: str) -> DataFrame:
-    return teams.team_wage_bill(read_league(spark, root))
+def team_wage_bill(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    return teams.team_wage_bill(read_league(spark, root), as_of=as_of)
 
 
 def team_transfer_balance(spark: SparkSession, root: str) -> DataFrame:
     return teams.team_transfer_balance(read_league(spark, root))
 
 
-def squad_age_profile(spark: SparkSession, root: str) -> DataFrame:
-    return teams.squad_age_profile(read_league(spark, root))
+def squad_age_profile(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    return teams.squad_age_profile(read_league(spark, root), as_of=as_of)
 
 
-def upcoming_matches(spark: SparkSession, root: str) -> DataFrame:
-    return teams.upcoming_matches(read_league(spark, root))
+def upcoming_matches(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    return teams.upcoming_matches(read_league(spark, root), as_of=as_of)
 
 
-def match_rosters(spark: SparkSession, root: str) -> DataFrame:
-    return teams.match_rosters(read_league(spark, root))
+def match_rosters(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    return teams.match_rosters(read_league(spark, root), as_of=as_of)
 
 
 def pending_offers(spark: SparkSession, root: str) -> DataFrame:
@@ -166,20 +167,20 @@ def unmatched_offers(spark: SparkSession, root: str) -> DataFrame:
     return market.unmatched_offers(read_league(spark, root))
 
 
-def offer_team_squad(spark: SparkSession, root: str) -> DataFrame:
-    return market.offer_team_squad(read_league(spark, root))
+def offer_team_squad(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    return market.offer_team_squad(read_league(spark, root), as_of=as_of)
 
 
-def offer_review(spark: SparkSession, root: str) -> DataFrame:
-    return market.offer_review(read_league(spark, root))
+def offer_review(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    return market.offer_review(read_league(spark, root), as_of=as_of)
 
 
 def transfer_history(spark: SparkSession, root: str) -> DataFrame:
     return market.transfer_history(read_league(spark, root))
 
 
-def player_market_profile(spark: SparkSession, root: str) -> DataFrame:
-    return market.player_market_profile(read_league(spark, root))
+def player_market_profile(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    return market.player_market_profile(read_league(spark, root), as_of=as_of)
 
 
 def resolve_accounts(spark: SparkSession, root: str) -> DataFrame:
@@ -222,9 +223,9 @@ def check_request_ids(spark: SparkSession, root: str) -> DataFrame:
     return validation.check_request_ids(read_league(spark, root), read_forms(spark, root))
 
 
-def register_players(spark: SparkSession, root: str) -> DataFrame:
+def register_players(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Apply the batch; the new tables land in a fresh folder under the checkpoint folder."""
-    result = workflows.register_players(read_league(spark, root), read_forms(spark, root), new_run_folder(spark, "register_players"))
+    result = workflows.register_players(read_league(spark, root), read_forms(spark, root), new_run_folder(spark, "register_players"), as_of=as_of)
     return result.outcome
 
 
@@ -234,9 +235,9 @@ def register_teams(spark: SparkSession, root: str) -> DataFrame:
     return result.outcome
 
 
-def record_matches(spark: SparkSession, root: str) -> DataFrame:
+def record_matches(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Apply the batch; the new tables land in a fresh folder under the checkpoint folder."""
-    result = workflows.record_matches(read_league(spark, root), read_forms(spark, root), new_run_folder(spark, "record_matches"))
+    result = workflows.record_matches(read_league(spark, root), read_forms(spark, root), new_run_folder(spark, "record_matches"), as_of=as_of)
     return result.outcome
 
 
@@ -246,9 +247,9 @@ def place_offers(spark: SparkSession, root: str) -> DataFrame:
     return result.outcome
 
 
-def accept_offers(spark: SparkSession, root: str) -> DataFrame:
+def accept_offers(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Apply the batch; the new tables land in a fresh folder under the checkpoint folder."""
-    result = workflows.accept_offers(read_league(spark, root), read_forms(spark, root), new_run_folder(spark, "accept_offers"))
+    result = workflows.accept_offers(read_league(spark, root), read_forms(spark, root), new_run_folder(spark, "accept_offers"), as_of=as_of)
     return result.outcome
 
 
@@ -330,10 +331,10 @@ def transfer_fee_model(spark: SparkSession, root: str) -> DataFrame:
     return models.transfer_fee_model(read_league(spark, root))
 
 
-def apply_form_log(spark: SparkSession, root: str) -> DataFrame:
+def apply_form_log(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Apply the day's forms and stat lines; returns each form's outcome and each rejected stat line."""
     result = workflows.apply_form_log(read_league(spark, root), read_forms(spark, root), read_stat_lines(spark, root),
-                                      new_run_folder(spark, "apply_form_log"))
+                                      new_run_folder(spark, "apply_form_log"), as_of=as_of)
     return result.outcome
 
 
@@ -345,8 +346,8 @@ def season_on_season(spark: SparkSession, root: str) -> DataFrame:
     return players.season_on_season(read_league(spark, root))
 
 
-def squad_market_value(spark: SparkSession, root: str) -> DataFrame:
-    return market.squad_market_value(read_league(spark, root))
+def squad_market_value(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    return market.squad_market_value(read_league(spark, root), as_of=as_of)
 
 
 def transfer_market_by_season(spark: SparkSession, root: str) -> DataFrame:
@@ -365,9 +366,33 @@ def match_day_squads(spark: SparkSession, root: str) -> DataFrame:
     return squads.match_day_squads(read_league(spark, root))
 
 
-def offer_squad_fit(spark: SparkSession, root: str) -> DataFrame:
-    return squads.offer_squad_fit(read_league(spark, root))
+def offer_squad_fit(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    return squads.offer_squad_fit(read_league(spark, root), as_of=as_of)
 
 
 def player_season_clubs(spark: SparkSession, root: str) -> DataFrame:
     return squads.player_season_clubs(read_league(spark, root))
+
+
+def transfer_day(spark: SparkSession, root: str, as_of=None, store: str | None = None) -> DataFrame:
+    """Apply the acceptance forms of ``root`` and publish the league in ``store``, by default a fresh folder.
+
+    The forms apply to the newest league of the store, or to that of ``root`` if the store is new.
+    """
+    run = new_run_folder(spark, "transfer_day")
+    league = versions.newest(spark, store) if store else root
+    lg = read_league(spark, root if league == store else league)
+    return transfers.transfer_day(lg, read_forms(spark, root), run, store or f"{run}/store", as_of)
+
+
+def repair_league(spark: SparkSession, root: str) -> DataFrame:
+    """Write a league without broken keys and references, and the rows set aside, to a fresh folder; counts both."""
+    return repair.repair_league(read_league(spark, root), new_run_folder(spark, "repair_league"))
+
+
+def replacement_shortlist(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    return shortlist.replacement_shortlist(read_league(spark, root), as_of=as_of)
+
+
+def club_strength_ratings(spark: SparkSession, root: str) -> DataFrame:
+    return models.club_strength_ratings(read_league(spark, root))

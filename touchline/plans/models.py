@@ -9,16 +9,19 @@ by the number of calendar days, however many matches a club plays.
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from touchline.operators.ids import number_rows
 from touchline.operators.sides import team_sides
 from touchline.sources.league import League
 from touchline.sources.schemas import COUNTERS
@@ -273,3 +276,45 @@ def club_strengths(lg: League, reg: float = 0.01) -> DataFrame:
         F.lit(scale * model.intercept).alias("home_advantage"),
         "matches",
     )
+
+
+def club_strength_ratings(lg: League) -> DataFrame:
+    """One strength per club and a common home advantage, fitted over all played matches at once.
+
+    The home club wins with the chance 1 / (1 + exp(-(h + home - away))); a
+    draw counts as half a win.  Strengths and h are the only minimum of the
+    logistic loss over all matches plus half the sum of their squares.
+    Matches between the same clubs are counted first, so the fit reads at most
+    four rows per ordered pair of clubs.
+    """
+    played = lg.match_team.where(
+        (F.col("home_team_id") != F.col("away_team_id")) & F.col("result").isin(F.lit(0), F.col("home_team_id"), F.col("away_team_id")))
+    counted = played.groupBy("home_team_id", "away_team_id").agg(
+        F.count("*").alias("n"), F.sum(F.when(F.col("result") == 0, 0.5).when(F.col("result") == F.col("home_team_id"), 1.0).otherwise(0.0)).alias("won"))
+    sides = team_sides(played).groupBy("team_id").agg(F.count("*").alias("matches"))
+    clubs = number_rows(sides, "team_id", "place").persist()
+    size = clubs.count()
+    if not size:
+        return clubs.select("team_id", F.lit(1500.0).alias("rating"), "matches", F.lit(0.5).alias("home_chance"))
+
+    @F.udf(VectorUDT())
+    def difference(sign, home, away):
+        return Vectors.sparse(size + 1, {0: sign, home: sign, away: -sign})
+
+    places = clubs.select("team_id", F.col("place").cast("int").alias("place"))
+    pairs = counted.join(places.toDF("home_team_id", "home"), "home_team_id").join(places.toDF("away_team_id", "away"), "away_team_id")
+    # Half of the matches are seen from the away side: that changes no loss, but the library drops a home advantage that is 1 in every row.
+    seen = [F.struct(F.lit(sign).alias("sign"), F.lit(float(won == (sign > 0))).alias("label"), (weight / 2).alias("weight"))
+            for won, weight in ((True, F.col("won")), (False, F.col("n") - F.col("won"))) for sign in (1.0, -1.0)]
+    rows = pairs.select("home", "away", F.inline(F.array(*seen))).where("weight > 0").select(
+        difference("sign", "home", "away").alias("features"), "label", "weight").persist()
+    # The library divides the loss by the sum of weights.
+    total = rows.agg(F.sum("weight")).first()[0]
+    model = LogisticRegression(weightCol="weight", regParam=1.0 / total, fitIntercept=False, standardization=False, maxIter=1000,
+                               tol=1e-13, family="binomial").fit(rows)
+    rows.unpersist()
+    advantage, *strengths = model.coefficients.toArray().tolist()
+    found = lg.match_team.sparkSession.createDataFrame(list(enumerate(strengths, 1)), "place long, strength double")
+    return clubs.join(found, "place").select(
+        "team_id", (F.lit(1500.0) + F.col("strength") * 400 / math.log(10)).alias("rating"), "matches",
+        F.lit(1 / (1 + math.exp(-advantage))).alias("home_chance"))

@@ -342,7 +342,10 @@ def remove_teams(lg: League, forms: DataFrame, folder: str) -> WorkflowResult:
     """Relegate clubs: remove every player who ever had a contract there, then the club and its login.
 
     A player linked to several relegated clubs is removed by the earliest
-    request.  Matches and offers naming the club stay.
+    request.  Ids in contracts that name no player row lose their contracts
+    and other rows as well, so no contract is left at a relegated club;
+    ``removed_players`` counts player rows only.  Matches and offers naming
+    the club stay.
     """
     spark = forms.sparkSession
     known = lg.clubs_side(lg.team.select(F.col("team_id").alias("target_id"), F.lit(True).alias("found")))
@@ -350,14 +353,13 @@ def remove_teams(lg: League, forms: DataFrame, folder: str) -> WorkflowResult:
     relegated = resolved.where(F.col(REASON).isNull()).select(F.col("target_id").alias("team_id"), "request_id")
     removed = (
         lg.contract.select("player_id", "team_id").join(lg.clubs_side(relegated), "team_id")
-        .join(lg.player.select("player_id"), "player_id", "left_semi")
         .groupBy("player_id").agg(F.min("request_id").alias("request_id"))
     )
     tables, _ = _cascade(lg, removed)
     gone = relegated.select("team_id")
     tables["team"] = lg.team.join(gone, "team_id", "left_anti").select(*schemas.TEAM.fieldNames())
     tables["team_login"] = lg.team_login.join(gone, "team_id", "left_anti").select(*schemas.TEAM_LOGIN.fieldNames())
-    per_request = removed.groupBy("request_id").agg(F.count("*").alias("removed_players"))
+    per_request = lg.player.select("player_id").join(removed, "player_id").groupBy("request_id").agg(F.count("*").alias("removed_players"))
     resolved = resolved.join(per_request, "request_id", "left").withColumn(
         "removed_players", F.when(F.col(REASON).isNull(), F.col("removed_players")).otherwise(F.lit(0)).cast(LONG)
     ).fillna(0, ["removed_players"])
@@ -370,15 +372,15 @@ def players_with_stats(performance: DataFrame) -> DataFrame:
     return performance.select("player_id").distinct().withColumn("has_stats", F.lit(True))
 
 
-def stat_line_deltas(lines: DataFrame, performance: DataFrame, has_stats: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+def stat_line_deltas(checked: DataFrame, performance: DataFrame, has_stats: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Valid lines summed per player, and the rejected lines with their reason.
 
-    The lines are summed per player before anything else is joined, so a star
+    ``checked`` holds the lines as ``validate_stat_lines`` returns them.  It
+    is read several times, so the caller stores or caches it first.  The lines are summed per player before anything else is joined, so a star
     player with a large share of all lines is summed where the lines lie.
     ``has_stats`` (from ``players_with_stats``) may be passed in when it is
     reused across many batches.
     """
-    checked = validation.validate_stat_lines(lines)
     if has_stats is None:
         has_stats = players_with_stats(performance)
     valid = checked.where(F.col(REASON).isNull())
@@ -391,29 +393,61 @@ def stat_line_deltas(lines: DataFrame, performance: DataFrame, has_stats: DataFr
     return sums.join(has_stats, "player_id", "left_semi"), rejected
 
 
-def apply_deltas(performance: DataFrame, deltas: DataFrame) -> DataFrame:
-    """Add per-player line totals to every row of the player's greatest season; NULL counters stay NULL."""
+# Stored counters are INT.
+GREATEST_COUNTER = 2**31 - 1
+_ADDED = {"matches_played": "lines", **{c: f"d_{c}" for c in schemas.LINE_COUNTERS}}
+
+
+def _latest_with_deltas(performance: DataFrame, deltas: DataFrame) -> DataFrame:
+    """``performance`` with the deltas beside the rows of each player's greatest season, and ``fits``: whether every sum is an INT."""
     latest = performance.groupBy("player_id").agg(F.max("season").alias("season"))
-    target = latest.join(deltas, "player_id")
-    joined = performance.join(target, ["player_id", "season"], "left")
+    fits = F.lit(True)
+    for counter, added in _ADDED.items():
+        fits = fits & F.coalesce(F.col(counter).cast(LONG) + F.col(added) <= GREATEST_COUNTER, F.lit(True))
+    return performance.join(latest.join(deltas, "player_id"), ["player_id", "season"], "left").withColumn("fits", fits)
 
-    def bump(c: str, delta: Column) -> Column:
-        return F.when(delta.isNull(), F.col(c)).otherwise((F.col(c).cast(LONG) + delta).cast(INT)).alias(c)
 
-    return joined.select(
-        "player_id", "season", bump("matches_played", F.col("lines")),
-        *[bump(c, F.col(f"d_{c}")) for c in schemas.LINE_COUNTERS],
-    )
+def apply_deltas(performance: DataFrame, deltas: DataFrame) -> DataFrame:
+    """Add per-player line totals to every row of the player's greatest season.
+
+    NULL counters stay NULL.  A row whose sums exceed what a counter can hold
+    stays as it is.
+    """
+    def bump(counter: str, added: str) -> Column:
+        return F.when(F.col(added).isNotNull() & F.col("fits"), (F.col(counter).cast(LONG) + F.col(added)).cast(INT)).otherwise(
+            F.col(counter)).alias(counter)
+
+    return _latest_with_deltas(performance, deltas).select("player_id", "season", *[bump(c, d) for c, d in _ADDED.items()])
+
+
+def _too_large(performance: DataFrame, deltas: DataFrame) -> DataFrame | None:
+    """Players whose sums exceed what a counter can hold; None if the greatest numbers of both tables show that there are none."""
+    stored = performance.agg(F.max(F.greatest(*_ADDED))).first()[0] or 0
+    added = deltas.agg(F.max(F.greatest(*_ADDED.values()))).first()[0] or 0
+    if stored + added <= GREATEST_COUNTER:
+        return None
+    return _latest_with_deltas(performance, deltas).where("NOT fits").select("player_id").distinct()
 
 
 def apply_stat_lines(lg: League, lines: DataFrame, folder: str) -> WorkflowResult:
-    """Add every valid stat line to its player's latest season; one more match per line."""
+    """Add every valid stat line to its player's latest season; one more match per line.
+
+    Where a sum would exceed what a counter can hold, all lines of that
+    player are set aside as ``too_large``.
+    """
     spark = lines.sparkSession
-    deltas, rejected = stat_line_deltas(lines, lg.performance)
+    # Validation parses every field with patterns, so its result is stored and not worked out again for each use.
+    checked = _resolve(spark, folder, validation.validate_stat_lines(lines))
+    deltas, rejected = stat_line_deltas(checked, lg.performance)
     deltas_path = f"{folder}/deltas"
     write_table(deltas, deltas_path)
+    deltas = spark.read.parquet(deltas_path)
+    over = _too_large(lg.performance, deltas)
+    if over is not None:
+        valid = checked.where(F.col(REASON).isNull())
+        rejected = rejected.unionByName(valid.join(over, "player_id", "left_semi").withColumn(REASON, F.lit("too_large")))
     write_table(rejected, f"{folder}/rejected")
-    performance = apply_deltas(lg.performance, spark.read.parquet(deltas_path))
+    performance = apply_deltas(lg.performance, deltas)
     write_league(lg.replace(performance=performance), f"{folder}/league", ("performance",))
     new = table_scan(spark, f"{folder}/league", "performance")
     return WorkflowResult(new, lg.replace(performance=new), folder)
@@ -606,8 +640,8 @@ FROM d LEFT JOIN counts ON counts.request_id = d.request_id
 REMOVE_TEAMS_SQL = f"""
 WITH {_removal_sql('team_removal', 'SELECT team_id FROM team', 'unknown_team')},
 gone AS (SELECT c.player_id, MIN(d.request_id) AS request_id FROM contract c JOIN d ON d.target_id = c.team_id
-         WHERE d.reject_reason IS NULL AND c.player_id IN (SELECT player_id FROM player) GROUP BY c.player_id),
-per AS (SELECT request_id, COUNT(*) AS n FROM gone GROUP BY request_id)
+         WHERE d.reject_reason IS NULL GROUP BY c.player_id),
+per AS (SELECT g.request_id, COUNT(*) AS n FROM gone g JOIN player p ON p.player_id = g.player_id GROUP BY g.request_id)
 SELECT d.request_id, d.reject_reason, d.target_id AS team_id, COALESCE(per.n, 0) AS removed_players
 FROM d LEFT JOIN per ON per.request_id = d.request_id
 """
