@@ -160,12 +160,12 @@ def tree_matches(probe: bytes, stored: list[bytes], percent: int = PERCENT) -> l
     return found
 
 
-def _matching(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _matching(pairs: DataFrame, texts: DataFrame, table) -> DataFrame:
     """The (src, dst) pairs of ids whose sets are similar; rows of one ``src`` arrive together and share a tree."""
-    # Stored first, so that the planner sees how many there are and needn't shuffle all sets for a few pairs.
+    # Stored first, so that the planner sees how many there are and needn't shuffle all texts for a few pairs.
     pairs = keep(pairs, "pairs")
     ids = keep(pairs.select(F.explode(F.array("src", "dst")).alias("id")).distinct(), "paired-ids")
-    some = sets.join(ids, "id", "left_semi")
+    some = keep(_stored_sets(texts.join(ids, "id", "left_semi"), table), "shingle-sets")
     joined = pairs.join(some.select(F.col("id").alias("dst"), F.col("tokens").alias("stored")), "dst").join(
         some.select(F.col("id").alias("src"), F.col("tokens").alias("probe")), "src"
     )
@@ -244,18 +244,20 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     found = shared(_rare_postings(known, table, buckets), buckets).select("key", F.col("owner").alias("id"), "spot")
     named = found.join(sizes, "id").join(heads, "class").select("key", F.col("head").alias("id"), "size", F.expr(_REACH).alias("reach")).distinct()
-    several = named.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("key")
-    postings = keep(named.join(several, "key", "left_semi"), "shared-shingles")
-    sets = keep(_stored_sets(known.join(postings.select("id").distinct(), "id", "left_semi"), table), "shingle-sets")
+    # Most shared shingles belong to two documents, which can be told apart here if their sizes don't allow a link.
+    ends = [pick(F.struct("size", "reach", "id")).alias(name) for pick, name in ((F.min, "a"), (F.max, "b"))]
+    several = named.groupBy("key").agg(F.count("*").alias("n"), *ends).select(
+        "key", "n", "a.*", *[F.col(f"b.{c}").alias(f"b_{c}") for c in ("size", "reach", "id")]).where(f"n > 2 OR id <> b_id AND {_MAY_MATCH}")
+    postings = keep(named.join(several.select("key"), "key", "left_semi"), "shared-shingles")
 
     links, labels = None, None
     while True:
-        new = keep(_matching(_hub_pairs(_grouped(postings, labels)), sets), "near-copies")
+        new = keep(_matching(_hub_pairs(_grouped(postings, labels)), known, table), "near-copies")
         if new.isEmpty():
             break
         links = new if links is None else links.unionByName(new)
         labels = connected_labels(links)
-    last = keep(_matching(_open_pairs(_grouped(postings, labels)), sets), "further-links")
+    last = keep(_matching(_open_pairs(_grouped(postings, labels)), known, table), "further-links")
     labels = connected_labels(last if links is None else links.unionByName(last)).withColumnRenamed("node", "head")
     members = heads.join(labels, "head", "left").select("class", F.coalesce("label", "head").alias("component"))
     return sizes.join(members, "class", "left").select(
