@@ -107,7 +107,7 @@ def test_repeated_passages_equal_a_scan_in_order(docs, no_docs, texts):
 
 def test_windows_with_partly_equal_hashes_stay_apart(spark):
     # Made-up texts: 20 consecutive numbers each, chosen so that the hashes agree in the bucket and 32 more bits.
-    buckets = np.uint64(shared_keys.bucket_count(spark.range(1)))
+    buckets = np.uint64(shared_keys.bucket_count(spark.range(1), 0))
     numbers = next(word_slices(pa.array([" ".join(map(str, range(2_000_000)))])))
     keys = runs(numbers.hashes, 20)
     short = (keys % buckets) << np.uint64(32) | (keys // buckets) & np.uint64(0xFFFFFFFF)
