@@ -22,7 +22,7 @@ from pyspark.sql import SparkSession
 from touchline import jobs
 from touchline.sources.versions import newest
 
-OPTIONS = ("as_of", "season", "months", "store")
+OPTIONS = ("as_of", "season", "months", "store", "old", "new")
 
 
 def job_names() -> list[str]:
@@ -41,6 +41,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--season", type=int, help="the season to report")
     parser.add_argument("--months", type=int, help="how many months ahead to look")
     parser.add_argument("--store", help="where to publish the changed league")
+    parser.add_argument("--old", help="the league to compare with, a folder or a store")
+    parser.add_argument("--new", help="the league to compare, a folder or a store")
     args = parser.parse_args(argv)
     job = getattr(jobs, args.job)
     given = {name: getattr(args, name) for name in OPTIONS if getattr(args, name) is not None}

@@ -27,6 +27,11 @@ def loose_name(c: Column) -> Column:
     return F.lower(F.regexp_replace(c, r" +$", ""))
 
 
+def plain_name(c: Column | str) -> Column:
+    """A name without surrounding white space, with single spaces inside, in lower case."""
+    return F.lower(F.regexp_replace(strip_ws(c), rf"{_WS}+", " "))
+
+
 def two_decimals(x: Column, suffix: str = "") -> Column:
     """Fixed two-decimal text, half up on the shortest decimal form of the double."""
     shortest = x.cast(T.StringType()).cast(T.DecimalType(38, 12))

@@ -11,11 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.plans import (chains, dashboard, models, market, players, quality, repair, shortlist, sketches, squads, teams, transfer_day as transfers,
-                             validation, workflows)
+from touchline.plans import (chains, changes, dashboard, duplicates, market, match_day as matches, models, network, players, quality, repair, shortlist,
+                             sketches, squads, teams, transfer_day as transfers, transfer_form, validation, workflows)
 from touchline.sources import curate, statements, versions
 from touchline.streaming import jobs as streams
-from touchline.sources.league import read_forms, read_league, read_stat_lines
+from touchline.sources.league import League, read_forms, read_league, read_stat_lines
 from touchline.sources.sinks import new_run_folder
 
 
@@ -374,14 +374,19 @@ def player_season_clubs(spark: SparkSession, root: str) -> DataFrame:
     return squads.player_season_clubs(read_league(spark, root))
 
 
+def _continued(spark: SparkSession, root: str, store: str | None) -> League:
+    """The newest league of ``store``, or that of ``root`` if there is none."""
+    league = versions.newest(spark, store) if store else root
+    return read_league(spark, root if league == store else league)
+
+
 def transfer_day(spark: SparkSession, root: str, as_of=None, store: str | None = None) -> DataFrame:
     """Apply the acceptance forms of ``root`` and publish the league in ``store``, by default a fresh folder.
 
     The forms apply to the newest league of the store, or to that of ``root`` if the store is new.
     """
     run = new_run_folder(spark, "transfer_day")
-    league = versions.newest(spark, store) if store else root
-    lg = read_league(spark, root if league == store else league)
+    lg = _continued(spark, root, store)
     return transfers.transfer_day(lg, read_forms(spark, root), run, store or f"{run}/store", as_of)
 
 
@@ -396,3 +401,42 @@ def replacement_shortlist(spark: SparkSession, root: str, as_of=None) -> DataFra
 
 def club_strength_ratings(spark: SparkSession, root: str) -> DataFrame:
     return models.club_strength_ratings(read_league(spark, root))
+
+
+def match_day(spark: SparkSession, root: str, as_of=None, season: int | None = None, store: str | None = None) -> DataFrame:
+    """Apply the match forms and stat lines of ``root`` and publish the league in ``store``, by default a fresh folder.
+
+    Like ``transfer_day``, it starts from the newest league of the store.
+    """
+    run = new_run_folder(spark, "match_day")
+    lg = _continued(spark, root, store)
+    return matches.match_day(lg, read_forms(spark, root), read_stat_lines(spark, root), run, store or f"{run}/store", as_of, season)
+
+
+def league_changes(spark: SparkSession, root: str, old: str | None = None, new: str | None = None) -> DataFrame:
+    """Compare two leagues, folders or stores, and write what changed to a fresh folder.
+
+    ``old`` is ``root`` by default, and ``new`` what a match day and then a
+    transfer day make of it.
+    """
+    run = new_run_folder(spark, "league_changes")
+    if new is None:
+        new = f"{run}/store"
+        match_day(spark, root, store=new)
+        transfer_day(spark, root, store=new)
+    before, after = (read_league(spark, versions.newest(spark, folder)) for folder in (old or root, new))
+    return changes.league_changes(before, after, f"{run}/changes")
+
+
+def player_at_transfer(spark: SparkSession, root: str) -> DataFrame:
+    return transfer_form.player_at_transfer(read_league(spark, root))
+
+
+def club_network_rank(spark: SparkSession, root: str) -> DataFrame:
+    return network.club_network_rank(read_league(spark, root))
+
+
+def duplicate_players(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Apply the player registrations of ``root``, then list everyone who seems to be registered twice."""
+    registered = workflows.register_players(read_league(spark, root), read_forms(spark, root), new_run_folder(spark, "duplicate_players"), as_of=as_of)
+    return duplicates.duplicate_players(registered.league.player)
