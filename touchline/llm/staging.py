@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,10 +20,27 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/corpus/{name}-{uuid.uuid4().hex[:12]}"
 
 
+# Bytes of rows handed to a Python worker at once.  Spark's 64 MB are held several times over by each task: as rows, as a message and as arrays.
+BATCH_BYTES = 1 << 23
+
+
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Hand rows to Python workers in batches of a few megabytes, however long the texts or sets in them are."""
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    usual = spark.conf.get(name)
+    spark.conf.set(name, str(BATCH_BYTES))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, usual)
+
+
 def keep(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet under the checkpoint folder and return the stored rows."""
     path = new_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    with small_batches(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
