@@ -11,8 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.plans import (chains, changes, dashboard, duplicates, market, match_day as matches, models, network, players, quality, repair, shortlist,
-                             sketches, squads, teams, transfer_day as transfers, transfer_form, validation, workflows)
+from touchline.plans import (chains, changes, dashboard, duplicates, market, match_day as matches, models, network, players, positions, quality, repair,
+                             shortlist, sketches, squads, teams, transfer_day as transfers, transfer_form, validation, workflows)
 from touchline.sources import curate, statements, versions
 from touchline.streaming import jobs as streams
 from touchline.sources.league import League, read_forms, read_league, read_stat_lines
@@ -440,3 +440,8 @@ def duplicate_players(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Apply the player registrations of ``root``, then list everyone who seems to be registered twice."""
     registered = workflows.register_players(read_league(spark, root), read_forms(spark, root), new_run_folder(spark, "duplicate_players"), as_of=as_of)
     return duplicates.duplicate_players(registered.league.player)
+
+
+def infer_positions(spark: SparkSession, root: str) -> DataFrame:
+    """Predict missing and unusual positions; the player table with them filled in lands in a fresh folder."""
+    return positions.infer_positions(read_league(spark, root), new_run_folder(spark, "infer_positions"))
