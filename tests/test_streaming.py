@@ -77,10 +77,28 @@ def test_form_intake_routes_every_form_once(spark, sf001, duck, run_root):
     os.makedirs(arrivals)
     _spill(os.path.join(sf001, "form_request.parquet"), arrivals, "submitted_at", 3)
     folders = streams.StreamFolders(os.path.join(run_root, "job"))
-    out = streams.form_intake_stream(spark, streams.StreamSource(arrivals, "*.parquet", files_per_trigger=1), lg, folders)
-    assert_same_rows(out, duck, streams.FORM_INTAKE_SQL)
-    accepted_teams = spark.read.parquet(os.path.join(folders.root, "published", "*", "accepted_team")).count()
-    assert accepted_teams == out.where("form = 'team' AND accepted").count()
+    source = streams.StreamSource(arrivals, "*.parquet", files_per_trigger=1)
+    assert_same_rows(streams.form_intake_stream(spark, source, lg, folders), duck, streams.FORM_INTAKE_SQL)
+    # Nothing has arrived since, so a second run writes no form twice.
+    streams.start_form_intake_stream(spark, source, lg, folders)
+    intake = streams.publish_form_intake(spark, folders)
+    assert_same_rows(intake.outcomes(), duck, streams.FORM_INTAKE_SQL)
+    version = intake.quarantine.inputFiles()[0].rsplit("/quarantine/", 1)[0].removeprefix("file://")
+    kinds = {r.form for r in intake.accepted.select("form").distinct().collect()}
+    assert kinds == {"player", "team", "match", "offer", "acceptance", "player_removal", "team_removal"}
+    assert {f"form={kind}" for kind in kinds} <= set(os.listdir(os.path.join(version, "accepted")))
+    sent = spark.read.parquet(os.path.join(sf001, "form_request.parquet"))
+    kept = intake.accepted.unionByName(intake.quarantine.drop("reject_reason")).select(*sent.columns)
+    assert kept.exceptAll(sent).count() == 0 and sent.exceptAll(kept).count() == 0
+
+
+def test_accepted_forms_feed_the_workflows(spark, sf001, run_root):
+    lg = read_league(spark, sf001)
+    folders = streams.StreamFolders(os.path.join(run_root, "job"))
+    streams.start_form_intake_stream(spark, streams.table_source(spark, sf001, "form_request"), lg, folders)
+    accepted = streams.publish_form_intake(spark, folders).accepted
+    outcome = workflows.register_teams(lg, accepted, os.path.join(run_root, "teams")).outcome
+    assert outcome.count() > 0 and outcome.where("reject_reason IS NOT NULL").count() == 0
 
 
 def test_submission_rate_counts_late_forms(spark, sf001, duck, run_root):

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.plans import (chains, changes, dashboard, duplicates, market, match_day as matches, models, network, players, positions, quality, repair,
-                             shortlist, sketches, squads, teams, transfer_day as transfers, transfer_form, validation, workflows)
+                             shortlist, sketches, squads, teams, title_race as race, transfer_day as transfers, transfer_form, validation, workflows)
 from touchline.sources import curate, statements, versions
 from touchline.streaming import jobs as streams
 from touchline.sources.league import League, read_forms, read_league, read_stat_lines
@@ -403,6 +403,10 @@ def club_strength_ratings(spark: SparkSession, root: str) -> DataFrame:
     return models.club_strength_ratings(read_league(spark, root))
 
 
+def title_race(spark: SparkSession, root: str) -> DataFrame:
+    return race.title_race(read_league(spark, root))
+
+
 def match_day(spark: SparkSession, root: str, as_of=None, season: int | None = None, store: str | None = None) -> DataFrame:
     """Apply the match forms and stat lines of ``root`` and publish the league in ``store``, by default a fresh folder.
 

@@ -278,6 +278,12 @@ def club_strengths(lg: League, reg: float = 0.01) -> DataFrame:
     )
 
 
+def rated_matches(lg: League) -> DataFrame:
+    """Matches of two different clubs that ended in a draw or with one of them as winner."""
+    return lg.match_team.where(
+        (F.col("home_team_id") != F.col("away_team_id")) & F.col("result").isin(F.lit(0), F.col("home_team_id"), F.col("away_team_id")))
+
+
 def club_strength_ratings(lg: League) -> DataFrame:
     """One strength per club and a common home advantage, fitted over all played matches at once.
 
@@ -287,8 +293,7 @@ def club_strength_ratings(lg: League) -> DataFrame:
     Matches between the same clubs are counted first, so the fit reads at most
     four rows per ordered pair of clubs.
     """
-    played = lg.match_team.where(
-        (F.col("home_team_id") != F.col("away_team_id")) & F.col("result").isin(F.lit(0), F.col("home_team_id"), F.col("away_team_id")))
+    played = rated_matches(lg)
     counted = played.groupBy("home_team_id", "away_team_id").agg(
         F.count("*").alias("n"), F.sum(F.when(F.col("result") == 0, 0.5).when(F.col("result") == F.col("home_team_id"), 1.0).otherwise(0.0)).alias("won"))
     sides = team_sides(played).groupBy("team_id").agg(F.count("*").alias("matches"))
