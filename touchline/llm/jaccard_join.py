@@ -191,10 +191,8 @@ _REACH = f"{100 + PERCENT} * (size - spot) div {PERCENT} - size"
 _MAY_MATCH = f"100 * least(size, b_size) >= {PERCENT} * greatest(size, b_size) AND size <= b_reach AND b_size <= reach"
 
 
-def _grouped(postings: DataFrame, labels: DataFrame | None) -> DataFrame:
+def _grouped(postings: DataFrame, labels: DataFrame) -> DataFrame:
     """``postings`` of shingles that documents of several groups have, with their group as ``label``."""
-    if labels is None:
-        return postings.withColumn("label", F.col("id"))
     placed = postings.join(labels.withColumnRenamed("node", "id"), "id", "left").withColumn("label", F.coalesce("label", "id"))
     open_keys = placed.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("key")
     return placed.join(open_keys, "key", "left_semi")
@@ -250,14 +248,16 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         "key", "n", "a.*", *[F.col(f"b.{c}").alias(f"b_{c}") for c in ("size", "reach", "id")]).where(f"n > 2 OR id <> b_id AND {_MAY_MATCH}")
     postings = keep(named.join(several.select("key"), "key", "left_semi"), "shared-shingles")
 
-    links, labels = None, None
+    links = None
+    grouped = postings.withColumn("label", F.col("id"))
     while True:
-        new = keep(_matching(_hub_pairs(_grouped(postings, labels)), known, table), "near-copies")
+        new = keep(_matching(_hub_pairs(grouped), known, table), "near-copies")
         if new.isEmpty():
             break
         links = new if links is None else links.unionByName(new)
-        labels = connected_labels(links)
-    last = keep(_matching(_open_pairs(_grouped(postings, labels)), known, table), "further-links")
+        # Groups only grow, so a shingle that lies within one group is done with, and each round reads what the last one left.
+        grouped = keep(_grouped(grouped.drop("label"), connected_labels(links)), "open-shingles")
+    last = keep(_matching(_open_pairs(grouped), known, table), "further-links")
     labels = connected_labels(last if links is None else links.unionByName(last)).withColumnRenamed("node", "head")
     members = heads.join(labels, "head", "left").select("class", F.coalesce("label", "head").alias("component"))
     return sizes.join(members, "class", "left").select(
