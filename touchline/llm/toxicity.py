@@ -51,7 +51,9 @@ def _training_set(docs: DataFrame, labels: DataFrame) -> tuple[list[np.ndarray],
             yield pa.record_batch({"id": batch["id"], "label": batch["label"], "cells": pa.array(cells, pa.binary())})
 
     chosen = labels.orderBy(F.xxhash64("id"), "id").limit(TRAINING_ROWS)
-    rows = docs.join(F.broadcast(chosen), "id").select("id", "label", "text").mapInArrow(scan, "id long, label int, cells binary").collect()
+    known = docs.join(F.broadcast(chosen), "id").select("id", "label", "text").mapInArrow(scan, "id long, label int, cells binary")
+    # Several documents may share a labelled id, so the bound holds for the texts as well.
+    rows = known.orderBy(F.xxhash64("id"), "id", "label", "cells").limit(TRAINING_ROWS).collect()
     rows.sort(key=lambda r: (r["id"], r["label"], r["cells"]))
     return [np.frombuffer(r["cells"], "<i4") for r in rows], np.array([r["label"] for r in rows], np.float64)
 
