@@ -273,3 +273,28 @@ def test_toxicity_learns_a_pair_of_terms(spark):
     assert held.agg(F.avg((F.col("predicted") == F.col("toxic")).cast("double"))).first()[0] > 0.95
     assert scored.where("score BETWEEN 0 AND 1").count() == len(data) + 1
     assert toxicity.score_toxicity(table.drop("toxic"), table.select("doc_id", "toxic").limit(0)).where("predicted = 1").count() == 0
+
+
+def test_training_texts_are_bounded_where_documents_repeat_an_id(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "TRAINING_ROWS", 20)
+    docs = spark.range(500).selectExpr("id % 2 AS id", "concat('word', id) AS text")
+    cells, labels = toxicity._training_set(docs, spark.createDataFrame([(0, 1), (1, 0)], "id long, label int"))
+    assert len(cells) == len(labels) == 20
+
+
+@pytest.mark.parametrize("short, long", [(400, 8000), (12, 900), (3, 40)])
+def test_fingerprints_of_unequal_texts(spark, short, long):
+    """A text that stands whole in a much longer one, an unrelated text, and both parts' fingerprints merged."""
+    text = lambda name, words: " ".join(f"{name}{k}" for k in range(words))
+    part, rest = text("a", max(short, 5)), text("b", long)
+    table = spark.createDataFrame([(part, f"{part} {rest}", rest)], "part string, whole string, other string")
+    for name in ("part", "whole", "other"):
+        table = fingerprints.with_fingerprint(table, F.col(name), f"{name}_print").withColumn(name, fingerprints.hashes_of(F.col(f"{name}_print")))
+    got = table.select(
+        fingerprints.containment(F.col("part"), F.col("whole")).alias("inside"), fingerprints.containment(F.col("part"), F.col("other")).alias("apart"),
+        fingerprints.containment(F.col("whole"), F.col("part")).alias("back"), fingerprints.merged(F.col("whole"), F.col("part")).alias("again"), "whole",
+        fingerprints.merged(F.col("part"), F.col("other")).alias("ab"), fingerprints.merged(F.col("other"), F.col("part")).alias("ba")).first()
+    assert got.apart == 0 and got.back < 0.5 and got.again == got.whole and got.ab == got.ba
+    assert got.inside in (0, 1)  # 0 only where no hash of the short text lies below the common limit
+    if short == 400:
+        assert got.inside == 1

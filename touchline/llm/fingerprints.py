@@ -47,11 +47,8 @@ def _with(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
-def likeness(a: Column, b: Column) -> Column:
-    """Estimated Jaccard similarity of two texts from the arrays of their kept hashes, 0 to 1.
-
-    Both are compared up to the hash below which both kept everything.
-    """
+def _shared_part(a: Column, b: Column, whole: Callable[[Column, Column], Column]) -> Column:
+    """Hashes that both arrays hold over those of ``whole(a, b)``, up to the hash below which both texts kept everything; 0 if there are none."""
     top = F.lit("g")
     limit = F.lit(f"{LIMIT:0{DIGITS}x}")
     complete = lambda x: F.when(F.size(x) < LEAST, top).otherwise(F.greatest(limit, F.when(F.size(x) == LEAST, F.concat(F.element_at(x, -1), F.lit("!"))).otherwise(limit)))
@@ -60,11 +57,30 @@ def likeness(a: Column, b: Column) -> Column:
     def compare(pair: Column) -> Column:
         x, y = pair["a"], pair["b"]
         return _with(F.least(complete(x), complete(y)), lambda reach: F.coalesce(
-            F.try_divide(below(F.array_intersect(x, y), reach), below(F.array_union(x, y), reach)), F.lit(0.0)))
+            F.try_divide(below(F.array_intersect(x, y), reach), below(whole(x, y), reach)), F.lit(0.0)))
 
     return _with(F.struct(a.alias("a"), b.alias("b")), compare)
 
 
+def likeness(a: Column, b: Column) -> Column:
+    """Estimated Jaccard similarity of two texts from the arrays of their kept hashes, 0 to 1."""
+    return _shared_part(a, b, F.array_union)
+
+
+def containment(a: Column, b: Column) -> Column:
+    """Estimated share of the shingles of text ``a`` that text ``b`` has too, 0 to 1, however much longer ``b`` is."""
+    return _shared_part(a, b, lambda x, y: x)
+
+
+def merged(a: Column, b: Column) -> Column:
+    """The kept hashes of all shingles of two texts, from the arrays of each one's."""
+
+    def keep_low(both: Column) -> Column:
+        return _with(F.filter(both, lambda x: x < f"{LIMIT:0{DIGITS}x}"), lambda low: F.when(F.size(low) >= LEAST, low).otherwise(F.slice(both, 1, LEAST)))
+
+    return _with(F.sort_array(F.array_union(a, b)), keep_low)
+
+
 def edited_fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Fingerprint every text and an edited copy of it, whose last quarter comes from the next document.
 
