@@ -112,6 +112,15 @@ def test_many_copies_of_one_entry_are_counted_not_paired(spark):
     assert {tuple(r)[1:] for r in duplicate_players(copies).distinct().collect()} == {(0, 20_000, 19_999)}
 
 
+def test_duplicate_search_gathers_no_pieces_of_names_on_the_driver(spark, sf001):
+    player = read_league(spark, sf001).player
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "2m")
+    try:
+        assert duplicate_players(player).count() > 0
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+
+
 @pytest.mark.parametrize("sample", ["sf001", "odd"])
 def test_written_changes_turn_the_old_league_into_the_new_one(spark, request, sample, scratch):
     folder, store = request.getfixturevalue(sample), f"{scratch}/store"

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.text import plain_name
+from touchline.operators.joins import shuffled
 from touchline.plans.chains import connected_labels
 
 EDITS = 2
@@ -67,16 +68,16 @@ def duplicate_players(player: DataFrame) -> DataFrame:
         return spread.select(F.struct("entry", "name", "dob").alias(side), "piece", F.explode(_dates_but_one_part(F.col("dob"))).alias("date"))
 
     name = F.col("name")
-    met = keyed(_own_pieces(name), "a").join(keyed(_pieces_of_shorter(name), "b"), ["piece", "date"]).where("a.entry <> b.entry")
+    met = keyed(_own_pieces(name), "a").join(shuffled(keyed(_pieces_of_shorter(name), "b")), ["piece", "date"]).where("a.entry <> b.entry")
     links = met.where(F.levenshtein("a.name", "b.name", EDITS) >= 0).select(
         F.least("a.entry", "b.entry").alias("src"), F.greatest("a.entry", "b.entry").alias("dst")).distinct().checkpoint()
     both = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    linked = both.join(entries.select(F.col("entry").alias("dst"), "players"), "dst").groupBy(F.col("src").alias("entry")).agg(
+    linked = both.join(shuffled(entries.select(F.col("entry").alias("dst"), "players")), "dst").groupBy(F.col("src").alias("entry")).agg(
         F.sum("players").alias("others"))
     labels = connected_labels(links).toDF("entry", "group_id")
-    found = entries.join(linked, "entry", "left").join(labels, "entry", "left").select(
+    found = entries.join(shuffled(linked), "entry", "left").join(shuffled(labels), "entry", "left").select(
         "name", "dob", "players", F.coalesce("group_id", "entry").alias("group_id"),
         (F.col("players") - 1 + F.coalesce("others", F.lit(0))).alias("matches")).where("matches > 0")
     sizes = found.groupBy("group_id").agg(F.sum("players").alias("group_size"))
     rows = player.select("player_id", plain_name("name").alias("name"), "dob")
-    return rows.join(found.join(sizes, "group_id"), ["name", "dob"]).select("player_id", "group_id", "group_size", "matches")
+    return rows.join(shuffled(found.join(shuffled(sizes), "group_id")), ["name", "dob"]).select("player_id", "group_id", "group_size", "matches")
