@@ -65,3 +65,12 @@ def test_club_strengths_order_clubs_by_results(spark):
     assert set(got) == {1, 2, 3}
     assert got[1].strength > got[2].strength > got[3].strength
     assert got[1].matches == 5 and got[3].matches == 6
+
+
+@pytest.mark.parametrize("model", [models.win_probability_model])
+def test_models_gather_no_joined_table_on_the_driver(spark, sf001, model):
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "1k")
+    try:
+        assert model(read_league(spark, sf001)).count() > 0
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")

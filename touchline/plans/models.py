@@ -22,9 +22,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from touchline.operators.ids import number_rows
+from touchline.operators.joins import shuffled
 from touchline.operators.sides import team_sides
 from touchline.sources.league import League
 from touchline.sources.schemas import COUNTERS
+from touchline.sources.sinks import new_run_folder, write_table
 
 DOUBLE = T.DoubleType()
 FORM_COLUMNS = ("played", "won", "drawn", "scored", "conceded")
@@ -33,6 +35,14 @@ MATCH_HOLDOUT_END = dt.date(2024, 11, 30)
 FEE_TRAIN_END = dt.date(2023, 7, 1)
 
 
+def _stored(data: DataFrame, model: str) -> DataFrame:
+    """``data``, worked out once and written; training reads it many times, and would repeat every join behind it."""
+    spark = data.sparkSession
+    path = f"{new_run_folder(spark, model)}/features"
+    write_table(data, path)
+    return spark.read.schema(data.schema).parquet(path)
+
+
 def club_form_before(played: DataFrame, queries: DataFrame) -> DataFrame:
     """Running totals of each club's results strictly before each queried (team_id, day).
 
@@ -45,7 +55,7 @@ def club_form_before(played: DataFrame, queries: DataFrame) -> DataFrame:
     )
     keys = daily.select("team_id", "day").unionByName(queries.select("team_id", "day")).distinct()
     before = Window.partitionBy("team_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    return keys.join(daily, ["team_id", "day"], "left").select(
+    return keys.join(shuffled(daily), ["team_id", "day"], "left").select(
         "team_id", "day", *[F.coalesce(F.sum(c).over(before), F.lit(0)).cast(DOUBLE).alias(c) for c in FORM_COLUMNS]
     )
 
@@ -88,7 +98,7 @@ def win_probability_model(lg: League, train_end: dt.date = MATCH_TRAIN_END, hold
     Only results dated before ``train_end`` feed any feature, so no held-out
     result leaks into a prediction.
     """
-    matches = lg.match_team.join(lg.match_header, "match_id")
+    matches = lg.match_team.join(shuffled(lg.match_header), "match_id")
     labelled = matches.where(
         (F.col("home_team_id") != F.col("away_team_id")) & F.col("result").isin(F.lit(0), F.col("home_team_id"), F.col("away_team_id"))
     ).withColumn(
@@ -110,16 +120,17 @@ def win_probability_model(lg: League, train_end: dt.date = MATCH_TRAIN_END, hold
         "team_id", "day", *[F.col(c).alias(f"v_{c}") for c in FORM_COLUMNS])
     road = club_form_before(sides.where(F.col("venue") == "away"), queries.select("team_id", "day")).select(
         "team_id", "day", *[F.col(c).alias(f"v_{c}") for c in FORM_COLUMNS])
-    home_form = form.join(venue, ["team_id", "day"]).select(
+    home_form = form.join(shuffled(venue), ["team_id", "day"]).select(
         F.col("team_id").alias("home_team_id"), "day", *[F.col(c).alias(f"h_{c}") for c in FORM_COLUMNS],
         *[F.col(f"v_{c}").alias(f"hv_{c}") for c in FORM_COLUMNS])
-    away_form = form.join(road, ["team_id", "day"]).select(
+    away_form = form.join(shuffled(road), ["team_id", "day"]).select(
         F.col("team_id").alias("away_team_id"), "day", *[F.col(c).alias(f"a_{c}") for c in FORM_COLUMNS],
         *[F.col(f"v_{c}").alias(f"av_{c}") for c in FORM_COLUMNS])
-    data = rows.join(home_form, ["home_team_id", "day"], "left").join(away_form, ["away_team_id", "day"], "left").na.fill(
+    data = rows.join(shuffled(home_form), ["home_team_id", "day"], "left").join(shuffled(away_form), ["away_team_id", "day"], "left").na.fill(
         0.0, [f"{p}{c}" for p in ("h_", "a_", "hv_", "av_") for c in FORM_COLUMNS])
     data = data.select("match_id", "split", "label", *_form_features("h_"), *_form_features("a_"),
                        *_form_features("hv_"), *_form_features("av_"))
+    data = _stored(data, "win_probability_model")
     features = [c for c in data.columns if c not in ("match_id", "split", "label")]
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=features, outputCol="raw"),
