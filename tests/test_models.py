@@ -67,7 +67,7 @@ def test_club_strengths_order_clubs_by_results(spark):
     assert got[1].matches == 5 and got[3].matches == 6
 
 
-@pytest.mark.parametrize("model", [models.win_probability_model])
+@pytest.mark.parametrize("model", [models.win_probability_model, models.transfer_fee_model])
 def test_models_gather_no_joined_table_on_the_driver(spark, sf001, model):
     spark.conf.set("spark.sql.maxBroadcastTableSize", "1k")
     try:

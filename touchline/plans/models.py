@@ -148,7 +148,7 @@ def win_probability_model(lg: League, train_end: dt.date = MATCH_TRAIN_END, hold
 def _player_history(lg: League, transfers: DataFrame) -> DataFrame:
     """Per transfer: the player's latest season before the transfer year and career totals up to it."""
     perf = lg.performance.select("player_id", "season", *COUNTERS)
-    prior = transfers.select("transfer_id", "player_id", F.year("transfer_date").alias("year")).join(perf, "player_id").where(
+    prior = transfers.select("transfer_id", "player_id", F.year("transfer_date").alias("year")).join(shuffled(perf), "player_id").where(
         F.col("season") < F.col("year"))
     latest = prior.groupBy("transfer_id").agg(
         F.max_by(F.struct(*[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in COUNTERS]), F.col("season")).alias("last"),
@@ -174,12 +174,13 @@ def transfer_fee_model(lg: League, train_end: dt.date = FEE_TRAIN_END, reg: floa
                    F.col("salary").cast(DOUBLE).alias("new_salary"), F.datediff("end_date", "start_date").cast(DOUBLE).alias("new_days"))
     old = c.select(F.col("contract_id").alias("old_contract_id"), F.col("team_id").alias("old_team_id"),
                    F.col("salary").cast(DOUBLE).alias("old_salary"))
-    transfers = lg.transfer.where(F.col("fee").isNotNull()).join(new, "new_contract_id").join(old, "old_contract_id", "left")
-    transfers = transfers.join(lg.player.select("player_id", "dob"), "player_id", "left").withColumn(
+    transfers = lg.transfer.where(F.col("fee").isNotNull()).join(shuffled(new), "new_contract_id").join(
+        shuffled(old), "old_contract_id", "left")
+    transfers = transfers.join(shuffled(lg.player.select("player_id", "dob")), "player_id", "left").withColumn(
         "age", (F.datediff("transfer_date", "dob") / F.lit(365.25)).cast(DOUBLE)
     ).withColumn("label", F.log1p(F.col("fee").cast(DOUBLE)))
     hist = _player_history(lg, transfers)
-    played = lg.match_team.join(lg.match_header, "match_id").where(F.col("result").isNotNull())
+    played = lg.match_team.join(shuffled(lg.match_header), "match_id").where(F.col("result").isNotNull())
     queries = transfers.select(F.col("new_team_id").alias("team_id"), F.col("transfer_date").alias("day")).unionByName(
         transfers.select(F.col("old_team_id").alias("team_id"), F.col("transfer_date").alias("day"))).where(F.col("team_id").isNotNull())
     form = club_form_before(_played_sides(played), queries)
@@ -188,9 +189,9 @@ def transfer_fee_model(lg: League, train_end: dt.date = FEE_TRAIN_END, reg: floa
     old_form = form.select(F.col("team_id").alias("old_team_id"), F.col("day").alias("transfer_date"),
                            *[F.col(c).alias(f"o_{c}") for c in FORM_COLUMNS])
     data = (
-        transfers.join(hist, "transfer_id", "left")
-        .join(new_form, ["new_team_id", "transfer_date"], "left")
-        .join(old_form, ["old_team_id", "transfer_date"], "left")
+        transfers.join(shuffled(hist), "transfer_id", "left")
+        .join(shuffled(new_form), ["new_team_id", "transfer_date"], "left")
+        .join(shuffled(old_form), ["old_team_id", "transfer_date"], "left")
     )
     data = data.select(
         "transfer_id", "label", "transfer_date",
@@ -202,6 +203,7 @@ def transfer_fee_model(lg: League, train_end: dt.date = FEE_TRAIN_END, reg: floa
         *[F.coalesce(F.col(f"last_{c}"), F.lit(0.0)).alias(f"last_{c}") for c in COUNTERS],
         *[f for p in ("n_", "o_") for f in _form_features(p)[1:]],
     )
+    data = _stored(data, "transfer_fee_model")
     features = [c for c in data.columns if c not in ("transfer_id", "label", "transfer_date")]
     def fit(rows: DataFrame, strength: float):
         median = rows.agg(F.percentile_approx("label", 0.5, 100_000)).first()[0] or 0.0
@@ -212,12 +214,11 @@ def transfer_fee_model(lg: League, train_end: dt.date = FEE_TRAIN_END, reg: floa
         ])
         return pipeline.fit(rows.withColumn("offset", F.col("label") - F.lit(median))), median
 
-    train = data.where(F.col("transfer_date") < F.lit(train_end)).persist()
+    train = data.where(F.col("transfer_date") < F.lit(train_end))
     if reg is None:
         reg = _pick_strength(train, fit)
     model, median = fit(train, reg)
     scored = model.transform(data.where(F.col("transfer_date") >= F.lit(train_end)))
-    train.unpersist()
     return scored.select("transfer_id", F.greatest(F.expm1(F.col("prediction") + F.lit(median)), F.lit(0.0)).alias("predicted_fee"))
 
 
