@@ -133,3 +133,23 @@ def test_dissimilar_texts_around_one_passage_are_not_paired(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "_open_pairs", lambda p: pairs.append(find(p).count()) or find(p))
     assert jaccard_join.similar_documents(docs).where("doc_id <> component_id").isEmpty()
     assert pairs[0] < 300
+
+
+def test_sets_of_plainly_different_texts_are_not_sent(spark, monkeypatch):
+    pick = random.Random(9)
+    words = lambda n: [str(pick.random()) for _ in range(n)]
+    common, sent = [words(100), words(100)], []
+    texts = [" ".join(rare + rest) for rare in (words(40) for _ in range(20)) for rest in common]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    match = jaccard_join._matching
+    monkeypatch.setattr(jaccard_join, "_matching", lambda pairs, *more: sent.append(pairs.count()) or match(pairs, *more))
+    assert jaccard_join.similar_documents(docs).where("doc_id <> component_id").isEmpty()
+    assert sum(sent) == 0
+
+
+def test_parity_maps_never_promise_too_little():
+    pick = np.random.default_rng(3)
+    for size, other, both in ((1, 1, 1), (60, 70, 50), (900, 1100, 880), (5000, 4000, 0)):
+        hashes = pick.integers(0, 1 << 63, size + other - both, dtype=np.uint64)
+        a, b = hashes[:size], hashes[size - both :]
+        assert both <= jaccard_join.most_shared(jaccard_join.parity_map(a), jaccard_join.parity_map(b), size + other) <= both + (size + other) // 3

@@ -16,6 +16,9 @@ once.  First each class is compared with one hub, the document most of whose
 rare shingles others have too.  That ties large groups of near copies together
 in linear work and is repeated while it finds links.  Last, every pair is
 compared that still lies in different groups.
+
+Whole sets are large, so they are sent only for pairs that a small map of each
+set can't tell apart, and for no pair twice.
 """
 
 from __future__ import annotations
@@ -56,6 +59,24 @@ def _class_of(shingles: np.ndarray) -> int:
     return int(mix(np.array([mix(shingles).sum() + np.uint64(len(shingles))]))[0] >> np.uint64(1)) or 1
 
 
+def parity_map(shingles: np.ndarray) -> bytes:
+    """A bit for each of at least as many cells as shingles: whether an odd number of them falls into it."""
+    cells = 1 << max(6, len(shingles).bit_length())
+    counts = np.bincount((shingles & np.uint64(cells - 1)).astype(np.int64), minlength=cells)
+    return np.packbits((counts & 1).astype(np.uint8)).tobytes()
+
+
+def most_shared(a: bytes, b: bytes, total: int) -> int:
+    """The most shingles that two sets of ``total`` shingles together can share, by their maps.
+
+    Where the maps differ, one set has a shingle that the other lacks.  The
+    larger map is folded to the size of the smaller one.
+    """
+    width = min(len(a), len(b)) // 8
+    small, other = (np.bitwise_xor.reduce(np.frombuffer(m, np.uint64).reshape(-1, width)) for m in (a, b))
+    return (total - int(np.bitwise_count(small ^ other).sum())) // 2
+
+
 def rare_first(shingles: np.ndarray, table: Frequencies) -> np.ndarray:
     """Shingle keys whose ascending order is the global one: by corpus frequency level, then by hash."""
     level = table.level[table.cells(shingles)].astype(np.uint64)
@@ -68,27 +89,28 @@ def prefix_length(size: int, percent: int = PERCENT) -> int:
 
 
 def _profiles(texts: DataFrame) -> DataFrame:
-    """One row per document (id, set size, class), and each task's shingle counts."""
+    """One row per document (id, set size, class, parity map), and each task's shingle counts."""
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(1 << CELL_BITS, dtype=np.int64)
         for batch in batches:
-            sizes, classes = [], []
+            sizes, classes, maps = [], [], []
             for words in word_slices(batch["text"], lower=True):
                 sets = list(shingle_sets(words))
                 sizes += [len(s) for s in sets]
                 classes += [_class_of(s) for s in sets]
+                maps += [parity_map(s) for s in sets]
                 cells = np.concatenate(sets) >> np.uint64(64 - CELL_BITS)
                 totals += np.bincount(cells.astype(np.int64), minlength=len(totals))
             empty = pa.nulls(batch.num_rows)
-            yield pa.record_batch([batch["id"], pa.array(sizes, pa.int64()), pa.array(classes, pa.int64()),
+            yield pa.record_batch([batch["id"], pa.array(sizes, pa.int64()), pa.array(classes, pa.int64()), pa.array(maps, pa.binary()),
                                    empty.cast(pa.int32()), empty.cast(pa.binary())], names=names)
         counts = count_rows(totals)
         empty = pa.nulls(counts.num_rows, pa.int64())
-        yield pa.record_batch([empty, empty, empty, counts["part"], counts["counts"]], names=names)
+        yield pa.record_batch([empty, empty, empty, pa.nulls(counts.num_rows, pa.binary()), counts["part"], counts["counts"]], names=names)
 
-    names = ["id", "size", "class", "part", "counts"]
-    return texts.mapInArrow(scan, "id long, size long, class long, " + COUNTS)
+    names = ["id", "size", "class", "map", "part", "counts"]
+    return texts.mapInArrow(scan, "id long, size long, class long, map binary, " + COUNTS)
 
 
 def _rare_postings(texts: DataFrame, table, buckets: int) -> DataFrame:
@@ -160,10 +182,28 @@ def tree_matches(probe: bytes, stored: list[bytes], percent: int = PERCENT) -> l
     return found
 
 
+def _plausible(pairs: DataFrame, maps: DataFrame) -> DataFrame:
+    """The (src, dst) pairs whose ``maps`` (id, size, map) allow that their sets are similar."""
+
+    def check(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            total = (batch["size"].to_numpy() + batch["b_size"].to_numpy()).tolist()
+            shared_most = [most_shared(a, b, n) for a, b, n in zip(batch["map"].to_pylist(), batch["b_map"].to_pylist(), total)]
+            hits = [k for k, (most, n) in enumerate(zip(shared_most, total)) if (100 + PERCENT) * most >= PERCENT * n]
+            yield pa.record_batch({c: batch[c].take(pa.array(hits, pa.int64())) for c in ("src", "dst")})
+
+    both = pairs.join(maps.select(F.col("id").alias("dst"), "size", "map"), "dst").join(
+        maps.select(F.col("id").alias("src"), F.col("size").alias("b_size"), F.col("map").alias("b_map")), "src")
+    # An id that several rows have comes with each of their maps.
+    return both.select("src", "dst", "size", "map", "b_size", "b_map").mapInArrow(check, "src long, dst long").distinct()
+
+
 def _matching(pairs: DataFrame, texts: DataFrame, table) -> DataFrame:
-    """The (src, dst) pairs of ids whose sets are similar; rows of one ``src`` arrive together and share a tree."""
-    # Stored first, so that the planner sees how many there are and needn't shuffle all texts for a few pairs.
-    pairs = keep(pairs, "pairs")
+    """The (src, dst) pairs of ids whose sets are similar; rows of one ``src`` arrive together and share a tree.
+
+    ``pairs`` must be stored, so that the planner sees how many there are and
+    needn't shuffle all texts for a few.
+    """
     ids = keep(pairs.select(F.explode(F.array("src", "dst")).alias("id")).distinct(), "paired-ids")
     some = keep(_stored_sets(texts.join(ids, "id", "left_semi"), table), "shingle-sets")
     joined = pairs.join(some.select(F.col("id").alias("dst"), F.col("tokens").alias("stored")), "dst").join(
@@ -248,16 +288,22 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         "key", "n", "a.*", *[F.col(f"b.{c}").alias(f"b_{c}") for c in ("size", "reach", "id")]).where(f"n > 2 OR id <> b_id AND {_MAY_MATCH}")
     postings = keep(named.join(several.select("key"), "key", "left_semi"), "shared-shingles")
 
-    links = None
+    maps = keep(profiles.where("size > 0").select("id", "size", "map").join(postings.select("id").distinct(), "id", "left_semi"), "parity-maps")
+    links, compared = None, spark.createDataFrame([], "src long, dst long")
     grouped = postings.withColumn("label", F.col("id"))
     while True:
-        new = keep(_matching(_hub_pairs(grouped), known, table), "near-copies")
+        pairs = keep(_plausible(_hub_pairs(grouped).join(compared, ["src", "dst"], "left_anti"), maps), "pairs")
+        if pairs.isEmpty():
+            break
+        compared = compared.unionByName(pairs).unionByName(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        new = keep(_matching(pairs, known, table), "near-copies")
         if new.isEmpty():
             break
         links = new if links is None else links.unionByName(new)
         # Groups only grow, so a shingle that lies within one group is done with, and each round reads what the last one left.
         grouped = keep(_grouped(grouped.drop("label"), connected_labels(links)), "open-shingles")
-    last = keep(_matching(_open_pairs(grouped), known, table), "further-links")
+    pairs = keep(_plausible(_open_pairs(grouped).join(compared, ["src", "dst"], "left_anti"), maps), "pairs")
+    last = keep(_matching(pairs, known, table), "further-links")
     labels = connected_labels(last if links is None else links.unionByName(last)).withColumnRenamed("node", "head")
     members = heads.join(labels, "head", "left").select("class", F.coalesce("label", "head").alias("component"))
     return sizes.join(members, "class", "left").select(
