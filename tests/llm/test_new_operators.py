@@ -147,6 +147,15 @@ def test_sets_of_plainly_different_texts_are_not_sent(spark, monkeypatch):
     assert sum(sent) == 0
 
 
+def test_texts_that_meet_in_one_phrase_are_not_compared(spark, monkeypatch):
+    pick, compared = random.Random(10), []
+    docs = spark.createDataFrame([(i, " ".join(pick.choices("abcdef", k=60))) for i in range(300)], "doc_id long, text string")
+    check = jaccard_join._plausible
+    monkeypatch.setattr(jaccard_join, "_plausible", lambda pairs, more: compared.append(pairs.count()) or check(pairs, more))
+    assert jaccard_join.similar_documents(docs).where("doc_id <> component_id").isEmpty()
+    assert sum(compared) < 300
+
+
 def test_parity_maps_never_promise_too_little():
     pick = np.random.default_rng(3)
     for size, other, both in ((1, 1, 1), (60, 70, 50), (900, 1100, 880), (5000, 4000, 0)):

@@ -12,10 +12,14 @@ and a branch ends where the remaining lengths can no longer reach the
 similarity.
 
 The join is exact.  Documents with equal sets form one class and are compared
-once.  First each class is compared with one hub, the document most of whose
+once.  Similar sets share not just one but ``COMMON`` of the shingles looked up,
+so unlike texts that meet in a single phrase are told apart by counting, before
+anything else is read about them.  Shingles that few classes have give their
+pairs at once.  Those of larger groups are kept as postings: while they would
+make too many pairs, each class is compared with one hub, the one most of whose
 rare shingles others have too.  That ties large groups of near copies together
-in linear work and is repeated while it finds links.  Last, every pair is
-compared that still lies in different groups.
+in linear work.  Last, every pair is compared that still lies in different
+groups.
 
 Whole sets are large, so they are sent only for pairs that a small map of each
 set can't tell apart, and for no pair twice.
@@ -23,6 +27,7 @@ set can't tell apart, and for no pair twice.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -30,14 +35,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.llm.shared_keys import (CELL_BITS, COUNTS, PACKED, Frequencies, bucket_count, count_rows, frequencies,
-                                       pack, shared)
+from touchline.llm.shared_keys import CELL_BITS, COUNTS, PACKED, Frequencies, bucket_count, count_rows, frequencies, pack, unpack
 from touchline.llm.staging import keep
 from touchline.llm.words import Words, mix, runs, whole, word_slices
 from touchline.plans.chains import connected_labels
 
 SHINGLE_WORDS = 5
 PERCENT = 75
+# Shingles that two similar sets share at least among those that both look up.
+COMMON = 2
+# Classes with a common shingle that are paired at once; their pairs take no more room than their postings.
+PAIRED_AT_ONCE = 4
+# Pairs for each posting that are compared without tying groups together first.
+PAIRS_PER_POSTING = 8
 
 
 def shingle_sets(words: Words, size: int = SHINGLE_WORDS) -> Iterator[np.ndarray]:
@@ -60,8 +70,8 @@ def _class_of(shingles: np.ndarray) -> int:
 
 
 def parity_map(shingles: np.ndarray) -> bytes:
-    """A bit for each of at least as many cells as shingles: whether an odd number of them falls into it."""
-    cells = 1 << max(6, len(shingles).bit_length())
+    """A bit for each of at least twice as many cells as shingles: whether an odd number of them falls into it."""
+    cells = 2 << max(5, len(shingles).bit_length())
     counts = np.bincount((shingles & np.uint64(cells - 1)).astype(np.int64), minlength=cells)
     return np.packbits((counts & 1).astype(np.uint8)).tobytes()
 
@@ -84,8 +94,11 @@ def rare_first(shingles: np.ndarray, table: Frequencies) -> np.ndarray:
 
 
 def prefix_length(size: int, percent: int = PERCENT) -> int:
-    """How many of its rarest shingles a set of this size looks up."""
-    return size - -(-percent * size // 100) + 1
+    """How many of its rarest shingles a set of this size looks up, to meet every similar set in ``COMMON`` of them.
+
+    Different sets that are similar share three shingles at least.
+    """
+    return min(size, size - -(-percent * size // 100) + COMMON)
 
 
 def _profiles(texts: DataFrame) -> DataFrame:
@@ -114,24 +127,24 @@ def _profiles(texts: DataFrame) -> DataFrame:
 
 
 def _rare_postings(texts: DataFrame, table, buckets: int) -> DataFrame:
-    """The rare end of every text's set, packed by shingle; each task sends equal sets once.
+    """The rare end of every text's set, packed by shingle with the set's class; each task sends equal sets once.
 
-    The spot is how many rarer shingles the set has.
+    The spot is the set's size times 2**32 plus how many rarer shingles it has.
     """
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         freq = table.value
         for batch in batches:
-            ids, keys, spots, owners = batch["id"].to_pylist(), [np.zeros(0, np.uint64)], [np.zeros(0, np.int32)], []
+            keys, spots, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], []
             for words in word_slices(batch["text"], lower=True):
-                for row, shingles in enumerate(shingle_sets(words), words.rows.start):
+                for shingles in shingle_sets(words):
                     name = _class_of(shingles)
                     if name and name not in seen:
                         seen.add(name)
                         keys.append(rare_first(shingles, freq)[: prefix_length(len(shingles))])
-                        spots.append(np.arange(len(keys[-1]), dtype=np.int32))
-                        owners.append(ids[row])
+                        spots.append(np.arange(len(keys[-1])) + (len(shingles) << 32))
+                        owners.append(name)
             flat = np.concatenate(keys)
             owner = np.repeat(np.array(owners, np.int64), [len(k) for k in keys[1:]])
             spread = freq.spread[freq.cells(flat << np.uint64(8))]
@@ -140,14 +153,58 @@ def _rare_postings(texts: DataFrame, table, buckets: int) -> DataFrame:
     return texts.mapInArrow(scan, PACKED)
 
 
+def may_match(size: np.ndarray, reach: np.ndarray, b_size: np.ndarray, b_reach: np.ndarray) -> np.ndarray:
+    """Whether two postings of a shingle may belong to similar sets."""
+    return (100 * np.minimum(size, b_size) >= PERCENT * np.maximum(size, b_size)) & (size <= b_reach) & (b_size <= reach)
+
+
+def _meetings(packed: DataFrame, buckets: int) -> DataFrame:
+    """Where classes meet: (src, dst) for each shingle that few have, else (key, id, size, reach) for each of its postings.
+
+    ``reach`` is the largest set that can be similar, given the shingle's spot:
+    similar sets share PERCENT / (100 + PERCENT) of the sum of their sizes, and
+    fewer than ``COMMON`` of what they share is rarer.
+    """
+
+    def find(table: pa.Table) -> pa.Table:
+        keys, owners, spots = unpack(table, spot=np.int64)
+        bucket = table["bucket"][0].as_py()
+        spread = bucket >= buckets
+        order = np.argsort(keys, kind="stable")
+        same = keys[order[1:]] == keys[order[:-1]]
+        order = order[np.r_[False, same] | np.r_[same, False] | spread] if len(order) else order
+        order = order[np.lexsort((spots[order], owners[order], keys[order]))]
+        keys, owners, spots = keys[order], owners[order], spots[order]
+        # Several tasks may have sent the same class.
+        new = np.r_[True, (keys[1:] != keys[:-1]) | (owners[1:] != owners[:-1]) | (spots[1:] != spots[:-1])][: len(keys)]
+        keys, owners, spots = keys[new], owners[new], spots[new]
+        size, spot = spots >> 32, spots & 0xFFFFFFFF
+        reach = (100 + PERCENT) * (size - np.maximum(spot - (COMMON - 1), 0)) // PERCENT - size
+        first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]][: len(keys)])
+        members = np.diff(np.r_[first, len(keys)])
+        many = np.repeat(members > PAIRED_AT_ONCE, members) | spread
+        pairs = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
+        for step in range(1, PAIRED_AT_ONCE):
+            a, b = slice(None, -step), slice(step, None)
+            met = (keys[a] == keys[b]) & ~many[a] & (owners[a] != owners[b]) & may_match(size[a], reach[a], size[b], reach[b])
+            pairs.append((owners[a][met], owners[b][met]))
+        src, dst = (np.concatenate(x) for x in zip(*pairs))
+        names = (np.int64(bucket % buckets) << np.int64(32)) + keys[many].astype(np.int64)
+        postings = pa.table({"key": names, "id": owners[many], "size": size[many], "reach": reach[many]})
+        return pa.concat_tables([postings, pa.table({"src": src, "dst": dst})], promote_options="default")
+
+    return packed.groupBy("bucket").applyInArrow(find, "key long, id long, size long, reach long, src long, dst long")
+
+
 def _stored_sets(texts: DataFrame, table) -> DataFrame:
-    """(id, tokens): each text's set, most common shingle first, as bytes that sort in that order."""
+    """(id, tokens): each text's class and set, most common shingle first, as bytes that sort in that order."""
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for words in word_slices(batch["text"], lower=True):
-                tokens = [(~rare_first(s, table.value))[::-1].astype(">u8").tobytes() for s in shingle_sets(words)]
-                yield pa.record_batch({"id": batch["id"][words.rows.start : words.rows.stop], "tokens": pa.array(tokens, pa.binary())})
+                sets = list(shingle_sets(words))
+                tokens = [(~rare_first(s, table.value))[::-1].astype(">u8").tobytes() for s in sets]
+                yield pa.record_batch({"id": pa.array([_class_of(s) for s in sets], pa.int64()), "tokens": pa.array(tokens, pa.binary())})
 
     return texts.mapInArrow(scan, "id long, tokens binary")
 
@@ -182,8 +239,8 @@ def tree_matches(probe: bytes, stored: list[bytes], percent: int = PERCENT) -> l
     return found
 
 
-def _plausible(pairs: DataFrame, maps: DataFrame) -> DataFrame:
-    """The (src, dst) pairs whose ``maps`` (id, size, map) allow that their sets are similar."""
+def _plausible(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+    """The (src, dst) pairs whose ``classes`` (id, size, map) allow that their sets are similar."""
 
     def check(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -192,20 +249,20 @@ def _plausible(pairs: DataFrame, maps: DataFrame) -> DataFrame:
             hits = [k for k, (most, n) in enumerate(zip(shared_most, total)) if (100 + PERCENT) * most >= PERCENT * n]
             yield pa.record_batch({c: batch[c].take(pa.array(hits, pa.int64())) for c in ("src", "dst")})
 
-    both = pairs.join(maps.select(F.col("id").alias("dst"), "size", "map"), "dst").join(
-        maps.select(F.col("id").alias("src"), F.col("size").alias("b_size"), F.col("map").alias("b_map")), "src")
-    # An id that several rows have comes with each of their maps.
-    return both.select("src", "dst", "size", "map", "b_size", "b_map").mapInArrow(check, "src long, dst long").distinct()
+    both = pairs.join(classes.select(F.col("id").alias("dst"), "size", "map"), "dst").join(
+        classes.select(F.col("id").alias("src"), F.col("size").alias("b_size"), F.col("map").alias("b_map")), "src")
+    return both.select("src", "dst", "size", "map", "b_size", "b_map").mapInArrow(check, "src long, dst long")
 
 
-def _matching(pairs: DataFrame, texts: DataFrame, table) -> DataFrame:
-    """The (src, dst) pairs of ids whose sets are similar; rows of one ``src`` arrive together and share a tree.
+def _matching(pairs: DataFrame, texts: DataFrame, classes: DataFrame, table) -> DataFrame:
+    """The (src, dst) pairs of classes whose sets are similar; rows of one ``src`` arrive together and share a tree.
 
     ``pairs`` must be stored, so that the planner sees how many there are and
     needn't shuffle all texts for a few.
     """
-    ids = keep(pairs.select(F.explode(F.array("src", "dst")).alias("id")).distinct(), "paired-ids")
-    some = keep(_stored_sets(texts.join(ids, "id", "left_semi"), table), "shingle-sets")
+    paired = pairs.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
+    heads = keep(classes.select("id", "head").join(paired, "id", "left_semi").select(F.col("head").alias("id")).distinct(), "paired-ids")
+    some = keep(_stored_sets(texts.join(heads, "id", "left_semi"), table), "shingle-sets")
     joined = pairs.join(some.select(F.col("id").alias("dst"), F.col("tokens").alias("stored")), "dst").join(
         some.select(F.col("id").alias("src"), F.col("tokens").alias("probe")), "src"
     )
@@ -224,9 +281,6 @@ def _matching(pairs: DataFrame, texts: DataFrame, table) -> DataFrame:
     return joined.select("src", "dst", "probe", "stored").mapInArrow(check, "src long, dst long")
 
 
-# The largest set that can be similar to one of ``size`` shingles if a shingle with ``spot`` rarer ones is the rarest that both have:
-# similar sets share PERCENT / (100 + PERCENT) of the sum of their sizes.
-_REACH = f"{100 + PERCENT} * (size - spot) div {PERCENT} - size"
 # Whether two postings (id, size, reach) and (b_id, b_size, b_reach) of a shingle may belong to similar sets.
 _MAY_MATCH = f"100 * least(size, b_size) >= {PERCENT} * greatest(size, b_size) AND size <= b_reach AND b_size <= reach"
 
@@ -248,9 +302,9 @@ def _hub_pairs(postings: DataFrame) -> DataFrame:
 
 
 def _open_pairs(postings: DataFrame) -> DataFrame:
-    """All pairs of documents of different groups that may be similar.
+    """All pairs of classes of different groups that may be similar, once for every shingle that they share.
 
-    Where one group holds most documents of a shingle, its members are paired
+    Where one group holds most classes of a shingle, its members are paired
     only with the others.
     """
     largest = postings.groupBy("key", "label").count().groupBy("key").agg(F.max_by("label", F.struct("count", "label")).alias("largest"))
@@ -258,7 +312,20 @@ def _open_pairs(postings: DataFrame) -> DataFrame:
     a, b = several.where("label != largest"), several.select("key", *[F.col(c).alias(f"b_{c}") for c in ("id", "size", "reach", "label")])
     # A pair outside the largest group is met from both sides, and counted from one.
     once = "label != b_label AND (b_label = largest OR id < b_id)"
-    return a.join(b, "key").where(f"{once} AND {_MAY_MATCH}").select(F.least("id", "b_id").alias("src"), F.greatest("id", "b_id").alias("dst")).distinct()
+    return a.join(b, "key").where(f"{once} AND {_MAY_MATCH}").select(F.least("id", "b_id").alias("src"), F.greatest("id", "b_id").alias("dst"))
+
+
+def _crowding(postings: DataFrame) -> float:
+    """How many pairs ``_open_pairs`` compares at most for each posting."""
+    held = postings.groupBy("key", "label").count().groupBy("key").agg(F.sum("count").alias("n"), F.max("count").alias("most"))
+    return held.agg(F.sum(F.col("n").cast("double") * (F.col("n") - F.col("most"))) / F.sum("n")).first()[0] or 0.0
+
+
+def _apart(pairs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The (src, dst) pairs that do not yet lie in one group."""
+    for end in ("src", "dst"):
+        pairs = pairs.join(labels.select(F.col("node").alias(end), F.col("label").alias(f"{end}_label")), end, "left")
+    return pairs.where("coalesce(src_label, src) != coalesce(dst_label, dst)").select("src", "dst")
 
 
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -278,34 +345,39 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     counts = frequencies(profiles.where("part IS NOT NULL").select("part", "counts"))
     table, buckets = spark.sparkContext.broadcast(counts), bucket_count(docs, counts.total)
     sizes = profiles.where("part IS NULL").select("id", "size", "class")
-    heads = sizes.where("size > 0 AND id IS NOT NULL").groupBy("class").agg(F.min("id").alias("head"))
-
-    found = shared(_rare_postings(known, table, buckets), buckets).select("key", F.col("owner").alias("id"), "spot")
-    named = found.join(sizes, "id").join(heads, "class").select("key", F.col("head").alias("id"), "size", F.expr(_REACH).alias("reach")).distinct()
-    # Most shared shingles belong to two documents, which can be told apart here if their sizes don't allow a link.
-    ends = [pick(F.struct("size", "reach", "id")).alias(name) for pick, name in ((F.min, "a"), (F.max, "b"))]
-    several = named.groupBy("key").agg(F.count("*").alias("n"), *ends).select(
-        "key", "n", "a.*", *[F.col(f"b.{c}").alias(f"b_{c}") for c in ("size", "reach", "id")]).where(f"n > 2 OR id <> b_id AND {_MAY_MATCH}")
-    postings = keep(named.join(several.select("key"), "key", "left_semi"), "shared-shingles")
-
-    maps = keep(profiles.where("size > 0").select("id", "size", "map").join(postings.select("id").distinct(), "id", "left_semi"), "parity-maps")
-    links, compared = None, spark.createDataFrame([], "src long, dst long")
-    grouped = postings.withColumn("label", F.col("id"))
-    while True:
-        pairs = keep(_plausible(_hub_pairs(grouped).join(compared, ["src", "dst"], "left_anti"), maps), "pairs")
+    classes = keep(profiles.where("size > 0 AND id IS NOT NULL").groupBy(F.col("class").alias("id")).agg(
+        F.min("id").alias("head"), F.first("size").alias("size"), F.first("map").alias("map")), "shingle-classes")
+
+    met = keep(_meetings(_rare_postings(known, table, buckets), buckets), "shared-shingles")
+    grouped = met.where("key IS NOT NULL").select("key", "id", "size", "reach", F.col("id").alias("label"))
+    links, labels, compared = None, None, spark.createDataFrame([], "src long, dst long")
+    before, crowding = math.inf, _crowding(grouped)
+    # A round that hardly ties anything together is the last.
+    while PAIRS_PER_POSTING < crowding < 0.9 * before:
+        pairs = keep(_plausible(_hub_pairs(grouped).join(compared, ["src", "dst"], "left_anti"), classes), "pairs")
         if pairs.isEmpty():
             break
         compared = compared.unionByName(pairs).unionByName(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-        new = keep(_matching(pairs, known, table), "near-copies")
+        new = keep(_matching(pairs, known, classes, table), "near-copies")
         if new.isEmpty():
             break
         links = new if links is None else links.unionByName(new)
+        labels = connected_labels(links)
         # Groups only grow, so a shingle that lies within one group is done with, and each round reads what the last one left.
-        grouped = keep(_grouped(grouped.drop("label"), connected_labels(links)), "open-shingles")
-    pairs = keep(_plausible(_open_pairs(grouped).join(compared, ["src", "dst"], "left_anti"), maps), "pairs")
-    last = keep(_matching(pairs, known, table), "further-links")
-    labels = connected_labels(last if links is None else links.unionByName(last)).withColumnRenamed("node", "head")
-    members = heads.join(labels, "head", "left").select("class", F.coalesce("label", "head").alias("component"))
+        grouped = keep(_grouped(grouped.drop("label"), labels), "open-shingles")
+        before, crowding = crowding, _crowding(grouped)
+    often = met.where("src IS NOT NULL").select("src", "dst").unionByName(_open_pairs(grouped)).groupBy("src", "dst").count().where(
+        F.col("count") >= COMMON).select("src", "dst")
+    if labels is not None:
+        often = _apart(often, labels).join(compared, ["src", "dst"], "left_anti")
+    pairs = keep(_plausible(often, classes), "pairs")
+    last = keep(_matching(pairs, known, classes, table), "further-links")
+    links = last if links is None else links.unionByName(last)
+    heads = classes.select("id", "head")
+    for end in ("src", "dst"):
+        links = links.join(heads.withColumnRenamed("id", end), end).drop(end).withColumnRenamed("head", end)
+    members = heads.join(connected_labels(links).withColumnRenamed("node", "head"), "head", "left").select(
+        F.col("id").alias("class"), F.coalesce("label", "head").alias("component"))
     return sizes.join(members, "class", "left").select(
         F.col("id").alias("doc_id"), F.col("size").alias("n_shingles"),
         F.when(F.col("id").isNotNull(), F.coalesce("component", "id")).alias("component_id"))

@@ -40,8 +40,8 @@ COUNTS = "part int, counts binary"
 
 def count_rows(totals: np.ndarray) -> pa.RecordBatch:
     """One task's counts as ``PARTS`` rows."""
-    pieces = totals.astype("<u4").reshape(PARTS, -1)
-    return pa.record_batch({"part": pa.array(range(PARTS), pa.int32()), "counts": [p.tobytes() for p in pieces]})
+    pieces = totals.astype(np.uint32).reshape(PARTS, -1)
+    return pa.record_batch({"part": pa.array(range(PARTS), pa.int32()), "counts": [_planes(p) for p in pieces]})
 
 
 def frequencies(counts: DataFrame) -> Frequencies:
@@ -51,7 +51,7 @@ def frequencies(counts: DataFrame) -> Frequencies:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for part, counts in zip(batch["part"].to_pylist(), batch["counts"]):
-                values = np.frombuffer(counts.as_buffer(), "<u4").astype(np.int64)
+                values = _from_planes(counts.as_buffer(), np.uint32).astype(np.int64)
                 sums[part] = sums[part] + values if part in sums else values
         for part, values in sums.items():
             yield pa.record_batch({"part": pa.array([part], pa.int32()), "counts": [values.tobytes()]})
@@ -103,9 +103,10 @@ def pack(keys: np.ndarray, owners: np.ndarray, spots: np.ndarray, spread: np.nda
     )
 
 
-def unpack(table: pa.Table, kind: type[np.unsignedinteger] = np.uint32) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(key, owner, spot) arrays of the rows of one bucket, packed with the same ``kind``."""
-    kinds = ("keys", kind), ("owners", np.int64), ("spots", np.int32)
+def unpack(table: pa.Table, kind: type[np.unsignedinteger] = np.uint32,
+           spot: type[np.signedinteger] = np.int32) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(key, owner, spot) arrays of the rows of one bucket, packed with the same ``kind`` and spots of type ``spot``."""
+    kinds = ("keys", kind), ("owners", np.int64), ("spots", spot)
     return tuple(np.concatenate([np.zeros(0, t), *[_from_planes(x, t) for x in table[c].to_pylist()]]) for c, t in kinds)
 
 
