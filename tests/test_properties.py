@@ -89,6 +89,20 @@ def test_match_rosters_do_not_depend_on_buckets(spark, sf0001):
     assert _rows(team_plans.match_rosters(lg, salt=1)) == _rows(team_plans.match_rosters(lg, salt=5))
 
 
+def test_match_rosters_keep_the_rows_of_a_contract_together(spark, sf0001):
+    from touchline.plans import teams as team_plans
+
+    # Larger leagues are joined by a shuffle.
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    usual = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    try:
+        contracts = [r.contract_id for r in team_plans.match_rosters(read_league(spark, sf0001), salt=1).select("contract_id").collect()]
+    finally:
+        spark.conf.set(name, usual)
+    assert 1 + sum(a != b for a, b in zip(contracts, contracts[1:])) == len(set(contracts)) < len(contracts)
+
+
 @settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(rows=st.lists(st.tuples(st.sampled_from([7, 7, 7, 1, 2, 3]), st.one_of(st.none(), st.integers(0, 5)),
                                st.integers(0, 3)), min_size=1, max_size=200))
