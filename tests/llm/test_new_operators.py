@@ -156,6 +156,26 @@ def test_texts_that_meet_in_one_phrase_are_not_compared(spark, monkeypatch):
     assert sum(compared) < 300
 
 
+def test_copies_with_too_many_changes_do_not_meet_every_other_copy(spark, monkeypatch):
+    """Made-up copies of one text: with four words changed they match the original, with the last one changed too they don't."""
+    pick = random.Random(8)
+    original = [f"w{k}" for k in range(144)]
+    texts = [original]
+    for k in range(160):
+        texts.append(list(original))
+        for n, place in enumerate(pick.sample(range(6, 138, 6), 4)):
+            texts[-1][place] = f"new{k}-{n}"
+        if k % 2:
+            texts[-1][-1] = f"end{k}"
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    pairs = []
+    find = jaccard_join._open_pairs
+    monkeypatch.setattr(jaccard_join, "_open_pairs", lambda p: pairs.append(find(p).count()) or find(p))
+    found = {r["doc_id"]: r["component_id"] for r in jaccard_join.similar_documents(docs).collect()}
+    assert found == {i: i if i and i % 2 == 0 else 0 for i in range(161)}
+    assert pairs[0] < 2 * len(texts)
+
+
 def test_parity_maps_never_promise_too_little():
     pick = np.random.default_rng(3)
     for size, other, both in ((1, 1, 1), (60, 70, 50), (900, 1100, 880), (5000, 4000, 0)):

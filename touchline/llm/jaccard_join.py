@@ -161,11 +161,15 @@ def may_match(size: np.ndarray, reach: np.ndarray, b_size: np.ndarray, b_reach:
 def _meetings(packed: DataFrame, buckets: int) -> DataFrame:
     """Where classes meet: (src, dst) for each shingle that few have, else (key, id, size, reach) for each of its postings.
 
-    ``reach`` is the largest set that can be similar, given the shingle's spot:
-    similar sets share PERCENT / (100 + PERCENT) of the sum of their sizes, and
-    fewer than ``COMMON`` of what they share is rarer.
+    ``reach`` is the largest set that can be similar if it shares nothing rarer,
+    given the shingle's spot: similar sets share PERCENT / (100 + PERCENT) of
+    the sum of their sizes.  The pairs that are given at once may share up to
+    ``COMMON`` - 1 rarer shingles.
     """
 
+    def largest(size: np.ndarray, spot: np.ndarray) -> np.ndarray:
+        return (100 + PERCENT) * (size - spot) // PERCENT - size
+
     def find(table: pa.Table) -> pa.Table:
         keys, owners, spots = unpack(table, spot=np.int64)
         bucket = table["bucket"][0].as_py()
@@ -179,7 +183,7 @@ def _meetings(packed: DataFrame, buckets: int) -> DataFrame:
         new = np.r_[True, (keys[1:] != keys[:-1]) | (owners[1:] != owners[:-1]) | (spots[1:] != spots[:-1])][: len(keys)]
         keys, owners, spots = keys[new], owners[new], spots[new]
         size, spot = spots >> 32, spots & 0xFFFFFFFF
-        reach = (100 + PERCENT) * (size - np.maximum(spot - (COMMON - 1), 0)) // PERCENT - size
+        reach = largest(size, np.maximum(spot - (COMMON - 1), 0))
         first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]][: len(keys)])
         members = np.diff(np.r_[first, len(keys)])
         many = np.repeat(members > PAIRED_AT_ONCE, members) | spread
@@ -190,7 +194,7 @@ def _meetings(packed: DataFrame, buckets: int) -> DataFrame:
             pairs.append((owners[a][met], owners[b][met]))
         src, dst = (np.concatenate(x) for x in zip(*pairs))
         names = (np.int64(bucket % buckets) << np.int64(32)) + keys[many].astype(np.int64)
-        postings = pa.table({"key": names, "id": owners[many], "size": size[many], "reach": reach[many]})
+        postings = pa.table({"key": names, "id": owners[many], "size": size[many], "reach": largest(size[many], spot[many])})
         return pa.concat_tables([postings, pa.table({"src": src, "dst": dst})], promote_options="default")
 
     return packed.groupBy("bucket").applyInArrow(find, "key long, id long, size long, reach long, src long, dst long")
@@ -292,6 +296,12 @@ def _grouped(postings: DataFrame, labels: DataFrame) -> DataFrame:
     return placed.join(open_keys, "key", "left_semi")
 
 
+def _fitting(postings: DataFrame) -> DataFrame:
+    """``postings`` without those that no set with their shingle can match, by the sizes and reaches found there."""
+    limits = postings.groupBy("key").agg(F.min("size").alias("least"), F.max("reach").alias("furthest"))
+    return postings.join(limits, "key").where(f"reach >= least AND size <= furthest AND 100 * reach >= {PERCENT} * size").select(*postings.columns)
+
+
 def _hub_pairs(postings: DataFrame) -> DataFrame:
     """For each document, the hub of another group that it shares most shingles with."""
     weight = postings.groupBy("id").agg((F.count("*") / F.max("size")).alias("weight"))
@@ -302,7 +312,10 @@ def _hub_pairs(postings: DataFrame) -> DataFrame:
 
 
 def _open_pairs(postings: DataFrame) -> DataFrame:
-    """All pairs of classes of different groups that may be similar, once for every shingle that they share.
+    """All pairs of classes of different groups that may be similar, once for every shingle that can be the rarest they share.
+
+    A near copy with too many changes to match the original has those first in
+    its order, so it doesn't meet the other copies in the original's shingles.
 
     Where one group holds most classes of a shingle, its members are paired
     only with the others.
@@ -315,6 +328,22 @@ def _open_pairs(postings: DataFrame) -> DataFrame:
     return a.join(b, "key").where(f"{once} AND {_MAY_MATCH}").select(F.least("id", "b_id").alias("src"), F.greatest("id", "b_id").alias("dst"))
 
 
+def _met_often(pairs: DataFrame, open_pairs: DataFrame, postings: DataFrame) -> DataFrame:
+    """The (src, dst) pairs that share ``COMMON`` of the shingles looked up.
+
+    ``pairs`` has a row for each shingle that few classes have.  What two
+    classes share of the others is counted in their ``postings``, pair by pair.
+    """
+    met = keep(pairs.withColumn("n", F.lit(1)).unionByName(open_pairs.withColumn("n", F.lit(0))).groupBy("src", "dst").agg(
+        F.sum("n").alias("n")), "met-pairs")
+    rare = met.where(F.col("n") < COMMON)
+    held = postings.groupBy("id").agg(F.collect_set("key").alias("keys"))
+    for end in ("src", "dst"):
+        rare = rare.join(held.select(F.col("id").alias(end), F.col("keys").alias(f"{end}_keys")), end)
+    more = rare.where(F.col("n") + F.size(F.array_intersect("src_keys", "dst_keys")) >= COMMON)
+    return met.where(F.col("n") >= COMMON).select("src", "dst").unionByName(more.select("src", "dst"))
+
+
 def _crowding(postings: DataFrame) -> float:
     """How many pairs ``_open_pairs`` compares at most for each posting."""
     held = postings.groupBy("key", "label").count().groupBy("key").agg(F.sum("count").alias("n"), F.max("count").alias("most"))
@@ -349,13 +378,15 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         F.min("id").alias("head"), F.first("size").alias("size"), F.first("map").alias("map")), "shingle-classes")
 
     met = keep(_meetings(_rare_postings(known, table, buckets), buckets), "shared-shingles")
-    grouped = met.where("key IS NOT NULL").select("key", "id", "size", "reach", F.col("id").alias("label"))
+    postings = met.where("key IS NOT NULL").select("key", "id", "size", "reach")
+    grouped = _fitting(postings).withColumn("label", F.col("id"))
     links, labels, compared = None, None, spark.createDataFrame([], "src long, dst long")
-    before, crowding = math.inf, _crowding(grouped)
-    # A round that hardly ties anything together is the last.
+    before, crowding, tried = math.inf, _crowding(grouped), 0
+    # A round that hardly ties anything together is the last, and one with hardly any new pairs leaves them to the comparison of all.
     while PAIRS_PER_POSTING < crowding < 0.9 * before:
         pairs = keep(_plausible(_hub_pairs(grouped).join(compared, ["src", "dst"], "left_anti"), classes), "pairs")
-        if pairs.isEmpty():
+        earlier, tried = tried, pairs.count()
+        if 10 * tried <= earlier:
             break
         compared = compared.unionByName(pairs).unionByName(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
         new = keep(_matching(pairs, known, classes, table), "near-copies")
@@ -366,8 +397,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         # Groups only grow, so a shingle that lies within one group is done with, and each round reads what the last one left.
         grouped = keep(_grouped(grouped.drop("label"), labels), "open-shingles")
         before, crowding = crowding, _crowding(grouped)
-    often = met.where("src IS NOT NULL").select("src", "dst").unionByName(_open_pairs(grouped)).groupBy("src", "dst").count().where(
-        F.col("count") >= COMMON).select("src", "dst")
+    often = _met_often(met.where("src IS NOT NULL").select("src", "dst"), _open_pairs(grouped), postings)
     if labels is not None:
         often = _apart(often, labels).join(compared, ["src", "dst"], "left_anti")
     pairs = keep(_plausible(often, classes), "pairs")
