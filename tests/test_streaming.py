@@ -61,6 +61,17 @@ def test_stat_line_stream_survives_restart_and_replay(spark, sf001, duck, run_ro
     assert rejected == batch_rejected
 
 
+def test_lines_of_players_without_statistics_are_found_without_sorting_all_lines(spark):
+    """One player may have a large share of all lines, which a sort would hold in one task."""
+    line = "request_id long, player_id long, " + ", ".join(f"{c} int" for c in validation.LINE_COUNTERS) + ", reject_reason string"
+    checked = spark.createDataFrame([(k, 7 if k < 90 else k, *[1] * 6, None) for k in range(100)], line)
+    performance = spark.createDataFrame([(k, 2024) for k in (7, *range(90, 98))], "player_id long, season int")
+    _, rejected = workflows.stat_line_deltas(checked, performance)
+    assert sorted((r.request_id, r.reject_reason) for r in rejected.collect()) == [(98, "no_performance"), (99, "no_performance")]
+    joins = [x for x in rejected._jdf.queryExecution().sparkPlan().toString().splitlines() if "LeftSemi" in x]
+    assert len(joins) == 1 and "ShuffledHashJoin" in joins[0]
+
+
 def test_live_team_records_equal_corrected_record(spark, sf001, duck, run_root):
     lg = read_league(spark, sf001)
     arrivals = os.path.join(run_root, "arrivals")
